@@ -96,3 +96,20 @@ def compare(spark_df, sql: str, root: str, rel: float = 1e-9, abs_: float = 1e-9
             if len(problems) > 5:
                 break
     return problems
+
+
+def compare_frames(got_df, want_df, rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
+    """Differences between two Spark results, ignoring row order."""
+    got, want = got_df.toPandas(), want_df.toPandas()
+    if list(got.columns) != list(want.columns):
+        return [f"columns differ: {list(got.columns)} vs {list(want.columns)}"]
+    g, w = _rows(got), _rows(want)
+    problems = []
+    if len(g) != len(w):
+        problems.append(f"row counts differ: {len(g)} vs {len(w)}")
+    for i, (a, b) in enumerate(zip(g, w)):
+        if not all(_close(x, y, rel, abs_) for x, y in zip(a, b)):
+            problems.append(f"row {i}: {a} vs {b}")
+            if len(problems) > 5:
+                break
+    return problems
