@@ -179,16 +179,18 @@ def lloyd(points: DataFrame, runs: list[Run], rounds: int = 20) -> list[Run]:
     schema = "run int, cluster int, n bigint, cost double, sums array<double>"
     try:
         for _ in range(rounds):
-            partial = pts.mapInPandas(_round_stats(runs, names), schema)
-            stats = (
-                partial.groupBy("run", "cluster")
-                .agg(
-                    F.sum("n").alias("n"),
-                    F.sum("cost").alias("cost"),
-                    F.array(*[F.sum(F.col("sums")[i]) for i in range(dim)]).alias("sums"),
-                )
-                .collect()
-            )
+            # Each task returns at most (runs x k) partial rows, so the rows
+            # gathered here are bounded by tasks x k; they are added up below.
+            partial = pts.mapInPandas(_round_stats(runs, names), schema).collect()
+            merged: dict[tuple[int, int], list] = {}
+            for row in partial:
+                acc = merged.setdefault((row["run"], row["cluster"]), [0, 0.0, [0.0] * dim])
+                acc[0] += row["n"]
+                acc[1] += row["cost"]
+                acc[2] = [a + b for a, b in zip(acc[2], row["sums"])]
+            stats = [
+                {"run": r, "cluster": k, "n": v[0], "cost": v[1], "sums": v[2]} for (r, k), v in merged.items()
+            ]
             new: list[dict[int, list[float]]] = [{} for _ in runs]
             sizes: list[dict[int, int]] = [{} for _ in runs]
             costs = [0.0 for _ in runs]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mintaka.functions.expressions import utc_text
 from mintaka.operators import candles as ops
 from mintaka.session import tune
-from mintaka.sources.candles import CANDLE_FIELDS, explode_candles, poll_headers, quarantine
+from mintaka.sources.candles import CANDLE_FIELDS, explode_candles, has_candles, poll_headers, quarantine
 from mintaka.sources.tables import read_table
 
 LATENESS_LIMIT_S = 65 * 60
@@ -25,10 +25,10 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def candles_explode(spark: SparkSession, root: str) -> DataFrame:
     """Every candle of every distinct poll, without de-duplication across polls."""
-    rows = explode_candles(payloads(spark, root))
-    return rows.dropDuplicates(["poll_id", "ts"]).select(
-        "poll_id", "symbol", "ts", *CANDLE_FIELDS, "received_at"
-    )
+    # A repeated delivery is an identical payload row, so it is dropped before
+    # the explode: the shuffle moves one row per payload, not one per candle.
+    distinct_polls = payloads(spark, root).filter(has_candles()).dropDuplicates(["poll_id"])
+    return explode_candles(distinct_polls).select("poll_id", "symbol", "ts", *CANDLE_FIELDS, "received_at")
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
