@@ -70,3 +70,58 @@ def read_csv_export(spark: SparkSession, root: str, key: str, schema: T.StructTy
     version = read_text_file(spark, f"{root.rstrip('/')}/{LATEST}").strip()
     full = T.StructType(list(schema.fields) + [T.StructField(key, T.StringType())])
     return spark.read.option("header", True).schema(full).csv(version)
+
+
+# Columns of a landed per-ticker daily bar file, in file order.
+TICKER_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("Date", T.DateType()),
+        T.StructField("Open", T.DoubleType()),
+        T.StructField("High", T.DoubleType()),
+        T.StructField("Low", T.DoubleType()),
+        T.StructField("Close", T.DoubleType()),
+        T.StructField("Adj Close", T.DoubleType()),
+        T.StructField("Volume", T.LongType()),
+    ]
+)
+
+
+def read_ticker_files(
+    spark: SparkSession,
+    folder: str,
+    start=None,
+    end=None,
+    symbols: Sequence[str] | None = None,
+    suffix: str = "_stock_data.csv",
+) -> DataFrame:
+    """Daily bars from landed per-ticker CSV files named ``<SYMBOL><suffix>``.
+
+    The symbol comes from each file's name; rows are kept for ``start <= date
+    < end`` when given.  All files are read in one scan, so the load is one
+    job however many tickers there are.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("pathGlobFilter", f"*{suffix}")
+        .schema(TICKER_FILE_SCHEMA)
+        .csv(folder)
+        .select("*", F.col("_metadata.file_name").alias("__file"))
+    )
+    symbol = F.regexp_extract("__file", "^(.*)" + suffix.replace(".", r"\.") + "$", 1)
+    bars = raw.select(
+        symbol.alias("symbol"),
+        F.col("Date").alias("bar_date"),
+        F.col("Open").alias("open"),
+        F.col("High").alias("high"),
+        F.col("Low").alias("low"),
+        F.col("Close").alias("close"),
+        F.col("Adj Close").alias("adj_close"),
+        F.col("Volume").alias("volume"),
+    )
+    if symbols is not None:
+        bars = bars.filter(F.col("symbol").isin(list(symbols)))
+    if start is not None:
+        bars = bars.filter(F.col("bar_date") >= F.lit(start))
+    if end is not None:
+        bars = bars.filter(F.col("bar_date") < F.lit(end))
+    return bars
