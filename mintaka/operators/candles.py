@@ -51,13 +51,18 @@ def distinct_versions(candles: DataFrame) -> DataFrame:
 
 
 def revisions(candles: DataFrame) -> DataFrame:
-    """Candles with two or more distinct versions, with first and last values."""
+    """Candles with two or more distinct versions, with first and last values.
+
+    ``candles`` must come from distinct polls (repeated deliveries dropped),
+    so the polls holding a candle are simply its rows; the only distinct
+    count left is the versions', which Spark plans without expanding rows.
+    """
     version = F.struct(*CANDLE_FIELDS)
     fl = F.struct("c", "v")
     return (
         candles.groupBy("symbol", "ts")
         .agg(
-            F.count_distinct("poll_id").alias("n_polls"),
+            F.count("*").alias("n_polls"),
             F.count_distinct(version).alias("n_versions"),
             F.min_by(fl, _landing_key()).alias("first"),
             F.max_by(fl, _landing_key()).alias("last"),
@@ -176,7 +181,10 @@ def poll_running_means(polls: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def poll_novelty(polls: DataFrame, candles: DataFrame, history: DataFrame) -> DataFrame:
-    """Per poll: candles returned, new ones, and revisions of a stored candle."""
+    """Per poll: candles returned, new ones, and revisions of a stored candle.
+
+    ``candles`` must come from distinct polls (repeated deliveries dropped).
+    """
     first = history.select(
         "symbol", "ts", F.col("poll_id").alias("first_poll"), *[F.col(f).alias(f"f_{f}") for f in CANDLE_FIELDS]
     )
@@ -185,7 +193,6 @@ def poll_novelty(polls: DataFrame, candles: DataFrame, history: DataFrame) -> Da
         same = same & F.col(f).eqNullSafe(F.col(f"f_{f}"))
     flagged = (
         candles.select("poll_id", "symbol", "ts", *CANDLE_FIELDS)
-        .dropDuplicates(["poll_id", "ts"])
         .join(first, ["symbol", "ts"])
         .groupBy("poll_id")
         .agg(

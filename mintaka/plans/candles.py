@@ -23,12 +23,20 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "candle_payloads")
 
 
+def distinct_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that carry candles, each poll once.
+
+    A repeated delivery is an identical payload row, so it is dropped before
+    any explode: the shuffle moves one row per payload, not one per candle.
+    """
+    return payloads(spark, root).filter(has_candles()).dropDuplicates(["poll_id"])
+
+
 def candles_explode(spark: SparkSession, root: str) -> DataFrame:
     """Every candle of every distinct poll, without de-duplication across polls."""
-    # A repeated delivery is an identical payload row, so it is dropped before
-    # the explode: the shuffle moves one row per payload, not one per candle.
-    distinct_polls = payloads(spark, root).filter(has_candles()).dropDuplicates(["poll_id"])
-    return explode_candles(distinct_polls).select("poll_id", "symbol", "ts", *CANDLE_FIELDS, "received_at")
+    return explode_candles(distinct_polls(spark, root)).select(
+        "poll_id", "symbol", "ts", *CANDLE_FIELDS, "received_at"
+    )
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +51,7 @@ def candles_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Candles that were revised between polls, with first and last versions."""
-    return ops.revisions(explode_candles(payloads(spark, root)))
+    return ops.revisions(explode_candles(distinct_polls(spark, root)))
 
 
 def candle_time_text(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +101,8 @@ def poll_running_means(spark: SparkSession, root: str) -> DataFrame:
 
 def poll_new_candles(spark: SparkSession, root: str) -> DataFrame:
     """How many of each poll's candles were new, unchanged repeats or revisions."""
-    p = payloads(spark, root)
-    cand = explode_candles(p)
-    return ops.poll_novelty(poll_headers(p), cand, ops.first_versions(cand))
+    cand = explode_candles(distinct_polls(spark, root))
+    return ops.poll_novelty(poll_headers(payloads(spark, root)), cand, ops.first_versions(cand))
 
 
 def candle_late_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -55,10 +55,11 @@ def test_first_version_wins_and_revisions_are_reported(spark):
     hist = {(r.symbol, sec(r.ts)): r for r in ops.candle_history(df).collect()}
     assert len(hist) == 4
     assert hist[("AAA", T0 + 60)].v == 50.0 and hist[("AAA", T0 + 60)].poll_id == 1
-    rev = ops.revisions(explode_candles(df)).collect()
+    once = df.dropDuplicates(["poll_id"])
+    rev = ops.revisions(explode_candles(once)).collect()
     assert [(r.symbol, r.n_polls, r.n_versions, r.first_v, r.last_v) for r in rev] == [("AAA", 2, 2, 50.0, 80.0)]
     polls = poll_headers(df)
-    novelty = {r.poll_id: (r.n_candles, r.n_new, r.n_revised) for r in ops.poll_novelty(polls, explode_candles(df), ops.candle_history(df)).collect()}
+    novelty = {r.poll_id: (r.n_candles, r.n_new, r.n_revised) for r in ops.poll_novelty(polls, explode_candles(once), ops.candle_history(df)).collect()}
     assert novelty == {1: (2, 2, 0), 2: (2, 0, 1), 3: (2, 2, 0), 4: (0, 0, 0)}
     running = {r.poll_id: r for r in ops.poll_running_means(polls, ops.candle_history(df)).collect()}
     assert running[2].n_candles == 2 and running[2].v_ma == 75.0  # first versions only
