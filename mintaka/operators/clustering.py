@@ -260,6 +260,11 @@ def nearest_seeds(points: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def clustering_cost(points: DataFrame, centroids: dict[int, list[float]], norm: int) -> DataFrame:
+    """One row: number of points and the sum of their (unsquared) distances to the nearest centroid."""
+    return assign(points, centroids, norm).agg(F.count("*").alias("n_points"), F.sum("distance").alias("cost"))
+
+
 def seed_distances(points: DataFrame, seeds: DataFrame) -> DataFrame:
     """Manhattan and Euclidean distance from every point to every seed."""
     n = seeds.count()

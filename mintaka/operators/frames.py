@@ -41,7 +41,7 @@ def rows_at(df: DataFrame, col: str, values: Iterable) -> DataFrame:
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str], value: float = -99999) -> DataFrame:
-    """Replace nulls in ``cols`` with a sentinel."""
+    """Replace missing values in ``cols`` (null, and NaN in floating columns) with a sentinel."""
     return df.fillna(value, subset=list(cols))
 
 
@@ -100,6 +100,11 @@ def append_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str] | None
     return history.unionByName(batch)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Whole-row distinct: identical rows collapse, rows differing anywhere stay."""
+    return df.distinct()
+
+
 def join_on(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
     """Chain of left joins: the first frame decides which keys survive."""
     out = frames[0]

@@ -65,6 +65,24 @@ def write_csv_by_key(
     return version
 
 
+def write_csv(df: DataFrame, root: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as CSV with a header as a new export version under ``root``.
+
+    With ``partition_by`` there is one file per key value (see
+    :func:`write_csv_by_key`); without it, every task writes its own part file
+    of the version folder, so no single task has to hold the whole frame.
+    Returns the folder of the new version.
+    """
+    if partition_by:
+        cols = [(c, c) for c in df.columns if c != partition_by]
+        return write_csv_by_key(df, root, partition_by, cols)
+    spark = df.sparkSession
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.option("header", True).csv(version)
+    write_text_file(spark, f"{root.rstrip('/')}/{LATEST}", version)
+    return version
+
+
 def read_csv_export(spark: SparkSession, root: str, key: str, schema: T.StructType) -> DataFrame:
     """Rows of the current export version; ``key`` comes from each file's folder."""
     version = read_text_file(spark, f"{root.rstrip('/')}/{LATEST}").strip()
@@ -86,7 +104,7 @@ TICKER_FILE_SCHEMA = T.StructType(
 )
 
 
-def read_ticker_files(
+def read_daily_bars(
     spark: SparkSession,
     folder: str,
     start=None,

@@ -6,7 +6,7 @@ import datetime
 import json
 import os
 
-from mintaka.sources.csv import read_csv_inferred, read_ticker_files
+from mintaka.sources.csv import read_csv_inferred, read_daily_bars
 from mintaka.sources.graph import read_graph
 from mintaka.operators import graph as G
 
@@ -59,8 +59,8 @@ def test_per_ticker_files_take_the_symbol_from_the_name(spark, scratch_dir):
         f.write(header)  # a header only
     with open(os.path.join(scratch_dir, "notes.txt"), "w") as f:
         f.write("not a bar file\n")
-    bars = read_ticker_files(spark, scratch_dir, start=datetime.date(2023, 1, 1), end=datetime.date(2023, 10, 17))
+    bars = read_daily_bars(spark, scratch_dir, start=datetime.date(2023, 1, 1), end=datetime.date(2023, 10, 17))
     rows = bars.collect()
     assert [(r.symbol, r.bar_date, r.volume) for r in rows] == [("AAA", datetime.date(2023, 1, 3), 100)]
-    everything = read_ticker_files(spark, scratch_dir).collect()
+    everything = read_daily_bars(spark, scratch_dir).collect()
     assert len(everything) == 2 and any(r.volume is None for r in everything)
