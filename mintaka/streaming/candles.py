@@ -109,22 +109,24 @@ class CandleIngest:
         attempt = self.log.new_attempt(batch_id)
         batch = batch.persist()
         try:
-            self._process(spark, batch, batch_id, attempt)
+            ranges = self._process(spark, batch, batch_id, attempt)
         finally:
             batch.unpersist()
-        self.log.commit(batch_id, attempt)
+        self.log.commit(batch_id, attempt, ranges)
 
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int, attempt: str) -> None:
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int, attempt: str) -> dict:
         bounds = batch.agg(
             F.min("requested_to").alias("lo"), F.max("requested_to").alias("hi")
         ).first()
         if bounds["lo"] is None:
-            return
+            return {}
+        ranges: dict[str, tuple] = {"requested_to": (bounds["lo"], bounds["hi"])}
         # 1. Repeated deliveries: within the batch, and polls committed earlier.
-        #    A repeat is an identical row, so it has the same requested_to.
-        seen = self.log.read("polls", POLL_SCHEMA, before=batch_id).filter(
-            F.col("requested_to").between(bounds["lo"], bounds["hi"])
-        )
+        #    A repeat is an identical row, so it has the same requested_to, and
+        #    only batches whose polls cover that range need to be read.
+        seen = self.log.read(
+            "polls", POLL_SCHEMA, before=batch_id, overlapping=("requested_to", bounds["lo"], bounds["hi"])
+        ).filter(F.col("requested_to").between(bounds["lo"], bounds["hi"]))
         fresh = batch.dropDuplicates(["poll_id"]).join(seen.select("poll_id"), "poll_id", "left_anti").persist()
         fresh.select(*[f.name for f in POLL_SCHEMA.fields]).write.parquet(f"{attempt}/polls")
 
@@ -150,23 +152,35 @@ class CandleIngest:
 
         # 3. First versions of this batch, minus candles stored earlier.
         firsts = first_versions(explode_candles(usable)).persist()
-        span = firsts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        span = firsts.agg(
+            F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")
+        ).first()
         if span["lo"] is not None:
-            stored = self.log.read("candles", STORED_CANDLE_SCHEMA, before=batch_id).filter(
-                F.col("ts").between(span["lo"], span["hi"])
-            )
+            ranges["ts_micros"] = (span["lo"], span["hi"])
+            stored = self.log.read(
+                "candles", STORED_CANDLE_SCHEMA, before=batch_id, overlapping=("ts_micros", span["lo"], span["hi"])
+            ).filter(F.unix_micros("ts").between(span["lo"], span["hi"]))
             new = firsts.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti").persist()
         else:
             new = firsts
         new.select(*[f.name for f in STORED_CANDLE_SCHEMA.fields]).write.parquet(f"{attempt}/candles")
 
-        # 4. Incremental aggregates of the new candles.
-        _sums(new, "symbol").write.parquet(f"{attempt}/symbol_sums")
+        # 4. Incremental aggregates of the new candles.  Running totals per
+        #    symbol are carried forward: each batch reads only the previous
+        #    batch's totals (one row per symbol), never the whole history.
+        deltas = _sums(new, "symbol")
+        deltas.write.parquet(f"{attempt}/symbol_sums")
+        previous = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id)
+        sum_cols = [f.name for f in _SUM_FIELDS]
+        previous.unionByName(deltas).groupBy("symbol").agg(*[F.sum(c).alias(c) for c in sum_cols]).write.parquet(
+            f"{attempt}/symbol_totals"
+        )
         slot = (F.floor(F.unix_seconds("ts") / FIVE_MINUTES) * FIVE_MINUTES).cast("bigint").alias("slot")
         _sums(new, "symbol", slot).write.parquet(f"{attempt}/slot_sums")
         self._snapshots(spark, fresh, new, batch_id).write.parquet(f"{attempt}/snapshots")
         for df in (fresh, firsts, new):
             df.unpersist()
+        return ranges
 
     def _snapshots(self, spark: SparkSession, polls: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         """Cumulative means per poll of this batch, continuing earlier batches' totals.
@@ -182,10 +196,8 @@ class CandleIngest:
             .join(_sums(new, "poll_id").drop("symbol"), "poll_id", "left")
             .na.fill(0, subset=value_cols)
         )
-        earlier = (
-            self.log.read("symbol_sums", SYMBOL_SUMS_SCHEMA, before=batch_id)
-            .groupBy("symbol")
-            .agg(*[F.sum(c).alias(f"prev_{c}") for c in value_cols])
+        earlier = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id).select(
+            "symbol", *[F.col(c).alias(f"prev_{c}") for c in value_cols]
         )
         hour = F.floor(F.unix_micros("received_at") / (ONE_HOUR * 1_000_000)).alias("hour")
         cum = running_totals(
@@ -244,15 +256,11 @@ def stored_candles(log: CommitLog) -> DataFrame:
 
 
 def symbol_means(log: CommitLog) -> DataFrame:
-    """Running means per symbol: the sum of every batch's per-symbol deltas."""
-    sums = log.read("symbol_sums", SYMBOL_SUMS_SCHEMA).groupBy("symbol").agg(
-        F.sum("n").alias("n_candles"),
-        *[F.sum(f"s_{f}").alias(f"s_{f}") for f in CANDLE_FIELDS],
-        *[F.sum(f"n_{f}").alias(f"n_{f}") for f in CANDLE_FIELDS],
-    )
+    """Running means per symbol: the latest committed running totals."""
+    sums = log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA)
     return sums.select(
         "symbol",
-        "n_candles",
+        F.col("n").alias("n_candles"),
         *[F.try_divide(F.col(f"s_{f}"), F.col(f"n_{f}")).alias(f"{f}_ma") for f in CANDLE_FIELDS],
     )
 

@@ -9,6 +9,7 @@ file is ever deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,17 @@ class CommitLog:
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex}"
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        write_text_file(self.spark, self._marker(batch_id), attempt)
+    def commit(self, batch_id: int, attempt: str, ranges: dict[str, tuple] | None = None) -> None:
+        """Publish a batch's attempt, with the value ranges its outputs cover.
 
-    def attempts(self, before: int | None = None) -> list[str]:
-        """Committed attempt folders, oldest batch first (optionally only before a batch)."""
+        Ranges (for example the earliest and latest candle time) let later
+        batches skip every committed batch that cannot hold a key they look up.
+        """
+        body = {"attempt": attempt, "ranges": {k: list(v) for k, v in (ranges or {}).items()}}
+        write_text_file(self.spark, self._marker(batch_id), json.dumps(body))
+
+    def markers(self, before: int | None = None) -> list[dict]:
+        """Committed batches, oldest first (optionally only those before a batch)."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,12 +55,46 @@ class CommitLog:
         for name in names:
             if before is not None and int(name) >= before:
                 continue
-            out.append(read_text_file(self.spark, f"{self.root}/_commits/{name}").strip())
+            out.append(json.loads(read_text_file(self.spark, f"{self.root}/_commits/{name}")))
+        return out
+
+    def attempts(self, before: int | None = None, overlapping: tuple[str, object, object] | None = None) -> list[str]:
+        """Committed attempt folders, oldest batch first.
+
+        ``overlapping=(name, lo, hi)`` keeps only batches whose recorded range
+        ``name`` meets ``[lo, hi]`` (batches without that range are kept).
+        """
+        out = []
+        for m in self.markers(before):
+            if overlapping is not None:
+                name, lo, hi = overlapping
+                rng = m["ranges"].get(name)
+                if rng is not None and (rng[0] is None or rng[1] < lo or rng[0] > hi):
+                    continue
+            out.append(m["attempt"])
         return out
 
-    def read(self, output: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """One output of every committed batch, as a single DataFrame."""
-        paths = [f"{a}/{output}" for a in self.attempts(before) if path_exists(self.spark, f"{a}/{output}")]
+    def latest(self, output: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The given output of the most recent committed batch that wrote it."""
+        for m in reversed(self.markers(before)):
+            path = f"{m['attempt']}/{output}"
+            if path_exists(self.spark, path):
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
+    def read(
+        self,
+        output: str,
+        schema: T.StructType,
+        before: int | None = None,
+        overlapping: tuple[str, object, object] | None = None,
+    ) -> DataFrame:
+        """One output of the committed batches, as a single DataFrame."""
+        paths = [
+            f"{a}/{output}"
+            for a in self.attempts(before, overlapping)
+            if path_exists(self.spark, f"{a}/{output}")
+        ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
