@@ -129,7 +129,8 @@ WITH polls AS (
     ) WHERE copy_no = 1
 ),
 cand AS (
-    SELECT poll_id, symbol, received_at, to_timestamp(t[i]) AS ts,
+    SELECT poll_id, symbol, received_at AT TIME ZONE 'UTC' AS received_at,
+           to_timestamp(t[i]) AT TIME ZONE 'UTC' AS ts,
            c[i] AS c, l[i] AS l, h[i] AS h, o[i] AS o, v[i] AS v
     FROM (SELECT *, unnest(range(1, len(t) + 1)) AS i FROM polls
           WHERE status = 'ok' AND t IS NOT NULL)
@@ -187,7 +188,7 @@ WHERE f.first_rn = 1 AND vv.n_versions >= 2
 """
 
 CANDLE_TIME_TEXT_SQL = _CANDLES_CTE + """
-SELECT symbol, ts, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS ts_text, c FROM firsts
+SELECT symbol, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text, c FROM firsts
 """
 
 FIRST_CANDLES_SQL = _CANDLES_CTE + """
@@ -203,13 +204,13 @@ SELECT symbol, CAST(rank AS INTEGER) AS rank, ts, c, l, h, o, v FROM (
 """
 
 CANDLE_MEANS_BY_SYMBOL_SQL = _CANDLES_CTE + """
-SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_candles,
+SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS n_candles,
        avg(c) AS c_mean, avg(l) AS l_mean, avg(h) AS h_mean, avg(o) AS o_mean, avg(v) AS v_mean
 FROM firsts GROUP BY ALL
 """
 
 CANDLE_DAILY_BARS_SQL = _CANDLES_CTE + """
-, dayed AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM firsts),
+, dayed AS (SELECT *, CAST(ts AS DATE) AS day FROM firsts),
 ends AS (
     SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY ts) AS a,
               row_number() OVER (PARTITION BY symbol, day ORDER BY ts DESC) AS z
@@ -223,7 +224,7 @@ FROM ends GROUP BY symbol, day
 
 CANDLE_SLIDING_MEANS_SQL = _CANDLES_CTE + """
 , starts AS (
-    SELECT f.*, to_timestamp(s) AS window_start
+    SELECT f.*, to_timestamp(s) AT TIME ZONE 'UTC' AS window_start
     FROM firsts f,
          (SELECT unnest(range(0, 12)) AS k) ks,
          LATERAL (SELECT (floor(epoch(f.ts) / 300) * 300 - ks.k * 300) AS s)
@@ -240,13 +241,14 @@ FROM firsts GROUP BY symbol
 """
 
 POLL_RUNNING_MEANS_SQL = _CANDLES_CTE + """
-SELECT p.symbol, p.poll_id, to_timestamp(p.requested_to) AS snapshot_at,
+SELECT p.symbol, p.poll_id, to_timestamp(p.requested_to) AT TIME ZONE 'UTC' AS snapshot_at,
        count(f.ts) AS n_candles,
        avg(f.c) AS c_ma, avg(f.l) AS l_ma, avg(f.h) AS h_ma, avg(f.o) AS o_ma, avg(f.v) AS v_ma
 FROM polls p
 LEFT JOIN firsts f
   ON f.symbol = p.symbol
- AND (f.received_at < p.received_at OR (f.received_at = p.received_at AND f.poll_id <= p.poll_id))
+ AND (f.received_at < (p.received_at AT TIME ZONE 'UTC')
+      OR (f.received_at = (p.received_at AT TIME ZONE 'UTC') AND f.poll_id <= p.poll_id))
 GROUP BY p.poll_id, p.symbol, p.requested_to
 """
 
@@ -263,7 +265,8 @@ GROUP BY p.poll_id, p.symbol, p.t
 """
 
 CANDLE_LATE_PAYLOADS_SQL = """
-SELECT DISTINCT poll_id, symbol, to_timestamp(requested_to) AS requested_to, received_at,
+SELECT DISTINCT poll_id, symbol, to_timestamp(requested_to) AT TIME ZONE 'UTC' AS requested_to,
+       received_at AT TIME ZONE 'UTC' AS received_at,
        (epoch_us(received_at) - requested_to * 1000000::BIGINT) / 1e6 AS lateness_s
 FROM candle_payloads
 WHERE epoch_us(received_at) - requested_to * 1000000::BIGINT > 3900000000::BIGINT

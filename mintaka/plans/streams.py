@@ -81,12 +81,14 @@ on_time AS (
     SELECT * FROM polls WHERE epoch_us(received_at) <= (requested_to + 3900) * 1000000::BIGINT
 ),
 explode_valid AS (
-    SELECT poll_id, symbol, received_at, to_timestamp(t[i]) AS ts,
+    SELECT poll_id, symbol, received_at AT TIME ZONE 'UTC' AS received_at,
+           to_timestamp(t[i]) AT TIME ZONE 'UTC' AS ts,
            c[i] AS c, l[i] AS l, h[i] AS h, o[i] AS o, v[i] AS v
     FROM (SELECT *, unnest(range(1, len(t) + 1)) AS i FROM valid)
 ),
 explode_on_time AS (
-    SELECT poll_id, symbol, received_at, to_timestamp(t[i]) AS ts,
+    SELECT poll_id, symbol, received_at AT TIME ZONE 'UTC' AS received_at,
+           to_timestamp(t[i]) AT TIME ZONE 'UTC' AS ts,
            c[i] AS c, l[i] AS l, h[i] AS h, o[i] AS o, v[i] AS v
     FROM (SELECT *, unnest(range(1, len(t) + 1)) AS i FROM on_time WHERE status = 'ok' AND t IS NOT NULL)
 ),
@@ -112,7 +114,7 @@ SELECT symbol, ts, c, l, h, o, v FROM first_on_time
 
 CANDLE_STREAM_SLIDING_MEANS_SQL = _STREAM_CTE + """
 , starts AS (
-    SELECT f.*, to_timestamp(floor(epoch(f.ts) / 300) * 300 - ks.k * 300) AS window_start
+    SELECT f.*, to_timestamp(floor(epoch(f.ts) / 300) * 300 - ks.k * 300) AT TIME ZONE 'UTC' AS window_start
     FROM first_on_time f, (SELECT unnest(range(0, 12)) AS k) ks
 )
 SELECT symbol, window_start, count(*) AS n_candles,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 import re
 
 import duckdb
@@ -18,7 +19,8 @@ TABLE_NAMES = (
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The statements must not depend on the DuckDB session zone.
+    con.execute(f"SET TimeZone = '{os.environ.get('ORACLE_TIME_ZONE', 'UTC')}'")
     for name in TABLE_NAMES:
         if re.search(rf"\b{name}\b", sql):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
