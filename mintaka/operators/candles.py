@@ -226,3 +226,40 @@ def edge_candles(history_or_candles: DataFrame, n: int, latest: bool) -> DataFra
     firsts = first_versions(candidates.drop("__r"), extra=())
     ranked = firsts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select("symbol", "rank", "ts", *CANDLE_FIELDS)
+
+
+def volume_corrections(candles: DataFrame) -> DataFrame:
+    """Closed candles whose volume a later poll reported differently.
+
+    ``candles`` must come from distinct polls and carry ``newest``, the
+    latest start time of the candle's poll.  A candle is closed in its first
+    poll when it is not that poll's newest (still forming) candle; a
+    correction is any later poll whose volume differs from the first one.
+    """
+    key = _landing_key()
+    first = candles.groupBy("symbol", "ts").agg(
+        F.min_by(F.struct("poll_id", "v", "newest"), key).alias("f"),
+        F.max_by(F.col("v"), key).alias("last_v"),
+    )
+    closed = first.filter(F.col("ts") < F.col("f.newest")).select(
+        "symbol",
+        "ts",
+        F.col("f.poll_id").alias("first_poll_id"),
+        F.col("f.v").alias("first_v"),
+        "last_v",
+    )
+    changed = (
+        candles.join(closed, ["symbol", "ts"])
+        .filter((F.col("poll_id") != F.col("first_poll_id")) & ~F.col("v").eqNullSafe(F.col("first_v")))
+        .groupBy("symbol", "ts")
+        .agg(F.count("*").alias("n_corrections"))
+    )
+    return closed.join(changed, ["symbol", "ts"]).select(
+        "symbol",
+        "ts",
+        "first_poll_id",
+        "first_v",
+        "last_v",
+        "n_corrections",
+        (F.col("last_v") - F.col("first_v")).alias("volume_change"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mintaka.functions.expressions import relative_error
+from mintaka.operators.candles import candle_history, daily_bars as candle_daily_bars
 from mintaka.operators.frames import fill_missing, rows_at, shift_column, side_by_date
 from mintaka.operators.regression import fit_linear_by, predict_linear
 from mintaka.session import new_run_dir, tune
@@ -245,6 +246,43 @@ def daily_bars_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_with_candles(bars: DataFrame, candle_bars: DataFrame) -> DataFrame:
+    """Daily bars next to the bars rolled up from minute candles, with their gaps.
+
+    Both sides hold one row per (symbol, day), so the join is on unique keys.
+    Candles can only stay inside the day's range when both feeds agree, so a
+    candle high above the bar's high (or low below its low) is flagged.
+    """
+    c = candle_bars.select(
+        "symbol",
+        F.col("day").alias("bar_date"),
+        F.col("high").alias("candle_high"),
+        F.col("low").alias("candle_low"),
+        F.col("volume").alias("candle_volume"),
+        "n_candles",
+    )
+    joined = bars.select("symbol", "bar_date", "high", "low", "volume").join(c, ["symbol", "bar_date"])
+    return joined.select(
+        "symbol",
+        "bar_date",
+        F.col("high").alias("bar_high"),
+        "candle_high",
+        F.col("low").alias("bar_low"),
+        "candle_low",
+        F.col("volume").alias("bar_volume"),
+        "candle_volume",
+        "n_candles",
+        ((F.col("candle_high") > F.col("high")) | (F.col("candle_low") < F.col("low"))).alias("outside_range"),
+        F.try_divide(F.col("candle_volume"), F.col("volume").cast("double")).alias("volume_share"),
+    )
+
+
+def bars_candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars against the same days rolled up from the minute-candle feed."""
+    candles_daily = candle_daily_bars(candle_history(read_table(spark, root, "candle_payloads")))
+    return reconcile_with_candles(load_bars(spark, root), candles_daily)
+
+
 # Reference SQL (DuckDB dialect) for the results that SQL states directly.
 
 _BARS_CTE = """
@@ -279,3 +317,34 @@ FROM daily_bars GROUP BY symbol, bar_date
 HAVING count(*) > 1 OR bool_or(open IS NULL OR volume IS NULL)
     OR any_value(NOT (low > high OR open < low OR open > high OR close < low OR close > high)) = false
 """
+
+BARS_CANDLE_RECONCILIATION_SQL = """
+WITH bars AS (SELECT DISTINCT * FROM daily_bars),
+polls AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY received_at) AS copy_no
+        FROM candle_payloads
+    ) WHERE copy_no = 1
+),
+cand AS (
+    SELECT poll_id, symbol, received_at, to_timestamp(t[i]) AT TIME ZONE 'UTC' AS ts,
+           l[i] AS l, h[i] AS h, v[i] AS v
+    FROM (SELECT *, unnest(range(1, len(t) + 1)) AS i FROM polls WHERE status = 'ok' AND t IS NOT NULL)
+    WHERE t[i] IS NOT NULL
+),
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, poll_id) AS rn FROM cand
+    ) WHERE rn = 1
+),
+cb AS (
+    SELECT symbol, CAST(ts AS DATE) AS bar_date, max(h) AS candle_high, min(l) AS candle_low,
+           sum(v) AS candle_volume, count(*) AS n_candles
+    FROM firsts GROUP BY ALL
+)
+SELECT b.symbol, b.bar_date, b.high AS bar_high, cb.candle_high, b.low AS bar_low, cb.candle_low,
+       b.volume AS bar_volume, cb.candle_volume, cb.n_candles,
+       cb.candle_high > b.high OR cb.candle_low < b.low AS outside_range,
+       CASE WHEN b.volume <> 0 THEN cb.candle_volume / b.volume END AS volume_share
+FROM bars b JOIN cb ON cb.symbol = b.symbol AND cb.bar_date = b.bar_date
+"""

@@ -118,6 +118,12 @@ def candle_late_payloads(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("lateness_s") > LATENESS_LIMIT_S)
 
 
+def candle_volume_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Closed candles whose volume a later poll corrected (not the forming candle's revisions)."""
+    polls = distinct_polls(spark, root).withColumn("newest", F.timestamp_seconds(F.array_max("t")))
+    return ops.volume_corrections(explode_candles(polls, keep=("poll_id", "received_at", "newest")))
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used by the tests as an
 # independent, brute-force statement of each result.
 
@@ -271,3 +277,23 @@ SELECT DISTINCT poll_id, symbol, to_timestamp(requested_to) AT TIME ZONE 'UTC' A
 FROM candle_payloads
 WHERE epoch_us(received_at) - requested_to * 1000000::BIGINT > 3900000000::BIGINT
 """
+
+CANDLE_VOLUME_CORRECTIONS_SQL = _CANDLES_CTE + """
+, newest AS (SELECT poll_id, to_timestamp(list_max(t)) AT TIME ZONE 'UTC' AS newest FROM polls),
+ranked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at, poll_id) AS a,
+                row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at DESC, poll_id DESC) AS z
+    FROM cand c
+),
+closed AS (
+    SELECT f.symbol, f.ts, f.poll_id AS first_poll_id, f.v AS first_v, l.v AS last_v
+    FROM ranked f JOIN ranked l ON l.symbol = f.symbol AND l.ts = f.ts AND l.z = 1
+    JOIN newest n ON n.poll_id = f.poll_id
+    WHERE f.a = 1 AND f.ts < n.newest
+)
+SELECT k.symbol, k.ts, k.first_poll_id, k.first_v, k.last_v, count(*) AS n_corrections,
+       k.last_v - k.first_v AS volume_change
+FROM closed k JOIN cand c ON c.symbol = k.symbol AND c.ts = k.ts
+WHERE c.poll_id <> k.first_poll_id AND c.v IS DISTINCT FROM k.first_v
+GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ CASES = [
     (candles, "poll_running_means"),
     (candles, "poll_new_candles"),
     (candles, "candle_late_payloads"),
+    (candles, "candle_volume_corrections"),
     (streams, "candle_ingest_stream"),
     (streams, "candle_stream_dedup"),
     (streams, "candle_stream_means"),
@@ -32,6 +33,7 @@ CASES = [
     (bars, "daily_bars_range"),
     (bars, "daily_bars_validation"),
     (bars, "daily_bars_export"),
+    (bars, "bars_candle_reconciliation"),
     (cars, "cars_typed"),
     (cars, "cars_per_model_year"),
     (cars, "cylinders_per_model_year"),
