@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintaka.operators.scan import quantile_buckets, running_totals
@@ -49,8 +49,6 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         )
     ).select("cv.column_name", "cv.value")
     counts = stacked.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    from pyspark.sql import Window
-
     rank_w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
     ranked = counts.select(
         "column_name", "value", "n", (F.row_number().over(rank_w) - 1).cast("int").alias("idx")
