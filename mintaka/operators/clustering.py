@@ -208,12 +208,38 @@ def lloyd(points: DataFrame, runs: list[Run], rounds: int = 20) -> list[Run]:
     return runs
 
 
+def _nearest_kernel(centroids: dict[int, list[float]], norm: int):
+    """A ``mapInPandas`` function: nearest centroid of every point, computed with NumPy."""
+    ids = np.array(sorted(centroids), dtype=np.int64)
+    cents = np.array([centroids[k] for k in ids], dtype=np.float64)
+
+    def per_batch(batches):
+        for pdf in batches:
+            x = np.stack(pdf["vec"].to_numpy()) if len(pdf) else np.zeros((0, cents.shape[1]))
+            diff = x[:, None, :] - cents[None, :, :]
+            d = np.abs(diff).sum(axis=2) if norm == 1 else np.sqrt((diff * diff).sum(axis=2))
+            j = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=np.int64)
+            yield pd.DataFrame(
+                {
+                    "point_id": pdf["point_id"].to_numpy(),
+                    "cluster": ids[j].astype(np.int32),
+                    "distance": d[np.arange(len(x)), j] if len(pdf) else np.zeros(0),
+                }
+            )
+
+    return per_batch
+
+
 def assign(points: DataFrame, centroids: dict[int, list[float]], norm: int) -> DataFrame:
-    """``point_id, cluster, distance`` to the nearest of the given centroids."""
-    best = nearest_literal(F.col("vec"), centroids, norm)
-    return points.select("point_id", best.alias("b")).select(
-        "point_id", F.col("b.cluster").alias("cluster"), F.col("b.distance").alias("distance")
-    )
+    """``point_id, cluster, distance`` to the nearest of the given centroids.
+
+    The same NumPy kernel as the Lloyd rounds, so the final assignment uses
+    exactly the distances the rounds used (ties to the lowest id).
+    """
+    if len(centroids) > MAX_CENTROIDS:
+        raise ValueError(f"{len(centroids)} centroids exceed the bound of {MAX_CENTROIDS}")
+    schema = "point_id bigint, cluster int, distance double"
+    return points.select("point_id", "vec").mapInPandas(_nearest_kernel(centroids, norm), schema)
 
 
 def seed_rows(seeds: DataFrame) -> DataFrame:

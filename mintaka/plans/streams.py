@@ -22,7 +22,9 @@ PAYLOAD_FILE = "candle_payloads.parquet"
 def candle_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Validated, first-version candle table built by the ingest stream."""
     tune(spark)
-    log = S.run_ingest(spark, root, new_run_dir(spark, "candle_ingest"), glob=PAYLOAD_FILE, validate=True)
+    log = S.run_ingest(
+        spark, root, new_run_dir(spark, "candle_ingest"), glob=PAYLOAD_FILE, validate=True, aggregates=frozenset()
+    )
     return S.stored_candles(log).select("symbol", "ts", *CANDLE_FIELDS, "poll_id")
 
 
@@ -36,14 +38,28 @@ def candle_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 def candle_stream_means(spark: SparkSession, root: str) -> DataFrame:
     """Final running means per symbol after all payloads."""
     tune(spark)
-    log = S.run_ingest(spark, root, new_run_dir(spark, "candle_means"), glob=PAYLOAD_FILE, validate=False)
+    log = S.run_ingest(
+        spark,
+        root,
+        new_run_dir(spark, "candle_means"),
+        glob=PAYLOAD_FILE,
+        validate=False,
+        aggregates=frozenset({"totals"}),
+    )
     return S.symbol_means(log)
 
 
 def candle_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot history: each poll's cumulative candle means."""
     tune(spark)
-    log = S.run_ingest(spark, root, new_run_dir(spark, "candle_snapshots"), glob=PAYLOAD_FILE, validate=False)
+    log = S.run_ingest(
+        spark,
+        root,
+        new_run_dir(spark, "candle_snapshots"),
+        glob=PAYLOAD_FILE,
+        validate=False,
+        aggregates=frozenset({"snapshots"}),
+    )
     return S.snapshots(log)
 
 
@@ -57,6 +73,7 @@ def candle_stream_sliding_means(spark: SparkSession, root: str) -> DataFrame:
         glob=PAYLOAD_FILE,
         validate=False,
         lateness_s=S.LATENESS_LIMIT_S,
+        aggregates=frozenset({"slots"}),
     )
     return S.sliding_means_from_slots(log)
 

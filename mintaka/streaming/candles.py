@@ -101,6 +101,10 @@ class CandleIngest:
     log: CommitLog
     validate: bool = True
     lateness_s: int | None = None
+    # Incremental aggregates to maintain besides the candle table itself:
+    # any of "totals" (per-symbol running totals), "slots" (per five-minute
+    # slot sums) and "snapshots" (per-poll cumulative means, needs totals).
+    aggregates: frozenset[str] = frozenset({"totals", "slots", "snapshots"})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
@@ -168,16 +172,16 @@ class CandleIngest:
         # 4. Incremental aggregates of the new candles.  Running totals per
         #    symbol are carried forward: each batch reads only the previous
         #    batch's totals (one row per symbol), never the whole history.
-        deltas = _sums(new, "symbol")
-        deltas.write.parquet(f"{attempt}/symbol_sums")
-        previous = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id)
-        sum_cols = [f.name for f in _SUM_FIELDS]
-        previous.unionByName(deltas).groupBy("symbol").agg(*[F.sum(c).alias(c) for c in sum_cols]).write.parquet(
-            f"{attempt}/symbol_totals"
-        )
-        slot = (F.floor(F.unix_seconds("ts") / FIVE_MINUTES) * FIVE_MINUTES).cast("bigint").alias("slot")
-        _sums(new, "symbol", slot).write.parquet(f"{attempt}/slot_sums")
-        self._snapshots(spark, fresh, new, batch_id).write.parquet(f"{attempt}/snapshots")
+        if "snapshots" in self.aggregates:
+            self._snapshots(spark, fresh, new, batch_id).write.parquet(f"{attempt}/snapshots")
+        if self.aggregates & {"totals", "snapshots"}:
+            previous = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id)
+            sum_cols = [f.name for f in _SUM_FIELDS]
+            totals = previous.unionByName(_sums(new, "symbol")).groupBy("symbol")
+            totals.agg(*[F.sum(c).alias(c) for c in sum_cols]).write.parquet(f"{attempt}/symbol_totals")
+        if "slots" in self.aggregates:
+            slot = (F.floor(F.unix_seconds("ts") / FIVE_MINUTES) * FIVE_MINUTES).cast("bigint").alias("slot")
+            _sums(new, "symbol", slot).write.parquet(f"{attempt}/slot_sums")
         for df in (fresh, firsts, new):
             df.unpersist()
         return ranges
@@ -231,6 +235,7 @@ def run_ingest(
     validate: bool = True,
     lateness_s: int | None = None,
     files_per_batch: int | None = None,
+    aggregates: frozenset[str] = frozenset({"totals", "slots", "snapshots"}),
 ) -> CommitLog:
     """Process every payload landed so far, then stop (``availableNow``).
 
@@ -238,7 +243,7 @@ def run_ingest(
     and only processes files that landed since.
     """
     log = CommitLog(spark, f"{out_root}/tables")
-    handler = CandleIngest(log, validate=validate, lateness_s=lateness_s)
+    handler = CandleIngest(log, validate=validate, lateness_s=lateness_s, aggregates=frozenset(aggregates))
     query = (
         payload_stream(spark, folder, glob, files_per_batch)
         .writeStream.foreachBatch(handler)
