@@ -7,16 +7,16 @@ returns per-cluster counts, distance sums and coordinate sums.  Only those
 k rows per run come back to the driver, which turns them into the next
 centroids.  Several runs (seed set x norm) advance together in the same job.
 
-Centroids enter each round's plan as literal arrays, so the plan does not
-grow with the number of rounds and no lineage has to be cut; the points are
-persisted (memory, then disk) and re-read from the source if an executor is
-lost.  Ties in distance go to the lowest cluster id, because the argmin
-compares ``(distance, cluster)`` structs.
+Each round's centroids (at most ``MAX_CENTROIDS``, checked) travel with the
+task and distances are computed with NumPy over Arrow batches; every task
+sends back one partial row per (run, cluster).  The plan is the same size in
+every round, so no lineage has to be cut; the points are persisted (memory,
+then disk) and re-read from the source if an executor is lost.  Ties in
+distance go to the lowest cluster id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import sys
@@ -32,7 +32,7 @@ from mintaka.functions.expressions import vector_distance
 # Per-batch kernels run on executors; ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A safety bound on centroids carried as literals or broadcast to every task.
+# A safety bound on centroids shipped with every task or broadcast to it.
 MAX_CENTROIDS = 10_000
 
 
@@ -47,44 +47,6 @@ class Run:
     sizes: dict[int, int] = field(default_factory=dict)
 
 
-def _literal_vector(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def unrolled_distance(coords: Sequence[Column], centroid: Sequence[float], norm: int) -> Column:
-    """Distance from coordinate columns to a literal centroid, as plain arithmetic.
-
-    Written out term by term so it compiles into the generated code of the
-    stage instead of running as an interpreted lambda over arrays.
-    """
-    if norm == 1:
-        terms = [F.abs(x - F.lit(float(c))) for x, c in zip(coords, centroid)]
-    elif norm == 2:
-        terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(coords, centroid)]
-    else:
-        raise ValueError(f"norm must be 1 or 2, got {norm}")
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total if norm == 1 else F.sqrt(total)
-
-
-def nearest_literal(vec: Column, centroids: dict[int, list[float]], norm: int) -> Column:
-    """``struct(distance, cluster)`` of the nearest of the given centroids."""
-    dim = len(next(iter(centroids.values())))
-    coords = [vec[i] for i in range(dim)]
-    return nearest_of(coords, centroids, norm)
-
-
-def nearest_of(coords: Sequence[Column], centroids: dict[int, list[float]], norm: int) -> Column:
-    """``struct(distance, cluster)`` of the nearest centroid, ties to the lowest id."""
-    candidates = [
-        F.struct(unrolled_distance(coords, c, norm).alias("distance"), F.lit(k).alias("cluster"))
-        for k, c in sorted(centroids.items())
-    ]
-    return F.array_min(F.array(*candidates))
-
-
 def collect_seeds(seeds: DataFrame) -> dict[str, dict[int, list[float]]]:
     """Seed centroids per seed set, brought to the driver after a size check."""
     n = seeds.count()
@@ -96,33 +58,6 @@ def collect_seeds(seeds: DataFrame) -> dict[str, dict[int, list[float]]]:
     return out
 
 
-def _centroid_frame(spark: SparkSession, runs: list[Run]) -> DataFrame:
-    """One row per live run holding its centroids as ``array<struct<cluster, centroid>>``."""
-    rows = [
-        (i, r.norm, [(k, [float(x) for x in r.centroids[k]]) for k in sorted(r.centroids)])
-        for i, r in enumerate(runs)
-        if r.centroids
-    ]
-    return spark.createDataFrame(
-        rows, "run int, norm int, cents array<struct<cluster:int, centroid:array<double>>>"
-    )
-
-
-def nearest_in(vec: Column, cents: Column, norm: Column | int) -> Column:
-    """``struct(distance, cluster)`` of the nearest centroid in an array column."""
-
-    def dist(c: Column) -> Column:
-        if isinstance(norm, int):
-            return vector_distance(vec, c["centroid"], norm)
-        return F.when(norm == 1, vector_distance(vec, c["centroid"], 1)).otherwise(
-            vector_distance(vec, c["centroid"], 2)
-        )
-
-    return F.array_min(
-        F.transform(cents, lambda c: F.struct(dist(c).alias("distance"), c["cluster"].alias("cluster")))
-    )
-
-
 def _round_stats(runs: list[Run], names: list[str]):
     """A ``mapInPandas`` function: per-batch partial sums of one Lloyd round.
 

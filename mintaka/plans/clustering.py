@@ -71,7 +71,7 @@ def cluster_means(spark: SparkSession, root: str) -> DataFrame:
     """One k-means update from the c1 seeds under Euclidean distance."""
     pts = points(spark, root)
     cents = K.collect_seeds(seeds(spark, root))[REFERENCE_RUN[0]]
-    nearest = pts.select("vec", K.nearest_literal(F.col("vec"), cents, 2)["cluster"].alias("cluster"))
+    nearest = K.assign(pts, cents, REFERENCE_RUN[1]).join(pts, "point_id")
     return K.vector_mean_by(nearest, "cluster", "vec", DIM)
 
 
