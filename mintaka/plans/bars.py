@@ -118,7 +118,7 @@ BACKTEST_SCHEMA = T.StructType(
 
 
 def price_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """The reference backtest: target is the previous bar's high, errors written per symbol."""
+    """The classic backtest: target is the previous bar's high, errors written per symbol."""
     errors = backtest(load_bars(spark, root), periods=1)
     out_root = new_run_dir(spark, "price_backtest")
     write_backtest(errors, out_root)
@@ -283,7 +283,7 @@ def bars_candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_with_candles(load_bars(spark, root), candles_daily)
 
 
-# Reference SQL (DuckDB dialect) for the results that SQL states directly.
+# Equivalent SQL (DuckDB dialect) for the results that SQL states directly.
 
 _BARS_CTE = """
 WITH bars AS (SELECT DISTINCT * FROM daily_bars)

@@ -124,7 +124,7 @@ def candle_volume_corrections(spark: SparkSession, root: str) -> DataFrame:
     return ops.volume_corrections(explode_candles(polls, keep=("poll_id", "received_at", "newest")))
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests as an
+# Equivalent SQL (DuckDB dialect) over the same tables, used by the tests as an
 # independent, brute-force statement of each result.
 
 _CANDLES_CTE = """

@@ -75,7 +75,7 @@ def car_variable_histograms(spark: SparkSession, root: str) -> DataFrame:
     return H.auto_histograms(cars(spark, root), {c: c for c in DOUBLE_COLUMNS}, hint=10)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _NUM = (
     "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

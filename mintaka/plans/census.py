@@ -137,7 +137,7 @@ def census_rule_score_auc(spark: SparkSession, root: str) -> DataFrame:
     return C.roc_auc(labelled, "label", "education_num")
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _TRIM = ", ".join(f"trim({c}) AS {c}" for c in STRINGS)
 

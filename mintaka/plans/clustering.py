@@ -1,6 +1,6 @@
 """Clustering jobs over ``points`` (vector lines) and ``centroid_seeds``.
 
-The reference run is 20 Lloyd rounds from seed set ``c1`` under Euclidean
+The primary run is 20 Lloyd rounds from seed set ``c1`` under Euclidean
 distance; the jobs here also cover seed set ``c2`` and Manhattan distance.
 """
 
@@ -18,7 +18,7 @@ DIM = 20
 ROUNDS = 20
 SEED_SETS = ("c1", "c2")
 NORMS = (1, 2)
-REFERENCE_RUN = ("c1", 2)
+PRIMARY_RUN = ("c1", 2)
 
 
 def points(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +70,8 @@ def seed_clustering_cost(spark: SparkSession, root: str) -> DataFrame:
 def cluster_means(spark: SparkSession, root: str) -> DataFrame:
     """One k-means update from the c1 seeds under Euclidean distance."""
     pts = points(spark, root)
-    cents = K.collect_seeds(seeds(spark, root))[REFERENCE_RUN[0]]
-    nearest = K.assign(pts, cents, REFERENCE_RUN[1]).join(pts, "point_id")
+    cents = K.collect_seeds(seeds(spark, root))[PRIMARY_RUN[0]]
+    nearest = K.assign(pts, cents, PRIMARY_RUN[1]).join(pts, "point_id")
     return K.vector_mean_by(nearest, "cluster", "vec", DIM)
 
 
@@ -98,24 +98,24 @@ def kmeans_cost_trace(spark: SparkSession, root: str) -> DataFrame:
     return costs
 
 
-def _reference_assignments(spark: SparkSession, root: str) -> DataFrame:
-    (run,) = _all_runs(spark, root, [REFERENCE_RUN])
+def _primary_assignments(spark: SparkSession, root: str) -> DataFrame:
+    (run,) = _all_runs(spark, root, [PRIMARY_RUN])
     return K.assign(points(spark, root), run.centroids, run.norm)
 
 
 def kmeans_assignments(spark: SparkSession, root: str) -> DataFrame:
-    """Cluster of every point under the reference run's final centroids."""
-    return _reference_assignments(spark, root)
+    """Cluster of every point under the primary run's final centroids."""
+    return _primary_assignments(spark, root)
 
 
 def cluster_projection_2d(spark: SparkSession, root: str) -> DataFrame:
     """Plotting coordinates from a principal-axis projection, with the final cluster."""
-    assigned = _reference_assignments(spark, root).select("point_id", "cluster")
+    assigned = _primary_assignments(spark, root).select("point_id", "cluster")
     xy = K.project_2d(points(spark, root))
     return assigned.join(xy, "point_id").select("point_id", "cluster", "x", "y")
 
 
-# Reference SQL (DuckDB dialect) for the results SQL states directly.
+# Equivalent SQL (DuckDB dialect) for the results SQL states directly.
 
 _POINTS_CTE = r"""
 WITH toks AS (

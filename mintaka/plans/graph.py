@@ -48,7 +48,7 @@ def graph_description(spark: SparkSession, root: str) -> DataFrame:
     return G.describe(*_graph(spark, root))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _DEGREES = """
 WITH pairs AS (

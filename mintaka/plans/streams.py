@@ -78,7 +78,7 @@ def candle_stream_sliding_means(spark: SparkSession, root: str) -> DataFrame:
     return S.sliding_means_from_slots(log)
 
 
-# Reference SQL (DuckDB dialect): each stream's final table equals a batch
+# Equivalent SQL (DuckDB dialect): each stream's final table equals a batch
 # statement over the whole payload table.
 
 _STREAM_CTE = """

@@ -126,7 +126,7 @@ def weather_variable_histograms(spark: SparkSession, root: str) -> DataFrame:
     return H.auto_histograms(observations(spark, root), {m: m for m in MEASURES}, hint=10)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 WEATHER_TYPE_COUNTS_SQL = """
 SELECT weather, count(*) AS n FROM weather_obs GROUP BY weather
