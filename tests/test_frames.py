@@ -68,3 +68,20 @@ def test_versioned_export_replaces_the_previous_one(spark, scratch_dir):
     assert sorted((r.k, r.v) for r in back.collect()) == [("A", 2.0), ("B", 3.0)]
     with open(f"{scratch_dir}/{LATEST}") as f:
         assert f.read().strip().startswith(scratch_dir)
+
+
+def test_bucketed_shift_crosses_bucket_edges(spark):
+    rows = [("A", d, float(d)) for d in (1, 2, 5, 9, 10, 11, 30)] + [("B", 3, 100.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    from pyspark.sql import functions as F
+
+    for width in (1, 2, 4, 100):
+        prev = P.shift_by_bucket(df, "v", ["k"], "t", F.floor(F.col("t") / width), 1, "p")
+        nxt = P.shift_by_bucket(df, "v", ["k"], "t", F.floor(F.col("t") / width), -1, "n")
+        got_p = {(r.k, r.t): r.p for r in prev.collect()}
+        got_n = {(r.k, r.t): r.n for r in nxt.collect()}
+        a = [d for k, d, _ in rows if k == "A"]
+        for i, d in enumerate(a):
+            assert got_p[("A", d)] == (float(a[i - 1]) if i else None)
+            assert got_n[("A", d)] == (float(a[i + 1]) if i + 1 < len(a) else None)
+        assert got_p[("B", 3)] is None and got_n[("B", 3)] is None
