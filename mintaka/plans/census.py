@@ -119,13 +119,21 @@ def census_logistic_model(spark: SparkSession, root: str) -> DataFrame:
 def census_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and ROC AUC (of the probability and of the hard class) on the test side."""
     _, scored, _ = _fit_and_score(spark, root)
-    scored = scored.cache()
-    acc = scored.agg(
-        F.count("*").alias("n_test"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")
-    )
-    auc = C.roc_auc(scored, "label", "probability").select("auc")
-    auc_hard = C.roc_auc(scored, "label", "prediction").select(F.col("auc").alias("auc_hard"))
-    return acc.crossJoin(auc).crossJoin(auc_hard)
+    scored = scored.persist()
+    try:
+        acc = scored.agg(
+            F.count("*").alias("n_test"),
+            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        )
+        auc = C.roc_auc(scored, "label", "probability").select("auc")
+        auc_hard = C.roc_auc(scored, "label", "prediction").select(F.col("auc").alias("auc_hard"))
+        metrics = acc.crossJoin(auc).crossJoin(auc_hard)
+        row = metrics.first()
+    finally:
+        scored.unpersist()
+    # The scored rows are used three times, so they are held once while the
+    # one-row result is computed and then released.
+    return spark.createDataFrame([row], metrics.schema)
 
 
 def census_rule_score_auc(spark: SparkSession, root: str) -> DataFrame:
