@@ -96,15 +96,20 @@ def feature_names(features: DataFrame, col: str = "features") -> list[str]:
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    """Two-class logistic regression with intercept and no penalty (maximum likelihood)."""
+    """Two-class logistic regression with intercept and no penalty (maximum likelihood).
+
+    The stopping rule is tighter than Spark's default (up to 200 L-BFGS
+    iterations, tolerance 1e-8) so that, where a maximum-likelihood fit
+    exists, the probabilities are close to it rather than to an early stop.
+    """
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
         family="binomial",
         regParam=0.0,
         elasticNetParam=0.0,
-        maxIter=100,
-        tol=1e-6,
+        maxIter=200,
+        tol=1e-8,
         standardization=True,
     )
     return lr.fit(train)
