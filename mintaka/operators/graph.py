@@ -51,8 +51,7 @@ def node_pairs(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct neighbours of every node (0 for isolated nodes)."""
-    pairs = node_pairs(nodes, links)
-    ends = pairs.select(F.col("a").alias("node_id")).unionAll(pairs.select(F.col("b").alias("node_id")))
+    ends = node_pairs(nodes, links).select(F.explode(F.array("a", "b")).alias("node_id"))
     counts = ends.groupBy("node_id").agg(F.count("*").alias("degree"))
     return nodes.select("node_id").join(counts, "node_id", "left").select(
         "node_id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")
@@ -61,8 +60,7 @@ def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def isolated_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Nodes with no neighbour (only self-loops or dangling links count as none)."""
-    pairs = node_pairs(nodes, links)
-    linked = pairs.select(F.col("a").alias("node_id")).unionAll(pairs.select(F.col("b").alias("node_id")))
+    linked = node_pairs(nodes, links).select(F.explode(F.array("a", "b")).alias("node_id"))
     return nodes.join(linked, "node_id", "left_anti").select("node_id", "name")
 
 
