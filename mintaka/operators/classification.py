@@ -48,20 +48,17 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             "cv"
         )
     ).select("cv.column_name", "cv.value")
-    counts = stacked.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    # One aggregation over the data, null values included; everything else
+    # is derived from this small table of (column, value) counts.
+    counts = stacked.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     rank_w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    ranked = counts.select(
+    ranked = counts.filter(F.col("value").isNotNull()).select(
         "column_name", "value", "n", (F.row_number().over(rank_w) - 1).cast("int").alias("idx")
     )
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in cols])).alias("x")
-    ).select("x.column_name", "x.n")
-    sizes = counts.groupBy("column_name").agg(F.count("*").cast("int").alias("k"))
-    null_rows = nulls.join(sizes, "column_name", "left").select(
-        "column_name",
+    null_rows = counts.groupBy("column_name").agg(
         F.lit(None).cast("string").alias("value"),
-        F.col("n").cast("bigint").alias("n"),
-        F.coalesce("k", F.lit(0)).cast("int").alias("idx"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n"),
+        F.count_if(F.col("value").isNotNull()).cast("int").alias("idx"),
     )
     return ranked.unionByName(null_rows)
 
