@@ -9,8 +9,10 @@ ordinary DataFrame in ``foreachBatch``, does the following:
    cannot yield complete candles (optional quarantine);
 3. explodes the rest into candles and keeps, per (symbol, ts), the version
    that landed first; versions already stored by earlier batches win;
-4. appends the new candles, per-symbol sums, per-slot sums and per-poll
-   cumulative snapshots of this batch.
+4. appends the new candles and, as each job needs them, per-symbol running
+   totals, per-slot sums and per-poll cumulative snapshots of this batch;
+   with a lateness limit, the sliding windows that became final with this
+   batch are appended too, each exactly once.
 
 The stored candles are the de-duplication state.  Each lookup reads only the
 time range the batch covers, which Parquet statistics prune.  Outputs are
@@ -67,6 +69,14 @@ SYMBOL_SUMS_SCHEMA = T.StructType([T.StructField("symbol", T.StringType())] + _S
 SLOT_SUMS_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("slot", T.LongType())] + _SUM_FIELDS
 )
+WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("n_candles", T.LongType()),
+    ]
+    + [T.StructField(f"{f}_ma", T.DoubleType()) for f in CANDLE_FIELDS]
+)
 SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -181,11 +191,48 @@ class CandleIngest:
             totals.agg(*[F.sum(c).alias(c) for c in sum_cols]).write.parquet(f"{attempt}/symbol_totals")
         if "slots" in self.aggregates:
             slot = (F.floor(F.unix_seconds("ts") / FIVE_MINUTES) * FIVE_MINUTES).cast("bigint").alias("slot")
-            _sums(new, "symbol", slot).write.parquet(f"{attempt}/slot_sums")
+            slot_sums = _sums(new, "symbol", slot).persist()
+            slot_sums.write.parquet(f"{attempt}/slot_sums")
+            slot_span = slot_sums.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
+            if slot_span["lo"] is not None:
+                ranges["slot"] = (slot_span["lo"], slot_span["hi"])
+            if self.lateness_s is not None:
+                ranges.update(self._emit_final_windows(fresh, batch_id, attempt))
+            slot_sums.unpersist()
         for df in (fresh, firsts, new):
             df.unpersist()
         return ranges
 
+    def _emit_final_windows(self, polls: DataFrame, batch_id: int, attempt: str) -> dict:
+        """Append the windows that became final with this batch, each exactly once.
+
+        Payloads land in order, and one that is not late holds no candle older
+        than its landing time minus look-back and lateness.  So once anything
+        has landed at time R, a window ending at or before
+        ``R - look-back - lateness`` can gain no more candles: it is final.
+        """
+        landed = polls.agg(F.max(F.unix_seconds("received_at")).alias("r")).first()["r"]
+        previous = [
+            m["ranges"]["watermark_s"][0] for m in self.log.markers(before=batch_id) if m["ranges"].get("watermark_s")
+        ]
+        before = max(previous) if previous else None
+        now = landed - LOOK_BACK_S - self.lateness_s if landed is not None else None
+        if now is None or (before is not None and now <= before):
+            return {"watermark_s": (before, before)} if before is not None else {}
+        lo = (before if before is not None else -(2**62)) - ONE_HOUR
+        slots = self.log.read("slot_sums", SLOT_SUMS_SCHEMA, overlapping=("slot", lo, now)).filter(
+            F.col("slot").between(lo, now)
+        )
+        slots = slots.unionByName(self.log.spark.read.schema(SLOT_SUMS_SCHEMA).parquet(f"{attempt}/slot_sums"))
+        end = F.unix_seconds("window_start") + ONE_HOUR
+        closing = end <= F.lit(now)
+        if before is not None:
+            closing = closing & (end > F.lit(before))
+        windows_from_slots(slots.filter(F.col("slot").between(lo, now))).filter(closing).write.parquet(
+            f"{attempt}/final_windows"
+        )
+        return {"watermark_s": (now, now)}
+
     def _snapshots(self, spark: SparkSession, polls: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         """Cumulative means per poll of this batch, continuing earlier batches' totals.
 
@@ -275,10 +322,9 @@ def snapshots(log: CommitLog) -> DataFrame:
     return log.read("snapshots", SNAPSHOT_SCHEMA)
 
 
-def sliding_means_from_slots(log: CommitLog, length_s: int = ONE_HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
-    """Moving averages assembled from every batch's per-slot sums."""
+def windows_from_slots(slots: DataFrame, length_s: int = ONE_HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+    """Moving averages per (symbol, window start) from per-slot sums."""
     per_window = length_s // slide_s
-    slots = log.read("slot_sums", SLOT_SUMS_SCHEMA)
     fanned = slots.select("*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k")).withColumn(
         "start", F.col("slot") - F.col("k") * slide_s
     )
@@ -295,6 +341,26 @@ def sliding_means_from_slots(log: CommitLog, length_s: int = ONE_HOUR, slide_s:
     )
 
 
+def sliding_means_from_slots(log: CommitLog, length_s: int = ONE_HOUR, slide_s: int = FIVE_MINUTES) -> DataFrame:
+    """Every window: those already emitted as final, plus the ones still open.
+
+    Open windows (ending after the last watermark) are assembled from the
+    per-slot sums of the batches that can touch them.
+    """
+    final = log.read("final_windows", WINDOW_SCHEMA)
+    markers = log.markers()
+    watermark = max((m["ranges"].get("watermark_s", [None])[0] for m in markers if m["ranges"].get("watermark_s")), default=None)
+    if watermark is None:
+        return windows_from_slots(log.read("slot_sums", SLOT_SUMS_SCHEMA), length_s, slide_s)
+    open_slots = log.read("slot_sums", SLOT_SUMS_SCHEMA, overlapping=("slot", watermark - length_s, 2**62)).filter(
+        F.col("slot") > F.lit(watermark - length_s)
+    )
+    still_open = windows_from_slots(open_slots, length_s, slide_s).filter(
+        F.unix_seconds("window_start") + length_s > F.lit(watermark)
+    )
+    return final.unionByName(still_open)
+
+
 def set_aside(log: CommitLog, output: str) -> DataFrame:
     """Payloads set aside by the stream (``late`` or ``quarantine``)."""
     return log.read(output, SET_ASIDE_SCHEMA)

@@ -89,3 +89,27 @@ def test_state_store_dedup_in_several_batches(spark, scratch_dir):
     assert not compare_frames(got, want)
     late = S.read_late(spark, late_path)
     assert late.count() == batch.candle_late_payloads(spark, root).count()
+
+
+def test_sliding_windows_are_emitted_once_final(spark, scratch_dir):
+    from mintaka.plans.streams import CANDLE_STREAM_SLIDING_MEANS_SQL
+    from oracle import compare
+
+    root = table_dirs()[0]
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    land_files(root, landing, 5)
+    log = S.run_ingest(
+        spark,
+        landing,
+        os.path.join(scratch_dir, "sliding"),
+        validate=False,
+        lateness_s=S.LATENESS_LIMIT_S,
+        files_per_batch=1,
+        aggregates=frozenset({"slots"}),
+    )
+    final = log.read("final_windows", S.WINDOW_SCHEMA)
+    assert final.count() > 0
+    assert final.count() == final.select("symbol", "window_start").distinct().count()
+    problems = compare(S.sliding_means_from_slots(log), CANDLE_STREAM_SLIDING_MEANS_SQL, root)
+    assert not problems, "\n".join(problems)
