@@ -8,15 +8,19 @@ side with accuracy and the area under the ROC curve.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.operators import classification as C
 from mintaka.operators.frames import keyed_split
-from mintaka.session import tune
+from mintaka.session import shared_dir, tune
 from mintaka.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 NUMERIC = ("age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week")
 CATEGORICAL = (
     "workclass",
@@ -105,9 +109,24 @@ def _fit_and_score(spark: SparkSession, root: str):
 
 
 def census_income_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out records with the fitted probability of high income and the class."""
+    """Held-out records with the fitted probability of high income and the class.
+
+    The scored records are written once to the shared checkpoint folder (a
+    reliable checkpoint, which also cuts the lineage back to the fit); the
+    accuracy and ROC AUC are computed from that copy and reported in the log.
+    """
+    shared_dir(spark)
     _, scored, _ = _fit_and_score(spark, root)
-    return scored.select("record_id", "label", "probability", "prediction")
+    saved = scored.select("record_id", "label", "probability", "prediction").checkpoint(eager=True)
+    acc = saved.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")).first()
+    auc = C.roc_auc(saved, "label", "probability").first()
+    LOG.info(
+        "census classifier: %d held-out records, accuracy %.4f, ROC AUC %.4f",
+        (auc["n_pos"] or 0) + (auc["n_neg"] or 0),
+        acc["accuracy"] if acc["accuracy"] is not None else float("nan"),
+        auc["auc"] if auc["auc"] is not None else float("nan"),
+    )
+    return saved
 
 
 def census_logistic_model(spark: SparkSession, root: str) -> DataFrame:
