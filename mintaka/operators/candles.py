@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintaka.functions.expressions import utc_date
+from mintaka.operators.frames import shift_by_bucket
 from mintaka.operators.scan import running_totals
 from mintaka.sources.candles import CANDLE_FIELDS, explode_candles
 
@@ -263,3 +264,32 @@ def volume_corrections(candles: DataFrame) -> DataFrame:
         "n_corrections",
         (F.col("last_v") - F.col("first_v")).alias("volume_change"),
     )
+
+
+def poll_sessions(polls: DataFrame, max_gap_s: int = 600) -> DataFrame:
+    """Polling sessions per symbol: runs of polls whose windows follow each other closely.
+
+    Polls of a symbol are ordered by window end (then poll_id); a session
+    starts at a symbol's first poll and wherever the window end moved on by
+    more than ``max_gap_s``.  Both the previous-poll lookup and the session
+    numbering are bucketed by day, so a busy symbol is spread over many tasks.
+    """
+    day = F.floor(F.col("requested_to") / 86400)
+    ordered = polls.withColumn("__ord", F.struct("requested_to", "poll_id"))
+    prev = shift_by_bucket(ordered, "requested_to", ["symbol"], "__ord", day, 1, "__prev_to")
+    flagged = prev.withColumn(
+        "__start",
+        F.when(
+            F.col("__prev_to").isNull() | (F.col("requested_to") - F.col("__prev_to") > max_gap_s), F.lit(1)
+        ).otherwise(F.lit(0)),
+    ).withColumn("__day", day)
+    numbered = running_totals(
+        flagged, keys=["symbol"], order=["requested_to", "poll_id"], bucket="__day", values=["__start"]
+    )
+    return numbered.groupBy("symbol", F.col("__start_cum").cast("int").alias("session_no")).agg(
+        F.timestamp_seconds(F.min("requested_to")).alias("first_window_end"),
+        F.timestamp_seconds(F.max("requested_to")).alias("last_window_end"),
+        F.count("*").alias("n_polls"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.sum("n_candles").cast("bigint").alias("n_candles"),
+    )

@@ -124,6 +124,11 @@ def candle_volume_corrections(spark: SparkSession, root: str) -> DataFrame:
     return ops.volume_corrections(explode_candles(polls, keep=("poll_id", "received_at", "newest")))
 
 
+def poll_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Polling sessions per symbol (a gap of more than ten minutes starts a new one)."""
+    return ops.poll_sessions(poll_headers(payloads(spark, root)))
+
+
 # Equivalent SQL (DuckDB dialect) over the same tables, used by the tests as an
 # independent, brute-force statement of each result.
 
@@ -297,3 +302,25 @@ FROM closed k JOIN cand c ON c.symbol = k.symbol AND c.ts = k.ts
 WHERE c.poll_id <> k.first_poll_id AND c.v IS DISTINCT FROM k.first_v
 GROUP BY ALL
 """
+
+POLL_SESSIONS_SQL = """
+WITH polls AS (
+    SELECT DISTINCT poll_id, symbol, requested_to, status, coalesce(len(t), 0) AS n_candles FROM candle_payloads
+),
+gaps AS (
+    SELECT *, requested_to - lag(requested_to) OVER (PARTITION BY symbol ORDER BY requested_to, poll_id) AS gap
+    FROM polls
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN gap IS NULL OR gap > 600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY symbol ORDER BY requested_to, poll_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM gaps
+)
+SELECT symbol, CAST(session_no AS INTEGER) AS session_no,
+       to_timestamp(min(requested_to)) AT TIME ZONE 'UTC' AS first_window_end,
+       to_timestamp(max(requested_to)) AT TIME ZONE 'UTC' AS last_window_end,
+       count(*) AS n_polls, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       CAST(sum(n_candles) AS BIGINT) AS n_candles
+FROM numbered GROUP BY symbol, session_no
+"""

@@ -23,6 +23,7 @@ CASES = [
     (candles, "poll_new_candles"),
     (candles, "candle_late_payloads"),
     (candles, "candle_volume_corrections"),
+    (candles, "poll_sessions"),
     (streams, "candle_ingest_stream"),
     (streams, "candle_stream_dedup"),
     (streams, "candle_stream_means"),
