@@ -89,7 +89,9 @@ def feature_names(features: DataFrame, col: str = "features") -> list[str]:
     """Slot names of an assembled vector column, from its ML metadata."""
     attrs = features.schema[col].metadata["ml_attr"]["attrs"]
     slots = [a for group in attrs.values() for a in group]
-    return [a["name"] for a in sorted(slots, key=lambda a: a["idx"])]
+    names = [a["name"] for a in sorted(slots, key=lambda a: a["idx"])]
+    # one-hot slots are named "<column>__vec_<value>"; show them as "<column>=<value>"
+    return [n.replace("__vec_", "=", 1) for n in names]
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
