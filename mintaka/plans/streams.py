@@ -12,18 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintaka.plans.candles import CANDLE_STREAM_MEANS_SQL as _MEANS_SQL
 from mintaka.plans.candles import POLL_RUNNING_MEANS_SQL as _SNAPSHOT_SQL
-from mintaka.session import new_run_dir, tune
+from mintaka.session import is_directory, new_run_dir, tune
 from mintaka.sources.candles import CANDLE_FIELDS
 from mintaka.streaming import candles as S
 
 PAYLOAD_FILE = "candle_payloads.parquet"
 
 
+def landing(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern the stream watches for the payload table.
+
+    The table is either one file in ``root`` or a folder of part files.
+    """
+    table = f"{root.rstrip('/')}/{PAYLOAD_FILE}"
+    if is_directory(spark, table):
+        return table, "*.parquet"
+    return root, PAYLOAD_FILE
+
+
 def candle_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Validated, first-version candle table built by the ingest stream."""
     tune(spark)
+    folder, glob = landing(spark, root)
     log = S.run_ingest(
-        spark, root, new_run_dir(spark, "candle_ingest"), glob=PAYLOAD_FILE, validate=True, aggregates=frozenset()
+        spark, folder, new_run_dir(spark, "candle_ingest"), glob=glob, validate=True, aggregates=frozenset()
     )
     return S.stored_candles(log).select("symbol", "ts", *CANDLE_FIELDS, "poll_id")
 
@@ -31,18 +43,20 @@ def candle_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 def candle_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """First versions kept in Spark's state store, late payloads set aside."""
     tune(spark)
-    log, _ = S.run_stateful_dedup(spark, root, new_run_dir(spark, "candle_dedup"), glob=PAYLOAD_FILE)
+    folder, glob = landing(spark, root)
+    log, _ = S.run_stateful_dedup(spark, folder, new_run_dir(spark, "candle_dedup"), glob=glob)
     return S.latest_updates(log)
 
 
 def candle_stream_means(spark: SparkSession, root: str) -> DataFrame:
     """Final running means per symbol after all payloads."""
     tune(spark)
+    folder, glob = landing(spark, root)
     log = S.run_ingest(
         spark,
-        root,
+        folder,
         new_run_dir(spark, "candle_means"),
-        glob=PAYLOAD_FILE,
+        glob=glob,
         validate=False,
         aggregates=frozenset({"totals"}),
     )
@@ -52,11 +66,12 @@ def candle_stream_means(spark: SparkSession, root: str) -> DataFrame:
 def candle_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot history: each poll's cumulative candle means."""
     tune(spark)
+    folder, glob = landing(spark, root)
     log = S.run_ingest(
         spark,
-        root,
+        folder,
         new_run_dir(spark, "candle_snapshots"),
-        glob=PAYLOAD_FILE,
+        glob=glob,
         validate=False,
         aggregates=frozenset({"snapshots"}),
     )
@@ -66,11 +81,12 @@ def candle_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
 def candle_stream_sliding_means(spark: SparkSession, root: str) -> DataFrame:
     """One-hour moving averages every five minutes from payloads that were not late."""
     tune(spark)
+    folder, glob = landing(spark, root)
     log = S.run_ingest(
         spark,
-        root,
+        folder,
         new_run_dir(spark, "candle_sliding"),
-        glob=PAYLOAD_FILE,
+        glob=glob,
         validate=False,
         lateness_s=S.LATENESS_LIMIT_S,
         aggregates=frozenset({"slots"}),

@@ -40,6 +40,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a directory on its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm

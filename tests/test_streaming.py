@@ -113,3 +113,16 @@ def test_sliding_windows_are_emitted_once_final(spark, scratch_dir):
     assert final.count() == final.select("symbol", "window_start").distinct().count()
     problems = compare(S.sliding_means_from_slots(log), CANDLE_STREAM_SLIDING_MEANS_SQL, root)
     assert not problems, "\n".join(problems)
+
+
+def test_payload_table_as_a_folder_of_part_files(spark, scratch_dir):
+    from mintaka.plans import streams
+
+    root = table_dirs()[0]
+    tables = os.path.join(scratch_dir, "tables")
+    table = os.path.join(tables, "candle_payloads.parquet")
+    os.makedirs(table)
+    land_files(root, table, 3)
+    assert streams.landing(spark, tables) == (table, "*.parquet")
+    got = streams.candle_stream_means(spark, tables)
+    assert not compare_frames(got, batch.candle_stream_means_batch(spark, root))
