@@ -1,0 +1 @@
+"""Column expressions and the round-number bin rules."""

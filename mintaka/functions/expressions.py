@@ -62,7 +62,7 @@ def parse_date(text: ColumnOrName) -> Column:
 def to_number(text: ColumnOrName) -> Column:
     """Trimmed text read as a finite decimal number; anything else is null."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")).when(F.lit(True), None)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def to_integer(text: ColumnOrName) -> Column:

@@ -1,0 +1 @@
+"""Reusable DataFrame operators the jobs are built from."""
