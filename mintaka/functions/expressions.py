@@ -93,10 +93,15 @@ def relative_error(predicted: ColumnOrName, actual: ColumnOrName) -> Column:
 
 
 def share_hundredths(n: ColumnOrName, total: ColumnOrName) -> Column:
-    """100 * n / total in hundredths, rounded half up with integer arithmetic."""
-    n_ = _col(n).cast("decimal(38,0)")
-    t_ = _col(total).cast("decimal(38,0)")
-    return F.floor((n_ * 20000 + t_) / (t_ * 2)).cast("bigint")
+    """100 * n / total in hundredths, rounded half up with integer arithmetic.
+
+    ``(20000 * n + total) div (2 * total)``, computed exactly: the remainder is
+    taken off first, so the division of whole multiples involves no rounding
+    however large the counts are.
+    """
+    a = _col(n).cast("decimal(38,0)") * 20000 + _col(total).cast("decimal(38,0)")
+    b = _col(total).cast("decimal(38,0)") * 2
+    return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
 def share_percent(n: ColumnOrName, total: ColumnOrName) -> Column:

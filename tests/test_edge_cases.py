@@ -58,3 +58,21 @@ def test_share_rounding(spark, n, total, want):
 
     df = spark.createDataFrame([(n, total)], "n long, t long")
     assert df.select(share_percent("n", "t").alias("p")).first().p == want
+
+
+def test_share_rounding_is_exact_for_large_counts(spark):
+    from mintaka.functions.expressions import share_hundredths
+
+    rng = np.random.default_rng(11)
+    cases = []
+    for _ in range(300):
+        total = int(rng.integers(1, 10**13))
+        cases.append((int(rng.integers(0, total + 1)), total))
+    # counts whose exact quotient lies 1 / (2 * total) below a whole number,
+    # where a rounded decimal division would step over to the next hundredth
+    for total in (10**9 + 7, 10**11 + 3, 10**13 + 37, 123_456_789_011, 10**7 + 19):
+        n = (-(total + 1) // 2 * pow(10000, -1, total)) % total
+        cases.append((n, total))
+    df = spark.createDataFrame(cases, "n long, t long")
+    got = [r.q for r in df.select(share_hundredths("n", "t").alias("q")).collect()]
+    assert got == [(20000 * n + t) // (2 * t) for n, t in cases]
