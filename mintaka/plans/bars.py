@@ -18,7 +18,7 @@ from mintaka.functions.expressions import relative_error
 from mintaka.operators.candles import candle_history, daily_bars as candle_daily_bars
 from mintaka.operators.frames import fill_missing, rows_at, shift_by_bucket, side_by_date
 from mintaka.operators.regression import fit_linear_by, predict_linear
-from mintaka.session import new_run_dir, tune
+from mintaka.session import new_run_dir, shared_dir, tune
 from mintaka.sources.csv import read_csv_export, write_csv_by_key
 from mintaka.sources.tables import read_table
 
@@ -156,8 +156,14 @@ def error_report(errors: DataFrame, symbols: list[str]) -> DataFrame:
 
 
 def backtest_error_report(spark: SparkSession, root: str) -> DataFrame:
-    """The backtest's end product: dates down, symbols across, relative errors inside."""
-    errors = backtest(load_bars(spark, root), periods=1)
+    """The backtest's end product: dates down, symbols across, relative errors inside.
+
+    The errors (a few rows per ticker) are written once to the shared
+    checkpoint folder, so listing the tickers for the pivot and the pivot
+    itself read them instead of running the backtest twice.
+    """
+    shared_dir(spark)
+    errors = backtest(load_bars(spark, root), periods=1).checkpoint(eager=True)
     symbols = sorted(r[0] for r in errors.select("symbol").distinct().collect())
     if not symbols:
         return errors.select("bar_date")
