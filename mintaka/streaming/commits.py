@@ -24,6 +24,8 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Markers never change once written, so each is read at most once.
+        self._seen: dict[str, dict] = {}
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_commits/{batch_id:012d}"
@@ -55,7 +57,9 @@ class CommitLog:
         for name in names:
             if before is not None and int(name) >= before:
                 continue
-            out.append(json.loads(read_text_file(self.spark, f"{self.root}/_commits/{name}")))
+            if name not in self._seen:
+                self._seen[name] = json.loads(read_text_file(self.spark, f"{self.root}/_commits/{name}"))
+            out.append(self._seen[name])
         return out
 
     def attempts(self, before: int | None = None, overlapping: tuple[str, object, object] | None = None) -> list[str]:
