@@ -177,7 +177,8 @@ SELECT (SELECT min(obs_date) FROM weather_obs) AS date_min,
 
 HEAVY_PRECIPITATION_DAYS_PER_YEAR_SQL = """
 SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(DISTINCT obs_date) AS days
-FROM weather_obs WHERE NOT precipitation = 'NaN'::DOUBLE AND precipitation > 50
+FROM weather_obs
+WHERE lower(CAST(precipitation AS VARCHAR)) NOT LIKE '%nan%' AND precipitation > 50
 GROUP BY station, year(obs_date)
 """
 
