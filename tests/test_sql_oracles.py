@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_dirs
+from conftest import data_dir, table_dirs
 from mintaka.plans import bars, candles, cars, census, clustering, graph, streams, weather
 from oracle import compare
 
@@ -78,3 +78,15 @@ def test_matches_sql(spark, module, name, root):
     sql = getattr(module, f"{name.upper()}_SQL")
     problems = compare(fn(spark, root), sql, root)
     assert not problems, "\n".join(problems)
+
+
+# The dashboard, graph and census tables stay small at the largest test scale,
+# so their statements are also checked there.
+LARGER = [c for c in CASES if c[0] in (weather, cars, graph, census)]
+
+
+@pytest.mark.parametrize("module,name", LARGER, ids=[n for _, n in LARGER])
+def test_matches_sql_at_the_largest_scale(spark, module, name):
+    root = f"{data_dir()}/sf0.1"
+    problems = compare(getattr(module, name)(spark, root), getattr(module, f"{name.upper()}_SQL"), root)
+    assert not problems, "\n".join(problems)
