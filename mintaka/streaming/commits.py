@@ -21,14 +21,31 @@ from mintaka.session import path_exists, read_text_file, write_text_file
 class CommitLog:
     """Committed micro-batch outputs under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    # Markers are grouped in folders of this many batches; a full folder gets
+    # a manifest holding all its markers, so readers list only the open folder.
+    FOLDER_SIZE = 1000
+
+    def __init__(self, spark: SparkSession, root: str, folder_size: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Markers never change once written, so each is read at most once.
-        self._seen: dict[str, dict] = {}
+        self.folder_size = folder_size or self.FOLDER_SIZE
+        # Markers and manifests never change once written, so each is read once.
+        self._seen: dict[int, dict] = {}
+        self._manifests: set[int] = set()
+
+    def _folder(self, batch_id: int) -> int:
+        return batch_id // self.folder_size
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id:012d}"
+        return f"{self.root}/_commits/{self._folder(batch_id):06d}/{batch_id:012d}"
+
+    def _manifest(self, folder: int) -> str:
+        return f"{self.root}/_commits/{folder:06d}.json"
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._marker(batch_id))
@@ -41,26 +58,41 @@ class CommitLog:
 
         Ranges (for example the earliest and latest candle time) let later
         batches skip every committed batch that cannot hold a key they look up.
+        The last batch of a folder also writes the folder's manifest.
         """
         body = {"attempt": attempt, "ranges": {k: list(v) for k, v in (ranges or {}).items()}}
         write_text_file(self.spark, self._marker(batch_id), json.dumps(body))
+        if (batch_id + 1) % self.folder_size == 0:
+            folder = self._folder(batch_id)
+            self.markers(before=batch_id + 1)
+            entries = {str(b): m for b, m in self._seen.items() if self._folder(b) == folder}
+            if len(entries) == self.folder_size:
+                write_text_file(self.spark, self._manifest(folder), json.dumps(entries))
+                self._manifests.add(folder)
 
     def markers(self, before: int | None = None) -> list[dict]:
         """Committed batches, oldest first (optionally only those before a batch)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p, fs = self._fs(f"{self.root}/_commits")
         if not fs.exists(p):
             return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-        out = []
-        for name in names:
-            if before is not None and int(name) >= before:
+        entries = [st.getPath().getName() for st in fs.listStatus(p)]
+        manifests = {int(n[:-5]) for n in entries if n.endswith(".json")}
+        folders = sorted(int(n) for n in entries if not n.endswith(".json"))
+        for folder in folders:
+            if before is not None and folder * self.folder_size >= before:
+                break
+            if folder in manifests:
+                if folder not in self._manifests:
+                    body = json.loads(read_text_file(self.spark, self._manifest(folder)))
+                    self._seen.update({int(b): m for b, m in body.items()})
+                    self._manifests.add(folder)
                 continue
-            if name not in self._seen:
-                self._seen[name] = json.loads(read_text_file(self.spark, f"{self.root}/_commits/{name}"))
-            out.append(self._seen[name])
-        return out
+            fp, _ = self._fs(f"{self.root}/_commits/{folder:06d}")
+            for st in fs.listStatus(fp):
+                b = int(st.getPath().getName())
+                if b not in self._seen:
+                    self._seen[b] = json.loads(read_text_file(self.spark, self._marker(b)))
+        return [self._seen[b] for b in sorted(self._seen) if before is None or b < before]
 
     def attempts(self, before: int | None = None, overlapping: tuple[str, object, object] | None = None) -> list[str]:
         """Committed attempt folders, oldest batch first.

@@ -126,3 +126,28 @@ def test_payload_table_as_a_folder_of_part_files(spark, scratch_dir):
     assert streams.landing(spark, tables) == (table, "*.parquet")
     got = streams.candle_stream_means(spark, tables)
     assert not compare_frames(got, batch.candle_stream_means_batch(spark, root))
+
+
+def test_commit_log_folders_and_manifests(spark, scratch_dir):
+    from mintaka.streaming.commits import CommitLog
+
+    root = os.path.join(scratch_dir, "log")
+    log = CommitLog(spark, root, folder_size=3)
+    for b in range(8):
+        assert not log.is_committed(b)
+        log.commit(b, f"attempt-{b}", {"x": (b, b)})
+        assert log.is_committed(b)
+    assert os.path.exists(os.path.join(root, "_commits", "000000.json"))
+    assert os.path.exists(os.path.join(root, "_commits", "000001.json"))
+    assert not os.path.exists(os.path.join(root, "_commits", "000002.json"))
+    fresh = CommitLog(spark, root, folder_size=3)
+    assert [m["attempt"] for m in fresh.markers()] == [f"attempt-{b}" for b in range(8)]
+    assert [m["attempt"] for m in fresh.markers(before=4)] == [f"attempt-{b}" for b in range(4)]
+    assert fresh.attempts(overlapping=("x", 5, 6)) == ["attempt-5", "attempt-6"]
+
+
+def test_restart_with_small_marker_folders(spark, scratch_dir, monkeypatch):
+    from mintaka.streaming.commits import CommitLog
+
+    monkeypatch.setattr(CommitLog, "FOLDER_SIZE", 2)
+    test_ingest_survives_restart_and_replay(spark, scratch_dir)
