@@ -6,6 +6,7 @@ import os
 import time
 
 import duckdb
+import pyarrow.parquet as pq
 
 from conftest import table_dirs
 from mintaka.plans import candles as batch
@@ -17,10 +18,9 @@ def land_files(root: str, folder: str, parts: int) -> list[str]:
     """Split the payload table into files in landing order, oldest first."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    table = con.execute(
+    table = con.sql(
         f"SELECT * FROM read_parquet('{root}/candle_payloads.parquet') ORDER BY received_at, poll_id"
     ).to_arrow_table()
-    import pyarrow.parquet as pq
 
     n = table.num_rows
     paths = []
