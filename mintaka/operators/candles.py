@@ -41,9 +41,14 @@ def first_versions(candles: DataFrame, extra: tuple[str, ...] = ("poll_id", "rec
     )
 
 
-def candle_history(payloads: DataFrame) -> DataFrame:
-    """First version of every (symbol, ts) across all payloads."""
-    return first_versions(explode_candles(payloads))
+def candle_history(payloads: DataFrame, extra: tuple[str, ...] = ("poll_id", "received_at")) -> DataFrame:
+    """First version of every (symbol, ts) across all payloads.
+
+    ``extra`` lists payload columns kept with each version; rollups that do
+    not need the poll pass ``()`` so the shuffle carries only the values.
+    """
+    keep = tuple(dict.fromkeys(("poll_id", "received_at") + tuple(extra)))
+    return first_versions(explode_candles(payloads, keep=keep), extra=tuple(extra))
 
 
 def distinct_versions(candles: DataFrame) -> DataFrame:

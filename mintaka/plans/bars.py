@@ -293,7 +293,7 @@ def reconcile_with_candles(bars: DataFrame, candle_bars: DataFrame) -> DataFrame
 
 def bars_candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars against the same days rolled up from the minute-candle feed."""
-    candles_daily = candle_daily_bars(candle_history(read_table(spark, root, "candle_payloads")))
+    candles_daily = candle_daily_bars(candle_history(read_table(spark, root, "candle_payloads"), extra=()))
     return reconcile_with_candles(load_bars(spark, root), candles_daily)
 
 

@@ -56,7 +56,7 @@ def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_time_text(spark: SparkSession, root: str) -> DataFrame:
     """First-version candles with their start time as UTC text."""
-    hist = ops.first_versions(explode_candles(payloads(spark, root)), extra=("poll_id", "received_at"))
+    hist = ops.candle_history(payloads(spark, root), extra=())
     return hist.select("symbol", "ts", utc_text("ts").alias("ts_text"), "c")
 
 
@@ -74,23 +74,23 @@ def last_candles(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def candle_means_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Means of each value per symbol and UTC day over first-version candles."""
-    return ops.means_by_symbol_day(ops.candle_history(payloads(spark, root)))
+    return ops.means_by_symbol_day(ops.candle_history(payloads(spark, root), extra=()))
 
 
 def candle_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLCV bar per symbol and UTC day, rolled up from minute candles."""
-    bars = ops.daily_bars(ops.candle_history(payloads(spark, root)))
+    bars = ops.daily_bars(ops.candle_history(payloads(spark, root), extra=()))
     return bars.select("symbol", "day", "open", "high", "low", "close", "volume", "n_candles")
 
 
 def candle_sliding_means(spark: SparkSession, root: str) -> DataFrame:
     """One-hour moving averages sliding every five minutes."""
-    return ops.sliding_means(ops.candle_history(payloads(spark, root)))
+    return ops.sliding_means(ops.candle_history(payloads(spark, root), extra=()))
 
 
 def candle_stream_means_batch(spark: SparkSession, root: str) -> DataFrame:
     """Final running means per symbol over all first-version candles."""
-    return ops.means_by_symbol(ops.candle_history(payloads(spark, root)))
+    return ops.means_by_symbol(ops.candle_history(payloads(spark, root), extra=()))
 
 
 def poll_running_means(spark: SparkSession, root: str) -> DataFrame:
