@@ -53,7 +53,7 @@ def rule_votes(f: Column) -> dict[str, Column]:
     }
     good = {
         "plain_characters": (symbols < 0.02) & (capitals < 0.15) & (shouts < 0.02),
-        "flowing_words": (repeats < 0.25) & (stutters < 0.03),
+        "flowing_words": (repeats < 0.25) & (stutters < 0.1),
         "usual_words": length.between(3, 10) & (f["n_words"] >= MIN_WORDS),
     }
     return {k: F.when(v, -1).otherwise(0) for k, v in bad.items()} | {k: F.when(v, 1).otherwise(0) for k, v in good.items()}
