@@ -6,10 +6,12 @@ the whole table and returns one compact row per result.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintaka.llm import mixing, quality_rules, simhash
+from mintaka.llm import mixing, packing, pseudonyms, quality_rules, simhash
 from mintaka.sources.tables import read_table
 
 
@@ -37,3 +39,22 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the source mix takes of every document."""
     return mixing.mixed_sizes(read_table(spark, tables, "documents"))
+
+
+def packed_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training windows."""
+    return packing.packed(read_table(spark, tables, "documents"), packing.tokenizer_text())
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret key that the session sets in ``spark.mintaka.pseudonym.key``, or a new one.
+
+    Under one key, equal values get equal pseudonyms in every run; a new key
+    links them within this run alone.
+    """
+    return (spark.conf.get("spark.mintaka.pseudonym.key", None) or secrets.token_hex(16)).encode()
+
+
+def documents_with_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by pseudonyms."""
+    return pseudonyms.with_pseudonyms(read_table(spark, tables, "documents"), pseudonym_key(spark))

@@ -142,10 +142,16 @@ class Model:
     log_odds: dict[str, dict[int, float]]
 
     def probability(self, votes: dict[str, Column]) -> Column:
-        """Probability that a document is good, given its votes."""
-        total = F.lit(math.log(self.good_share / (1 - self.good_share)))
-        for name, odds in self.log_odds.items():
-            total = total + F.when(votes[name] > 0, odds[1]).when(votes[name] < 0, odds[-1]).otherwise(odds[0])
+        """Probability that a document is good, given its votes.
+
+        The odds stand in one constant array, so every round of fitting runs
+        the same generated code.
+        """
+        start = math.log(self.good_share / (1 - self.good_share))
+        odds = F.array(*(F.lit(x) for x in (start, *(o[v] for o in self.log_odds.values() for v in (-1, 0, 1)))))
+        total = F.get(odds, F.lit(0))
+        for i, name in enumerate(self.log_odds):
+            total = total + F.get(odds, votes[name] + 3 * i + 2)
         return 1 / (1 + F.exp(-total))
 
 
