@@ -163,34 +163,29 @@ def fit(votes: DataFrame, rounds: int = 50, tolerance: float = 1e-4) -> Model:
     """Estimate the rules' accuracies from a table with one vote column per rule.
 
     The votes are first counted by pattern (3 to the number of rules at
-    most); every round is one aggregate over that table and returns one row.
+    most); every round is one aggregate over that table with a row for each
+    vote of each rule.
     An empty table leaves the starting estimate.
     """
-    names = RULES
-    patterns = written(votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "quality_votes")
+    patterns = written(votes.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "quality_votes").coalesce(1)
     model = START
     for _ in range(rounds):
-        p = model.probability({x: F.col(x) for x in names})
-        good, bad = F.col("n") * p, F.col("n") * (1 - p)
-        sums = [F.sum(good).alias("good"), F.sum(bad).alias("bad")]
-        for x in names:
-            for v in (1, 0, -1):
-                hit = F.col(x) == v
-                sums.append(F.sum(F.when(hit, good).otherwise(0.0)).alias(f"good_{x}_{v}"))
-                sums.append(F.sum(F.when(hit, bad).otherwise(0.0)).alias(f"bad_{x}_{v}"))
-        got = patterns.agg(*sums).first()
-        if got["good"] is None:
+        weighed = patterns.withColumn("p", model.probability({x: F.col(x) for x in RULES}))
+        by_vote = (
+            weighed.select("n", "p", F.posexplode(F.array(F.lit(0), *RULES)).alias("rule", "vote"))
+            .groupBy("rule", "vote")
+            .agg(F.sum(F.col("n") * F.col("p")).alias("good"), F.sum(F.col("n") * (1 - F.col("p"))).alias("bad"))
+        )
+        got = {(r["rule"], r["vote"]): (r["good"], r["bad"]) for r in by_vote.collect()}
+        if not got:
             break
-        odds = {
-            x: {
-                v: math.log((got[f"good_{x}_{v}"] + 1) / (got["good"] + 3))
-                - math.log((got[f"bad_{x}_{v}"] + 1) / (got["bad"] + 3))
-                for v in (1, 0, -1)
-            }
-            for x in names
-        }
-        share = (got["good"] + 1) / (got["good"] + got["bad"] + 2)
-        moved = max(abs(odds[x][v] - model.log_odds[x][v]) for x in names for v in (1, 0, -1))
+        good, bad = got[0, 0]  # the leading constant counts every document once
+        odds = {}
+        for i, x in enumerate(RULES, 1):
+            counts = {v: got.get((i, v), (0.0, 0.0)) for v in (-1, 0, 1)}
+            odds[x] = {v: math.log((g + 1) / (good + 3)) - math.log((b + 1) / (bad + 3)) for v, (g, b) in counts.items()}
+        share = (good + 1) / (good + bad + 2)
+        moved = max(abs(odds[x][v] - model.log_odds[x][v]) for x in RULES for v in (-1, 0, 1))
         model = Model(share, odds)
         if moved < tolerance:
             break
