@@ -11,9 +11,23 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintaka.llm import mixing, packing, pseudonyms, quality_rules, simhash
+from mintaka.llm import (
+    importance,
+    language_id,
+    license_scan,
+    mixing,
+    multi_index,
+    packing,
+    pseudonyms,
+    quality_rules,
+    simhash,
+    site_style,
+)
 from mintaka.sources.tables import read_table
 
+#: Labelled documents that stand for the target text, at most; they are broadcast.
+TARGET_DOCS = 10_000
+
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the voting quality rules for every document."""
@@ -58,3 +72,44 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 def documents_with_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by pseudonyms."""
     return pseudonyms.with_pseudonyms(read_table(spark, tables, "documents"), pseudonym_key(spark))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return multi_index.neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out of the training."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.predicted(model, F.col("text")).alias("p")
+    ).select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def documents_like_good_ones(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled good and harmless.
+
+    As large a share of all documents is drawn as is good among the labelled.
+    """
+    labels = read_table(spark, tables, "labels")
+    share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0] or 1.0
+    targets = (
+        labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+        .orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCS).withColumn("target", F.lit(True))
+    )
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    drawn = importance.resampled(docs.join(F.broadcast(targets), "doc_id", "left"), share)
+    return drawn.select("doc_id", "log_weight", "key", F.lit(True).alias("kept"))
+
+
+def licence_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that every document mentions or quotes."""
+    return license_scan.licences(read_table(spark, tables, "documents"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return site_style.main_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
