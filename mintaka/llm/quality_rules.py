@@ -59,10 +59,12 @@ def rule_votes(f: Column) -> dict[str, Column]:
     return {k: F.when(v, -1).otherwise(0) for k, v in bad.items()} | {k: F.when(v, 1).otherwise(0) for k, v in good.items()}
 
 
-RULES = (
-    "symbols", "capitals", "shouts", "repeated_words", "stuttered_words", "repeated_lines",
-    "plain_characters", "flowing_words", "usual_words",
-)
+#: Rules that vote bad or abstain, and rules that vote good or abstain.
+JUNK_RULES = ("symbols", "capitals", "shouts", "repeated_words", "stuttered_words", "repeated_lines")
+PRAISE_RULES = ("plain_characters", "flowing_words", "usual_words")
+RULES = JUNK_RULES + PRAISE_RULES
+#: How likely a rule is to vote on a good and on a bad document; counts as one document of each.
+PRIOR = {x: (0.01, 0.3) for x in JUNK_RULES} | {x: (0.9, 0.5) for x in PRAISE_RULES}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -136,10 +138,10 @@ def base_failed(f: Column) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """Share of good documents, and for each rule the log odds that each vote adds to good."""
+    """Share of good documents, and for each rule the log odds that its silence and its vote add to good."""
 
     good_share: float
-    log_odds: dict[str, dict[int, float]]
+    log_odds: dict[str, tuple[float, float]]
 
     def probability(self, votes: dict[str, Column]) -> Column:
         """Probability that a document is good, given its votes.
@@ -148,46 +150,47 @@ class Model:
         the same generated code.
         """
         start = math.log(self.good_share / (1 - self.good_share))
-        odds = F.array(*(F.lit(x) for x in (start, *(o[v] for o in self.log_odds.values() for v in (-1, 0, 1)))))
+        odds = F.array(*(F.lit(x) for x in (start, *(x for pair in self.log_odds.values() for x in pair))))
         total = F.get(odds, F.lit(0))
         for i, name in enumerate(self.log_odds):
-            total = total + F.get(odds, votes[name] + 3 * i + 2)
+            total = total + F.get(odds, F.abs(votes[name]) + 2 * i + 1)
         return 1 / (1 + F.exp(-total))
 
 
-#: Before the first round: most documents are good, and each rule is right more often than not.
-START = Model(0.8, {x: {1: math.log(2), 0: 0.0, -1: math.log(0.02)} for x in RULES})
+def estimated(good: float, bad: float, voted: dict[str, tuple[float, float]]) -> Model:
+    """The model after ``good`` and ``bad`` documents, on which each rule voted as often as ``voted`` says."""
+    odds = {}
+    for x, prior in PRIOR.items():
+        p, q = ((v + start) / (n + 1) for v, start, n in zip(voted.get(x, (0, 0)), prior, (good, bad)))
+        odds[x] = (math.log((1 - p) / (1 - q)), math.log(p / q))
+    return Model((good + 4) / (good + bad + 5), odds)
 
 
 def fit(votes: DataFrame, rounds: int = 50, tolerance: float = 1e-4) -> Model:
     """Estimate the rules' accuracies from a table with one vote column per rule.
 
-    The votes are first counted by pattern (3 to the number of rules at
+    The votes are first counted by pattern (2 to the number of rules at
     most); every round is one aggregate over that table with a row for each
     vote of each rule.
     An empty table leaves the starting estimate.
     """
     patterns = written(votes.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "quality_votes").coalesce(1)
-    model = START
+    model = estimated(0, 0, {})
     for _ in range(rounds):
         weighed = patterns.withColumn("p", model.probability({x: F.col(x) for x in RULES}))
         by_vote = (
-            weighed.select("n", "p", F.posexplode(F.array(F.lit(0), *RULES)).alias("rule", "vote"))
-            .groupBy("rule", "vote")
+            weighed.select("n", "p", F.posexplode(F.array(F.lit(1), *RULES)).alias("rule", "vote"))
+            .where("vote != 0")
+            .groupBy("rule")
             .agg(F.sum(F.col("n") * F.col("p")).alias("good"), F.sum(F.col("n") * (1 - F.col("p"))).alias("bad"))
         )
-        got = {(r["rule"], r["vote"]): (r["good"], r["bad"]) for r in by_vote.collect()}
+        got = {r["rule"]: (r["good"], r["bad"]) for r in by_vote.collect()}
         if not got:
             break
-        good, bad = got[0, 0]  # the leading constant counts every document once
-        odds = {}
-        for i, x in enumerate(RULES, 1):
-            counts = {v: got.get((i, v), (0.0, 0.0)) for v in (-1, 0, 1)}
-            odds[x] = {v: math.log((g + 1) / (good + 3)) - math.log((b + 1) / (bad + 3)) for v, (g, b) in counts.items()}
-        share = (good + 1) / (good + bad + 2)
-        moved = max(abs(odds[x][v] - model.log_odds[x][v]) for x in RULES for v in (-1, 0, 1))
-        model = Model(share, odds)
-        if moved < tolerance:
+        before = model
+        # the leading constant counts every document once
+        model = estimated(*got[0], {x: got[i] for i, x in enumerate(RULES, 1) if i in got})
+        if max(abs(a - b) for x in RULES for a, b in zip(model.log_odds[x], before.log_odds[x])) < tolerance:
             break
     return model
 
