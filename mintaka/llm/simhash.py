@@ -79,13 +79,18 @@ def _variants(fp: str) -> F.Column:
     return F.array(*out)
 
 
+def distances(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Differing bits of fingerprints held as signed integers."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _forest(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join the same fingerprints as all close pairs do, fewer than there are fingerprints."""
     fps = np.unique(fps)
     group = np.arange(len(fps))
     links = []
     for i in range(1, len(fps)):
-        near = np.flatnonzero(np.bitwise_count(fps[:i] ^ fps[i]) <= max_bits)
+        near = np.flatnonzero(distances(fps[:i], fps[i]) <= max_bits)
         for g in np.unique(group[near]):
             if g != group[i]:
                 links.append((int(fps[near[group[near] == g][0]]), int(fps[i])))
@@ -106,7 +111,7 @@ def _links_of_runs(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[p
         sizes = np.diff(np.r_[starts, len(rows)])
         two = starts[sizes == 2]
         a, b = rows[two, 1], rows[two + 1, 1]
-        close = (np.bitwise_count(a ^ b) <= max_bits) & (a != b)
+        close = (distances(a, b) <= max_bits) & (a != b)
         links = [(a[close], b[close])]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             if found := _forest(rows[start : start + size, 1], max_bits):
@@ -121,7 +126,10 @@ def close_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
-    variants = fps.select("fp").distinct().select("fp", F.explode(_variants("fp")).alias("variant"))
+    # each fingerprint grows to over a hundred rows, so they are spread over all tasks first
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fps.select("fp").distinct().repartition(tasks, "fp")
+    variants = spread.select("fp", F.explode(_variants("fp")).alias("variant"))
     return (
         variants.repartition("variant")
         .sortWithinPartitions("variant")
