@@ -43,6 +43,10 @@ ROLES = re.compile(
     r"|(?:^|\s)(?:(?:main|page|site|top)[_-]?)?header(?=$|\s)",
     re.IGNORECASE,
 )
+#: Articles that are not the page's own: a reader's comment, an advert, a link to another page.
+OTHER_ARTICLES = re.compile(
+    r"(?:^|\s)(?:(?:div-)?comment(?:-body|-\d+)?|reply|ads?|advert|promo|related|sponsored|teaser)(?=$|\s)", re.IGNORECASE
+)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|canvas|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
@@ -87,10 +91,13 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
         if not m[2] and name not in VOID:
             names = " ".join(a or b or c for _, a, b, c in NAMES.findall(m[4])) if "=" in m[4] else ""
             _, path, noise, main = stack[-1]
-            main = main or name in MAIN
-            noise = noise or (name in NOISE and not (name == "header" and main)) or (
-                name not in ("html", "body") and name not in MAIN and bool(names and ROLES.search(names))
+            known = OTHER_ARTICLES if name in MAIN else ROLES
+            noise = (
+                noise
+                or (name in NOISE and not (name == "header" and main))
+                or (name not in ("html", "body") and bool(names and known.search(names)))
             )
+            main = main or name in MAIN
             step = name + "".join(f".{x}" for x in re.sub(r"\d+", "0", names).split())
             stack.append((name, f"{path}/{step}", noise, main))
     words.append(html[at:])
