@@ -106,7 +106,7 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """(row, page_id, url, host, blocks) of every page."""
+    """(page_id, url, host, blocks) of every page."""
     kept = pages.select("page_id", "url", "html")
     schema = (
         f"page_id {kept.schema['page_id'].dataType.simpleString()}, url string, "
@@ -119,7 +119,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": blocks})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    return kept.mapInPandas(parse, schema).select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), "blocks")
+    return kept.mapInPandas(parse, schema).select("page_id", "url", host.alias("host"), "blocks")
 
 
 def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -129,7 +129,7 @@ def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE,
     importance is one less the mean entropy of the texts on its pages.
     """
     texts = (
-        parsed.select("row", "host", F.explode(F.array_distinct("blocks")).alias("b"))
+        parsed.select("host", F.explode(F.array_distinct("blocks")).alias("b"))
         .where("not b.main")
         .groupBy("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text"))
         .agg(F.count(F.lit(1)).alias("c"))
@@ -155,11 +155,11 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_page
     null url is a host of its own; repeated rows each get their row.  Only
     page_id, url and html are read.
     """
-    parsed = written(_parsed(pages), "site_style")
-    cut = unimportant_nodes(parsed, min_importance, min_pages)
+    parsed = _parsed(pages)  # twice: reading pages again takes less disk than keeping all blocks
+    cut = written(unimportant_nodes(parsed, min_importance, min_pages), "site_style")
     body = F.filter("blocks", lambda b: b["main"])
-    rest = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["path"]), F.lit(False)))
-    chosen = F.when(F.size(body) > 0, body).otherwise(rest)
-    return parsed.join(cut, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text")
+    left = parsed.select("page_id", "url", "host", F.when(F.size(body) > 0, body).otherwise(F.col("blocks")).alias("blocks"))
+    important = lambda b: b["main"] | ~F.coalesce(F.array_contains("cut", b["path"]), F.lit(False))
+    return left.join(cut, "host", "left").select(
+        "page_id", "url", F.array_join(F.transform(F.filter("blocks", important), lambda b: b["text"]), "\n\n").alias("text")
     )
