@@ -23,6 +23,7 @@ from mintaka.llm import (
     simhash,
     site_style,
 )
+from mintaka.llm.sampling import hash_sample
 from mintaka.sources.tables import read_table
 
 #: Labelled documents that stand for the target text, at most; they are broadcast.
@@ -95,13 +96,11 @@ def documents_like_good_ones(spark: SparkSession, tables: str) -> DataFrame:
     As large a share of all documents is drawn as is good among the labelled.
     """
     labels = read_table(spark, tables, "labels")
-    share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0] or 1.0
-    targets = (
-        labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCS).withColumn("target", F.lit(True))
-    )
+    rows, share = labels.agg(F.count(F.lit(1)), F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()
+    wanted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    targets = hash_sample(wanted, rows, TARGET_DOCS, "doc_id", seed=importance.SEED).withColumn("target", F.lit(True))
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    drawn = importance.resampled(docs.join(F.broadcast(targets), "doc_id", "left"), share)
+    drawn = importance.resampled(docs.join(F.broadcast(targets), "doc_id", "left"), share or 1.0)
     return drawn.select("doc_id", "log_weight", "key", F.lit(True).alias("kept"))
 
 

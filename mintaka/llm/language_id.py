@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintaka.llm.sampling import SPARE, place
+
 UNITS = 8
 #: Bytes that the network reads at a time.
 STEPS = 128
@@ -180,12 +182,18 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     Of each, one excerpt of TRAIN_CHARS characters is used, from a place that
     the hash names.  Rows without a language or without a letter are left out.
     """
-    pick = F.xxhash64(id_col, F.lit(SEED))
+    labelled = docs.where(F.col(lang_col).isNotNull())
+    sizes = {r[0]: r["count"] for r in labelled.groupBy(lang_col).count().collect()}
+    if not sizes:
+        return Model((), {})
+    pick = place(id_col, seed=SEED)
+    # far larger hashes are passed over before sorting, so that no task gets all rows of a language
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, SPARE * TRAIN_DOCS / n)))
     text = F.col(text_col)
-    start = F.pmod(pick, F.greatest(F.length(text) - TRAIN_CHARS, F.lit(1))) + 1
+    start = F.pmod(F.xxhash64(id_col), F.greatest(F.length(text) - TRAIN_CHARS, F.lit(1))) + 1
     order = Window.partitionBy("lang").orderBy("pick", "text")
     rows = (
-        docs.where(F.col(lang_col).isNotNull() & has_letter(text))
+        labelled.where((pick <= share[F.col(lang_col)]) & has_letter(text))
         .select(F.col(lang_col).alias("lang"), pick.alias("pick"), F.substr(text, start.cast("int"), F.lit(TRAIN_CHARS)).alias("text"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= TRAIN_DOCS)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintaka.llm.durable import written
+from mintaka.llm.sampling import hash_sample
 
 #: Rows from which the centroids are learnt, at most.
 TRAIN_ROWS = 20_000
@@ -154,8 +155,7 @@ def build(entries: DataFrame, rows: int, k: int) -> tuple[Index, DataFrame]:
     row is indexed.  The share of entries that a query visits is measured:
     on at most PROBE_ROWS queries, it covers RECALL of their true k nearest.
     """
-    order = F.xxhash64("id", F.lit(SEED))
-    sample = _matrix(entries.orderBy(order, "id").limit(TRAIN_ROWS).toPandas()["vector"])
+    sample = _matrix(hash_sample(entries, rows, TRAIN_ROWS, "id", seed=SEED).toPandas()["vector"])
     squares = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x * x)
     middle = (sample.shape[1] + 1) // 2
     longest = entries.agg(
@@ -174,7 +174,7 @@ def build(entries: DataFrame, rows: int, k: int) -> tuple[Index, DataFrame]:
     for r in placed.groupBy("cell").count().collect():
         counts[r["cell"]] = r["count"]
 
-    probes = entries.orderBy(order, "id").limit(PROBE_ROWS).toPandas()
+    probes = hash_sample(entries, rows, PROBE_ROWS, "id", seed=SEED).toPandas()
     vectors, ids = _matrix(probes["vector"]), probes["id"].to_numpy()
 
     def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,7 +223,8 @@ def neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vec
     ends = np.cumsum(index.counts)
     first = (ends - index.counts) // SHARD_ROWS
     spread = np.maximum(1, -(-index.counts // SHARD_ROWS))
-    blocks = max(1, -(-usual["queries"] // QUERY_ROWS))
+    # queries of neighbouring shards visit much the same cells, so they are searched together
+    width = max(1, QUERY_ROWS * usual["rows"] // (SHARD_ROWS * max(1, usual["queries"])))
 
     @F.pandas_udf("long")
     def shard(ids: pd.Series, cells: pd.Series) -> pd.Series:
@@ -232,11 +233,11 @@ def neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vec
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for i, vector in zip(batch["id"], batch["vector"]):
+            for i, block, vector in zip(batch["id"], batch["block"], batch["vector"]):
                 cells = np.array(index.visited(np.asarray(vector, float)), np.int64)
                 shards = np.unique(np.concatenate([np.arange(first[c], first[c] + spread[c]) for c in cells]))
-                rows += [(int(s), i, vector, cells[(first[cells] <= s) & (s < first[cells] + spread[cells])]) for s in shards]
-            yield pd.DataFrame(rows, columns=["shard", "id", "vector", "cells"])
+                rows += [(int(s), block, i, vector, cells[(first[cells] <= s) & (s < first[cells] + spread[cells])]) for s in shards]
+            yield pd.DataFrame(rows, columns=["shard", "block", "id", "vector", "cells"])
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
@@ -249,15 +250,17 @@ def neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vec
             chosen[:, right["cell"].to_numpy()],
         )
 
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    asked = (
-        placed.where("is_query").select("id", "vector")
-        .repartition(placed.sparkSession.sparkContext.defaultParallelism)
-        .mapInPandas(route, "shard long, id long, vector array<double>, cells array<long>")
-        .withColumn("block", block)
+    asked = written(
+        placed.where("is_query").select("id", "vector", F.floor(shard("id", "cell") / width).alias("block"))
+        .repartition(placed.sparkSession.sparkContext.defaultParallelism, "id")
+        .mapInPandas(route, "shard long, block long, id long, vector array<double>, cells array<long>"),
+        "multi_index_queries",
     )
-    held = placed.select(shard("id", "cell").alias("shard"), "id", "vector", "cell").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    visited = asked.select(F.col("shard").alias("at"), F.col("block").alias("by")).distinct()
+    held = (
+        placed.select(shard("id", "cell").alias("shard"), "id", "vector", "cell")
+        .join(visited, F.col("shard") == F.col("at"))
+        .select("shard", F.col("by").alias("block"), "id", "vector", "cell")
     )
     found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInPandas(search, FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
