@@ -14,7 +14,8 @@ ColumnOrName = Column | str
 
 # A finite decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = f"^{NUMBER}$"
 
 SECONDS_PER_DAY = 86400
 

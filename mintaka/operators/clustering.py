@@ -1,40 +1,33 @@
-"""Seeded k-means under L1 or L2 distance, and nearest-centroid joins.
+"""Seeded k-means under L1 or L2 distance, and nearest-centroid assignment.
 
 Spark ML's KMeans takes neither given seeds nor L1 distance, and its cost is
 squared, so the iteration is written out: every round is one Spark job that
-assigns each point to its nearest centroid and, in the same aggregation,
-returns per-cluster counts, distance sums and coordinate sums.  Only those
-k rows per run come back to the driver, which turns them into the next
+assigns each point to its nearest centroid and adds up counts, distances and
+coordinates per cluster, first within each task, then over all of them.  The
+driver receives one row per run and cluster and turns it into the next
 centroids.  Several runs (seed set x norm) advance together in the same job.
 
-Each round's centroids (at most ``MAX_CENTROIDS``, checked) travel with the
-task and distances are computed with NumPy over Arrow batches; every task
-sends back one partial row per (run, cluster).  The plan is the same size in
-every round, so no lineage has to be cut; the points are persisted (memory,
-then disk) and re-read from the source if an executor is lost.  Ties in
-distance go to the lowest cluster id.
+The centroids travel with the task, and distances are computed with NumPy
+one centroid at a time, so memory does not grow with their number.  The plan
+is the same size in every round, so no lineage has to be cut; the points are
+persisted (memory, then disk) and re-read from the source if an executor is
+lost.  Ties in distance go to the lowest cluster id.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import sys
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintaka.functions.expressions import vector_distance
-
 # Per-batch kernels run on executors; ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A safety bound on centroids shipped with every task or broadcast to it.
-MAX_CENTROIDS = 10_000
-
 
 @dataclass
 class Run:
@@ -48,48 +41,60 @@ class Run:
 
 
 def collect_seeds(seeds: DataFrame) -> dict[str, dict[int, list[float]]]:
-    """Seed centroids per seed set, brought to the driver after a size check."""
-    n = seeds.count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"{n} seed centroids exceed the bound of {MAX_CENTROIDS}")
+    """Seed centroids per seed set, brought to the driver."""
     out: dict[str, dict[int, list[float]]] = {}
     for r in seeds.collect():
         out.setdefault(r["seed_set"], {})[int(r["cluster"])] = [float(x) for x in r["centroid"]]
     return out
 
 
-def _round_stats(runs: list[Run], names: list[str]):
-    """A ``mapInPandas`` function: per-batch partial sums of one Lloyd round.
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_list()).astype(np.float64, copy=False)
+
+
+def distances(x: np.ndarray, centroid: np.ndarray, norm: int) -> np.ndarray:
+    """L1 or L2 distance of every row of ``x`` to one centroid."""
+    diff = x - centroid
+    return np.abs(diff).sum(axis=1) if norm == 1 else np.sqrt((diff * diff).sum(axis=1))
+
+
+def nearest(x: np.ndarray, centroids: dict[int, list[float]], norm: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster id and distance of the nearest centroid for every row of ``x``."""
+    cluster, best = np.zeros(len(x), np.int32), np.full(len(x), np.inf)
+    for k in sorted(centroids):
+        d = distances(x, np.asarray(centroids[k], np.float64), norm)
+        closer = d < best
+        cluster[closer], best[closer] = k, d[closer]
+    return cluster, best
+
 
-    For every batch of points it computes the distance to every centroid of
-    every run with NumPy, assigns each point to its nearest centroid (ties to
-    the lowest id) and emits one row per (run, cluster) with the count, the
-    distance sum and the coordinate sums.  Spark then adds the partial rows.
+def cluster_sums(points: DataFrame, runs: list[Run], dim: int) -> DataFrame:
+    """``run, cluster, n, cost, s0, s1 ...``: what one round adds up over the points ``vec``.
+
+    ``run`` is the place in ``runs``, ``cost`` the sum of unsquared distances,
+    ``s0 ...`` the coordinate sums.  Every task adds up its own points first.
     """
-    plans = []
-    for i, r in enumerate(runs):
-        if r.centroids:
-            ids = np.array(sorted(r.centroids), dtype=np.int64)
-            plans.append((i, r.norm, ids, np.array([r.centroids[k] for k in ids], dtype=np.float64)))
+    frozen = [(r.norm, r.centroids) for r in runs]
+    names = [f"s{i}" for i in range(dim)]
 
-    def per_batch(batches):
+    def add_up(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for pdf in batches:
-            x = pdf[names].to_numpy(dtype=np.float64)
-            rows = []
-            for i, norm, ids, cents in plans:
-                diff = x[:, None, :] - cents[None, :, :]
-                if norm == 1:
-                    d = np.abs(diff).sum(axis=2)
-                else:
-                    d = np.sqrt((diff * diff).sum(axis=2))
-                j = d.argmin(axis=1)
-                best = d[np.arange(len(x)), j]
-                for slot in np.unique(j):
-                    m = j == slot
-                    rows.append((i, int(ids[slot]), int(m.sum()), float(best[m].sum()), x[m].sum(axis=0).tolist()))
-            yield pd.DataFrame(rows, columns=["run", "cluster", "n", "cost", "sums"])
-
-    return per_batch
+            if not len(pdf):
+                continue
+            x = _matrix(pdf["vec"])
+            for i, (norm, centroids) in enumerate(frozen):
+                cluster, best = nearest(x, centroids, norm)
+                for k in np.unique(cluster):
+                    mine = cluster == k
+                    part = np.r_[mine.sum(), best[mine].sum(), x[mine].sum(axis=0)]
+                    sums[i, int(k)] = sums.get((i, int(k)), 0) + part
+        rows = [(i, k, int(v[0]), *v[1:].tolist()) for (i, k), v in sums.items()]
+        yield pd.DataFrame(rows, columns=["run", "cluster", "n", "cost", *names])
+
+    schema = "run int, cluster int, n bigint, cost double, " + ", ".join(f"{x} double" for x in names)
+    partial = points.select("vec").mapInPandas(add_up, schema)
+    return partial.groupBy("run", "cluster").agg(*(F.sum(x).alias(x) for x in ("n", "cost", *names)))
 
 
 def lloyd(points: DataFrame, runs: list[Run], rounds: int = 20) -> list[Run]:
@@ -98,173 +103,156 @@ def lloyd(points: DataFrame, runs: list[Run], rounds: int = 20) -> list[Run]:
     Each round records the cost (sum of unsquared distances to the nearest
     centroid, before the update) and sets every centroid to the mean of its
     points, under L1 too.  A cluster left empty disappears; ids never change.
-    The round's centroids (at most ``MAX_CENTROIDS``, checked) travel with the
-    task; each task sends back one partial row per (run, cluster).
     """
     if not runs:
         return runs
-    total = sum(len(r.centroids) for r in runs)
-    if total > MAX_CENTROIDS:
-        raise ValueError(f"{total} centroids exceed the bound of {MAX_CENTROIDS}")
     dim = len(next(iter(runs[0].centroids.values())))
-    names = [f"x{i}" for i in range(dim)]
-    pts = points.select(*[F.col("vec")[i].alias(n) for i, n in enumerate(names)]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    schema = "run int, cluster int, n bigint, cost double, sums array<double>"
+    pts = points.select("vec").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(rounds):
-            # Each task returns at most (runs x k) partial rows, so the rows
-            # gathered here are bounded by tasks x k; they are added up below.
-            partial = pts.mapInPandas(_round_stats(runs, names), schema).collect()
-            merged: dict[tuple[int, int], list] = {}
-            for row in partial:
-                acc = merged.setdefault((row["run"], row["cluster"]), [0, 0.0, [0.0] * dim])
-                acc[0] += row["n"]
-                acc[1] += row["cost"]
-                acc[2] = [a + b for a, b in zip(acc[2], row["sums"])]
-            stats = [
-                {"run": r, "cluster": k, "n": v[0], "cost": v[1], "sums": v[2]} for (r, k), v in merged.items()
-            ]
-            new: list[dict[int, list[float]]] = [{} for _ in runs]
-            sizes: list[dict[int, int]] = [{} for _ in runs]
-            costs = [0.0 for _ in runs]
-            for row in sorted(stats, key=lambda r: (r["run"], r["cluster"])):
-                i, k, n = row["run"], row["cluster"], row["n"]
-                costs[i] += row["cost"]
-                sizes[i][k] = n
-                new[i][k] = [s / n for s in row["sums"]]
+            rows = sorted(cluster_sums(pts, runs, dim).collect(), key=lambda r: (r["run"], r["cluster"]))
             for i, r in enumerate(runs):
-                r.costs.append(costs[i])
-                r.sizes = sizes[i]
-                r.centroids = new[i]
+                mine = [row for row in rows if row["run"] == i]
+                r.costs.append(sum(row["cost"] for row in mine))
+                r.sizes = {row["cluster"]: row["n"] for row in mine}
+                r.centroids = {row["cluster"]: [row[f"s{d}"] / row["n"] for d in range(dim)] for row in mine}
     finally:
         pts.unpersist()
     return runs
 
 
-def _nearest_kernel(centroids: dict[int, list[float]], norm: int):
-    """A ``mapInPandas`` function: nearest centroid of every point, computed with NumPy."""
-    ids = np.array(sorted(centroids), dtype=np.int64)
-    cents = np.array([centroids[k] for k in ids], dtype=np.float64)
+def assign(points: DataFrame, centroids: dict[int, list[float]], norm: int) -> DataFrame:
+    """``point_id, cluster, distance`` to the nearest of the given centroids."""
 
     def per_batch(batches):
         for pdf in batches:
-            x = np.stack(pdf["vec"].to_numpy()) if len(pdf) else np.zeros((0, cents.shape[1]))
-            diff = x[:, None, :] - cents[None, :, :]
-            d = np.abs(diff).sum(axis=2) if norm == 1 else np.sqrt((diff * diff).sum(axis=2))
-            j = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=np.int64)
-            yield pd.DataFrame(
-                {
-                    "point_id": pdf["point_id"].to_numpy(),
-                    "cluster": ids[j].astype(np.int32),
-                    "distance": d[np.arange(len(x)), j] if len(pdf) else np.zeros(0),
-                }
-            )
+            if len(pdf):
+                cluster, best = nearest(_matrix(pdf["vec"]), centroids, norm)
+                yield pd.DataFrame({"point_id": pdf["point_id"], "cluster": cluster, "distance": best})
 
-    return per_batch
+    return points.select("point_id", "vec").mapInPandas(per_batch, "point_id bigint, cluster int, distance double")
 
 
-def assign(points: DataFrame, centroids: dict[int, list[float]], norm: int) -> DataFrame:
-    """``point_id, cluster, distance`` to the nearest of the given centroids.
+def nearest_seeds(points: DataFrame, seeds: dict[str, dict[int, list[float]]]) -> DataFrame:
+    """Nearest seed of each set under L1 and under L2, with the distances, in one pass."""
 
-    The same NumPy kernel as the Lloyd rounds, so the final assignment uses
-    exactly the distances the rounds used (ties to the lowest id).
-    """
-    if len(centroids) > MAX_CENTROIDS:
-        raise ValueError(f"{len(centroids)} centroids exceed the bound of {MAX_CENTROIDS}")
-    schema = "point_id bigint, cluster int, distance double"
-    return points.select("point_id", "vec").mapInPandas(_nearest_kernel(centroids, norm), schema)
+    def per_batch(batches):
+        for pdf in batches:
+            if len(pdf):
+                x = _matrix(pdf["vec"])
+                for name, centroids in seeds.items():
+                    (c1, d1), (c2, d2) = (nearest(x, centroids, norm) for norm in (1, 2))
+                    found = {"cluster_l1": c1, "dist_l1": d1, "cluster_l2": c2, "dist_l2": d2}
+                    yield pd.DataFrame({"point_id": pdf["point_id"], "seed_set": name, **found})
+
+    return points.select("point_id", "vec").mapInPandas(
+        per_batch, "point_id bigint, seed_set string, cluster_l1 int, dist_l1 double, cluster_l2 int, dist_l2 double"
+    )
 
 
-def seed_rows(seeds: DataFrame) -> DataFrame:
-    """One row per seed set with all its centroids as ``array<struct<cluster, centroid>>``."""
-    return seeds.groupBy("seed_set").agg(
-        F.array_sort(F.collect_list(F.struct("cluster", "centroid"))).alias("cents")
+def seed_distances(points: DataFrame, seeds: dict[str, dict[int, list[float]]]) -> DataFrame:
+    """Manhattan and Euclidean distance from every point to every seed."""
+
+    def per_batch(batches):
+        for pdf in batches:
+            if len(pdf):
+                x = _matrix(pdf["vec"])
+                for name, centroids in seeds.items():
+                    for k, c in centroids.items():
+                        l1, l2 = (distances(x, np.asarray(c), norm) for norm in (1, 2))
+                        yield pd.DataFrame({"point_id": pdf["point_id"], "seed_set": name, "cluster": k, "l1": l1, "l2": l2})
+
+    return points.select("point_id", "vec").mapInPandas(
+        per_batch, "point_id bigint, seed_set string, cluster int, l1 double, l2 double"
     )
 
 
-def nearest_seeds(points: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Nearest seed of each set under L1 and under L2, with the distances.
+def principal_axes(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean of the points and their two main axes of variation (dimension x 2).
 
-    The seed table is bounded (k rows per set, checked) and broadcast as one
-    row per set; the argmin runs per point without any shuffle of points.
+    The axes are the top two eigenvectors of the covariance, computed by a
+    distributed aggregation; each axis's sign is arbitrary.
     """
-    n = seeds.count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"{n} seed centroids exceed the bound of {MAX_CENTROIDS}")
-    rows = seed_rows(seeds)
-    joined = points.crossJoin(F.broadcast(rows))
-
-    def best(norm: int) -> Column:
-        return F.array_min(
-            F.transform(
-                F.col("cents"),
-                lambda c: F.struct(
-                    vector_distance(F.col("vec"), c["centroid"], norm).alias("distance"), c["cluster"].alias("cluster")
-                ),
-            )
-        )
-
-    return joined.select(
-        "point_id",
-        "seed_set",
-        best(1).alias("b1"),
-        best(2).alias("b2"),
-    ).select(
-        "point_id",
-        "seed_set",
-        F.col("b1.cluster").alias("cluster_l1"),
-        F.col("b1.distance").alias("dist_l1"),
-        F.col("b2.cluster").alias("cluster_l2"),
-        F.col("b2.distance").alias("dist_l2"),
-    )
-
+    from pyspark.ml.feature import PCA, StandardScaler
+    from pyspark.ml.functions import array_to_vector
 
-def clustering_cost(points: DataFrame, centroids: dict[int, list[float]], norm: int) -> DataFrame:
-    """One row: number of points and the sum of their (unsquared) distances to the nearest centroid."""
-    return assign(points, centroids, norm).agg(F.count("*").alias("n_points"), F.sum("distance").alias("cost"))
+    vecs = points.select(array_to_vector("vec").alias("v"))
+    scaler = StandardScaler(inputCol="v", outputCol="c", withMean=True, withStd=False).fit(vecs)
+    axes = PCA(k=2, inputCol="c", outputCol="xy").fit(scaler.transform(vecs)).pc.toArray()
+    return scaler.mean.toArray(), axes
 
 
-def seed_distances(points: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Manhattan and Euclidean distance from every point to every seed."""
-    n = seeds.count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"{n} seed centroids exceed the bound of {MAX_CENTROIDS}")
-    joined = points.crossJoin(F.broadcast(seeds))
-    return joined.select(
-        "point_id",
-        "seed_set",
-        "cluster",
-        vector_distance("vec", "centroid", 1).alias("l1"),
-        vector_distance("vec", "centroid", 2).alias("l2"),
-    )
+def project_2d(points: DataFrame, axes: tuple[np.ndarray, np.ndarray], centroids: dict[int, list[float]], norm: int) -> DataFrame:
+    """``point_id, cluster, x, y``: the nearest centroid and the place on the two main axes, in one pass."""
+    mean, directions = axes
 
+    def per_batch(batches):
+        for pdf in batches:
+            if len(pdf):
+                vectors = _matrix(pdf["vec"])
+                x, y = ((vectors - mean) @ directions).T
+                yield pd.DataFrame({"point_id": pdf["point_id"], "cluster": nearest(vectors, centroids, norm)[0], "x": x, "y": y})
 
-def vector_mean_by(df: DataFrame, key: str, vec: str, dim: int) -> DataFrame:
-    """Element-wise mean vector and count per key, partial then final aggregation."""
-    return df.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.array(*[F.avg(F.col(vec)[i]) for i in range(dim)]).alias("mean"),
-    )
+    return points.select("point_id", "vec").mapInPandas(per_batch, "point_id bigint, cluster int, x double, y double")
 
 
-def project_2d(points: DataFrame) -> DataFrame:
-    """Coordinates of each point on the two main axes of variation.
+def silhouettes(points: DataFrame, runs: list[Run]) -> DataFrame:
+    """``run, n_clusters, silhouette``: the mean silhouette of every run's final clusters.
 
-    Points are centred on their mean and projected onto the top two
-    eigenvectors of their covariance (principal components, computed by a
-    distributed Gramian aggregation).  This is a linear projection; each
-    axis's sign is arbitrary.
+    Points join their nearest final centroid; dissimilarity is the squared
+    Euclidean distance.  Its mean from a point to a whole cluster follows
+    from the cluster's size, mean and spread, so two passes over the points
+    replace a comparison of all pairs.  Null for a single cluster.
     """
-    from pyspark.ml.feature import PCA, StandardScaler
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    frozen = [(r.norm, r.centroids) for r in runs]
 
-    vecs = points.select("point_id", array_to_vector("vec").alias("v"))
-    centred = StandardScaler(inputCol="v", outputCol="c", withMean=True, withStd=False).fit(vecs).transform(vecs)
-    pca = PCA(k=2, inputCol="c", outputCol="xy").fit(centred)
-    xy = pca.transform(centred).select("point_id", vector_to_array("xy").alias("xy"))
-    return xy.select("point_id", F.col("xy")[0].alias("x"), F.col("xy")[1].alias("y"))
+    def spreads(batches):
+        sums: dict[tuple[int, int], float] = {}
+        for pdf in batches:
+            if len(pdf):
+                x = _matrix(pdf["vec"])
+                for i, (norm, centroids) in enumerate(frozen):
+                    cluster, _ = nearest(x, centroids, norm)
+                    for k in np.unique(cluster):
+                        mine = x[cluster == k]
+                        sums[i, int(k)] = sums.get((i, int(k)), 0.0) + float(((mine - means[i][int(k)]) ** 2).sum())
+        yield pd.DataFrame([(i, k, v) for (i, k), v in sums.items()], columns=["run", "cluster", "spread"])
+
+    dim = len(next(iter(runs[0].centroids.values())))
+    means: list[dict[int, np.ndarray]] = [{} for _ in runs]
+    sizes: list[dict[int, int]] = [{} for _ in runs]
+    for r in cluster_sums(points, runs, dim).collect():
+        sizes[r["run"]][r["cluster"]] = r["n"]
+        means[r["run"]][r["cluster"]] = np.array([r[f"s{d}"] / r["n"] for d in range(dim)])
+    around = points.select("vec").mapInPandas(spreads, "run int, cluster int, spread double").groupBy("run", "cluster")
+    spread = {(r["run"], r["cluster"]): r["spread"] for r in around.agg(F.sum("spread").alias("spread")).collect()}
+
+    def scores(batches):
+        total = np.zeros(len(frozen))
+        for pdf in batches:
+            if len(pdf):
+                x = _matrix(pdf["vec"])
+                for i, (norm, centroids) in enumerate(frozen):
+                    own, _ = nearest(x, centroids, norm)
+                    a, b = np.zeros(len(x)), np.full(len(x), np.inf)
+                    for k, n in sizes[i].items():
+                        away = n * ((x - means[i][k]) ** 2).sum(axis=1) + spread[i, k]
+                        mine = own == k
+                        a[mine] = away[mine] / max(n - 1, 1)
+                        b[~mine] = np.minimum(b, away / n)[~mine]
+                    alone = np.isin(own, [k for k, n in sizes[i].items() if n == 1])
+                    most = np.maximum(a, b)
+                    fine = ~alone & (most > 0) & np.isfinite(most)
+                    total[i] += ((b - a)[fine] / most[fine]).sum()
+        yield pd.DataFrame({"run": range(len(frozen)), "total": total})
+
+    added = points.select("vec").mapInPandas(scores, "run int, total double").groupBy("run").agg(F.sum("total").alias("total"))
+    counts = F.create_map(*(F.lit(x) for i, s in enumerate(sizes) for x in (i, sum(s.values()))))
+    clusters = F.create_map(*(F.lit(x) for i, s in enumerate(sizes) for x in (i, len(s))))
+    return added.select(
+        "run", clusters[F.col("run")].alias("n_clusters"),
+        F.when(clusters[F.col("run")] > 1, F.col("total") / counts[F.col("run")]).alias("silhouette"),
+    )
 
 
 def runs_frame(spark: SparkSession, runs: list[Run]) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ distance; the jobs here also cover seed set ``c2`` and Manhattan distance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.operators import clustering as K
@@ -42,44 +42,41 @@ def centroid_seeds_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def point_seed_distances(spark: SparkSession, root: str) -> DataFrame:
     """Manhattan and Euclidean distance from every point to every seed."""
-    return K.seed_distances(points(spark, root), seeds(spark, root))
+    return K.seed_distances(points(spark, root), K.collect_seeds(seeds(spark, root)))
 
 
 def nearest_seed_centroid(spark: SparkSession, root: str) -> DataFrame:
     """Nearest seed of each set under L1 and L2."""
-    return K.nearest_seeds(points(spark, root), seeds(spark, root))
+    return K.nearest_seeds(points(spark, root), K.collect_seeds(seeds(spark, root)))
 
 
 def seed_clustering_cost(spark: SparkSession, root: str) -> DataFrame:
     """Total distance from the points to their nearest seed, per seed set and norm."""
-    near = K.nearest_seeds(points(spark, root), seeds(spark, root))
-    per_norm = near.select(
-        "seed_set",
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).alias("norm"), F.col("dist_l1").alias("d")),
-                F.struct(F.lit(2).alias("norm"), F.col("dist_l2").alias("d")),
-            )
-        ).alias("x"),
-    )
-    return per_norm.groupBy("seed_set", F.col("x.norm").alias("norm")).agg(
-        F.count("*").alias("n_points"), F.sum("x.d").alias("cost")
-    )
+    runs = _seeded(spark, root, [(s, n) for s in SEED_SETS for n in NORMS])
+    sums = K.cluster_sums(points(spark, root), runs, DIM).groupBy("run")
+    total = sums.agg(F.sum("n").alias("n_points"), F.sum("cost").alias("cost"))
+    return total.select(*_named(runs), "n_points", "cost")
 
 
 def cluster_means(spark: SparkSession, root: str) -> DataFrame:
     """One k-means update from the c1 seeds under Euclidean distance."""
-    pts = points(spark, root)
-    cents = K.collect_seeds(seeds(spark, root))[PRIMARY_RUN[0]]
-    nearest = K.assign(pts, cents, PRIMARY_RUN[1]).join(pts, "point_id")
-    return K.vector_mean_by(nearest, "cluster", "vec", DIM)
+    sums = K.cluster_sums(points(spark, root), _seeded(spark, root, [PRIMARY_RUN]), DIM)
+    return sums.select("cluster", "n", F.array(*(F.col(f"s{i}") / F.col("n") for i in range(DIM))).alias("mean"))
 
 
-def _all_runs(spark: SparkSession, root: str, combos) -> list[K.Run]:
-    pts = points(spark, root)
+def _seeded(spark: SparkSession, root: str, combos) -> list[K.Run]:
     by_set = K.collect_seeds(seeds(spark, root))
-    runs = [K.Run(s, n, dict(by_set[s])) for s, n in combos if s in by_set]
-    return K.lloyd(pts, runs, ROUNDS)
+    return [K.Run(s, n, dict(by_set[s])) for s, n in combos if s in by_set]
+
+
+def _named(runs: list[K.Run]) -> list[Column]:
+    """Seed set and norm of the run whose number stands in column ``run``."""
+    pick = lambda values: F.array(*map(F.lit, values))[F.col("run")]
+    return [pick([r.seed_set for r in runs]).alias("seed_set"), pick([r.norm for r in runs]).alias("norm")]
+
+
+def _all_runs(spark: SparkSession, root: str, combos) -> list[K.Run]:
+    return K.lloyd(points(spark, root), _seeded(spark, root, combos), ROUNDS)
 
 
 def _four_runs(spark: SparkSession, root: str) -> list[K.Run]:
@@ -98,21 +95,23 @@ def kmeans_cost_trace(spark: SparkSession, root: str) -> DataFrame:
     return costs
 
 
-def _primary_assignments(spark: SparkSession, root: str) -> DataFrame:
-    (run,) = _all_runs(spark, root, [PRIMARY_RUN])
-    return K.assign(points(spark, root), run.centroids, run.norm)
+def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """How well each of the four runs separates the points, as a mean silhouette."""
+    runs = _four_runs(spark, root)
+    return K.silhouettes(points(spark, root), runs).select(*_named(runs), "n_clusters", "silhouette")
 
 
 def kmeans_assignments(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every point under the primary run's final centroids."""
-    return _primary_assignments(spark, root)
+    (run,) = _all_runs(spark, root, [PRIMARY_RUN])
+    return K.assign(points(spark, root), run.centroids, run.norm)
 
 
 def cluster_projection_2d(spark: SparkSession, root: str) -> DataFrame:
     """Plotting coordinates from a principal-axis projection, with the final cluster."""
-    assigned = _primary_assignments(spark, root).select("point_id", "cluster")
-    xy = K.project_2d(points(spark, root))
-    return assigned.join(xy, "point_id").select("point_id", "cluster", "x", "y")
+    (run,) = _all_runs(spark, root, [PRIMARY_RUN])
+    pts = points(spark, root)
+    return K.project_2d(pts, K.principal_axes(pts), run.centroids, run.norm)
 
 
 # Equivalent SQL (DuckDB dialect) for the results SQL states directly.

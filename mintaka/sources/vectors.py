@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintaka.functions.expressions import NUMBER_PATTERN
+from mintaka.functions.expressions import NUMBER
 
 
 def split_numbers(line: Column | str) -> Column:
@@ -20,23 +20,18 @@ def split_numbers(line: Column | str) -> Column:
     return F.split(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+")
 
 
-def parse_vector(line: Column | str, dim: int | None = None) -> Column:
-    """The line's numbers as ``array<double>``, or null when the line is malformed."""
-    tokens = split_numbers(line)
-    ok = F.forall(tokens, lambda t: t.rlike(NUMBER_PATTERN))
-    if dim is not None:
-        ok = ok & (F.size(tokens) == dim)
-    values = F.transform(tokens, lambda t: t.cast("double"))
-    finite = F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    return F.when(ok, F.when(finite, values))
-
-
 def parse_points(lines: DataFrame, dim: int) -> DataFrame:
-    """``point_id, vec`` for every well-formed line of ``dim`` numbers."""
-    return (
-        lines.select("point_id", parse_vector("line", dim).alias("vec"))
-        .filter(F.col("vec").isNotNull())
-    )
+    """``point_id, vec`` for every well-formed line of ``dim`` numbers.
+
+    One pattern over the whole line decides; only lines with a number long
+    enough to overflow are also checked value by value.
+    """
+    line = F.col("line")
+    values = split_numbers(line).cast("array<double>")
+    well_formed = line.rlike(rf"^\s*{NUMBER}(?:\s+{NUMBER}){{{dim - 1}}}\s*$")
+    may_overflow = line.rlike(r"[eE]\+?[0-9]{3}|[0-9]{300}")
+    finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
+    return lines.where(F.when(well_formed, ~may_overflow | finite)).select("point_id", values.alias("vec"))
 
 
 def parse_seeds(lines: DataFrame) -> DataFrame:
