@@ -77,19 +77,6 @@ def thresholds(lo: float, hi: float, hint: int) -> list[float]:
     return out
 
 
-def fixed_step_thresholds(lo: float, hi: float, step_numerator: int, step_denominator: int = 1) -> list[float]:
-    """Multiples of ``numerator / denominator`` strictly inside ``(lo, hi)``."""
-    step = step_numerator / step_denominator
-    first = math.floor(lo / step) - 1
-    last = math.ceil(hi / step) + 1
-    out = []
-    for k in range(first, last + 1):
-        t = (k * step_numerator) / step_denominator
-        if lo < t < hi:
-            out.append(t)
-    return out
-
-
 def edges(lo: float, hi: float, inner: list[float]) -> list[float]:
     """All bin edges: the domain ends around the inner thresholds."""
     if lo == hi:

@@ -108,8 +108,3 @@ def exceedances(df: DataFrame, by: Sequence[str], date: str, value: str, thresho
         .groupBy(*by, F.year(date).alias("year"))
         .agg(F.count_distinct(date).alias("days"))
     )
-
-
-def column_means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Means of several columns in one pass, optionally per group."""
-    return df.groupBy(*by).agg(*[F.avg(c).alias(f"{c}_mean") for c in cols])

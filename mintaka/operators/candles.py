@@ -222,15 +222,14 @@ def poll_novelty(polls: DataFrame, candles: DataFrame, history: DataFrame) -> Da
 def edge_candles(history_or_candles: DataFrame, n: int, latest: bool) -> DataFrame:
     """The ``n`` earliest (or latest) distinct candles of each symbol.
 
-    The rank filter is planned as a group limit, so every task keeps at most
-    the ``n`` best start times per symbol before the shuffle; first versions
-    are then resolved for those candidates only.
+    Copies of a candle are reduced to its first version first, spread over
+    (symbol, ts).  The rank filter is then planned as a group limit, so every
+    task hands on at most ``n`` candles per symbol.
     """
     order = F.col("ts").desc() if latest else F.col("ts").asc()
-    w = Window.partitionBy("symbol").orderBy(order)
-    candidates = history_or_candles.withColumn("__r", F.dense_rank().over(w)).filter(F.col("__r") <= n)
-    firsts = first_versions(candidates.drop("__r"), extra=())
-    ranked = firsts.withColumn("rank", F.row_number().over(w).cast("int"))
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(order))
+    firsts = first_versions(history_or_candles, extra=())
+    ranked = firsts.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= n)
     return ranked.select("symbol", "rank", "ts", *CANDLE_FIELDS)
 
 

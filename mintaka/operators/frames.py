@@ -51,11 +51,11 @@ def in_domain(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
     return df.filter(c.isNotNull() & ~F.isnan(c) & c.between(lo, hi))
 
 
-def shift_column(df: DataFrame, col: str, by: Sequence[str], order: str, periods: int = 1) -> Column:
+def shift_column(col: str, by: Sequence[str], order: str, periods: int = 1) -> Column:
     """Value of ``col`` ``periods`` rows earlier (negative: later) within each ``by`` group.
 
-    One window per key: fine for short series; :func:`shift_by_bucket` spreads
-    a long or dominant key over many tasks.
+    One window per key: right for series whose length the calendar bounds;
+    :func:`shift_by_bucket` spreads a long or dominant key over many tasks.
     """
     w = Window.partitionBy(*by).orderBy(order)
     return F.lag(col, periods).over(w) if periods >= 0 else F.lead(col, -periods).over(w)
@@ -67,28 +67,28 @@ def shift_by_bucket(
     """Add ``name``: ``col`` one row earlier (``periods=1``) or later (``-1``) within ``by``.
 
     Rows are shifted inside coarse ordered buckets (``bucket`` must never
-    decrease along ``order``, for example the year of a date), so no task
+    decrease along ``order``, for example the day of a time), so no task
     holds more than one bucket of one key.  The first (or last) row of a
     bucket takes its neighbour from a small table of per-bucket end values,
-    shifted along the key's buckets.
+    shifted along the key's buckets.  A null value is a neighbour like any other.
     """
     if periods not in (1, -1):
         raise ValueError("periods must be 1 or -1")
     by = list(by)
     tagged = df.withColumn("__bucket", bucket)
     w = Window.partitionBy(*by, "__bucket").orderBy(order)
-    inner = F.lag(col, 1).over(w) if periods == 1 else F.lead(col, 1).over(w)
+    step = F.lag if periods == 1 else F.lead
     ends = tagged.groupBy(*by, "__bucket").agg(
         F.max_by(col, order).alias("__last"), F.min_by(col, order).alias("__first")
     )
     bw = Window.partitionBy(*by).orderBy("__bucket")
-    edge = F.lag("__last", 1).over(bw) if periods == 1 else F.lead("__first", 1).over(bw)
+    edge = step("__last" if periods == 1 else "__first", 1).over(bw)
     neighbours = ends.select(*by, "__bucket", edge.alias("__edge"))
     return (
-        tagged.withColumn("__inner", inner)
+        tagged.withColumns({"__inner": step(col, 1).over(w), "__inside": step(F.lit(True), 1).over(w)})
         .join(neighbours, [*by, "__bucket"], "left")
-        .withColumn(name, F.coalesce("__inner", "__edge"))
-        .drop("__bucket", "__inner", "__edge")
+        .withColumn(name, F.when(F.col("__inside"), F.col("__inner")).otherwise(F.col("__edge")))
+        .drop("__bucket", "__inner", "__inside", "__edge")
     )
 
 

@@ -60,7 +60,7 @@ def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def isolated_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Nodes with no neighbour (only self-loops or dangling links count as none)."""
-    linked = node_pairs(nodes, links).select(F.explode(F.array("a", "b")).alias("node_id"))
+    linked = node_pairs(nodes, links).select(F.explode(F.array("a", "b")).alias("node_id")).distinct()
     return nodes.join(linked, "node_id", "left_anti").select("node_id", "name")
 
 

@@ -48,8 +48,7 @@ def spec_for_hint(variable: str, lo: float | None, hi: float | None, hint: int)
 def bin_index(value: Column, spec: BinSpec) -> Column:
     """Bin number of ``value``, or null when it is outside the domain, null or NaN."""
     v = nan_to_null(value)
-    inner = F.array(*[F.lit(float(t)) for t in spec.inner]) if spec.inner else F.array().cast("array<double>")
-    idx = F.size(F.filter(inner, lambda t: t <= v))
+    idx = sum(((v >= F.lit(float(t))).cast("int") for t in spec.inner), F.lit(0))
     return F.when(v.isNotNull() & (v >= F.lit(spec.lo)) & (v <= F.lit(spec.hi)), idx)
 
 

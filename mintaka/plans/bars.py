@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from mintaka.functions.expressions import relative_error
 from mintaka.operators.candles import candle_history, daily_bars as candle_daily_bars
-from mintaka.operators.frames import fill_missing, rows_at, shift_by_bucket, side_by_date
+from mintaka.operators.frames import fill_missing, rows_at, shift_column, side_by_date
 from mintaka.operators.regression import fit_linear_by, predict_linear
 from mintaka.session import new_run_dir, shared_dir, tune
 from mintaka.sources.csv import read_csv_export, write_csv_by_key
@@ -68,7 +68,7 @@ def with_targets(bars: DataFrame, periods: int = 1, fill: float | None = FILL) -
     The first (or last) bar has no such neighbour; its target is ``fill``,
     or the row is dropped when ``fill`` is None.
     """
-    out = shift_by_bucket(bars, "high", ["symbol"], "bar_date", F.year("bar_date"), periods, "target")
+    out = bars.withColumn("target", shift_column("high", ["symbol"], "bar_date", periods))
     if fill is None:
         return out.filter(F.col("target").isNotNull())
     return fill_missing(out, ["target"], fill)
@@ -187,24 +187,17 @@ def bars_predictions(spark: SparkSession, root: str) -> DataFrame:
 def bars_previous_high(spark: SparkSession, root: str) -> DataFrame:
     """Previous and next bar's high per symbol, and the filled regression target."""
     bars = load_bars(spark, root).select("symbol", "bar_date", "high")
-    year = F.year("bar_date")
-    both = shift_by_bucket(
-        shift_by_bucket(bars, "high", ["symbol"], "bar_date", year, 1, "prev_high"),
-        "high",
-        ["symbol"],
-        "bar_date",
-        year,
-        -1,
-        "next_high",
-    )
-    return both.select(
-        "symbol",
-        "bar_date",
-        "high",
-        "prev_high",
-        "next_high",
-        F.coalesce("prev_high", F.lit(FILL)).alias("target"),
-    )
+    shifted = {name: shift_column("high", ["symbol"], "bar_date", n) for name, n in (("prev_high", 1), ("next_high", -1))}
+    return bars.withColumns(shifted).withColumn("target", F.coalesce("prev_high", F.lit(FILL)))
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's next daily high, forecast from its latest bar by a model of its whole history."""
+    bars = load_bars(spark, root)
+    models = fit_linear_by(with_targets(bars, -1, None), "symbol", FEATURES, "target")
+    latest = bars.groupBy("symbol").agg(F.max_by(F.struct("bar_date", *FEATURES), "bar_date").alias("bar"))
+    scored = predict_linear(latest.select("symbol", "bar.*"), models, "symbol", FEATURES)
+    return scored.select("symbol", "bar_date", F.col("predicted").alias("predicted_high"))
 
 
 def bars_split_by_cutoff(spark: SparkSession, root: str) -> DataFrame:

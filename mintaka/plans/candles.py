@@ -107,15 +107,16 @@ def poll_new_candles(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_late_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that landed more than 65 minutes after their window ended."""
-    polls = poll_headers(payloads(spark, root))
     lateness = (F.unix_micros("received_at") - F.col("requested_to") * 1_000_000) / F.lit(1e6)
+    # copies of a payload are identical, so the few late ones are picked before copies are dropped
+    polls = poll_headers(payloads(spark, root).filter(lateness > LATENESS_LIMIT_S))
     return polls.select(
         "poll_id",
         "symbol",
         F.timestamp_seconds("requested_to").alias("requested_to"),
         "received_at",
         lateness.alias("lateness_s"),
-    ).filter(F.col("lateness_s") > LATENESS_LIMIT_S)
+    )
 
 
 def candle_volume_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from mintaka.functions.expressions import to_integer, to_number
 from mintaka.operators import aggregates as agg
 from mintaka.operators import histograms as H
 from mintaka.session import tune
+from mintaka.sources.csv import read_plain_csv
 from mintaka.sources.tables import read_table
 
 DOUBLE_COLUMNS = ("mpg", "displacement", "horsepower", "acceleration")
@@ -21,9 +22,10 @@ ACCELERATION_DOMAIN = (10.0, 30.0)
 
 
 def typed_cars(raw: DataFrame) -> DataFrame:
-    """Numeric columns from the text ones."""
+    """Numeric columns from the text ones; other columns stay in front."""
+    texts = {*DOUBLE_COLUMNS, *INTEGER_COLUMNS}
     return raw.select(
-        "car_id",
+        *(c for c in raw.columns if c not in texts),
         to_number("mpg").alias("mpg"),
         to_integer("cylinders").alias("cylinders"),
         to_number("displacement").alias("displacement"),
@@ -39,6 +41,16 @@ def cars(spark: SparkSession, root: str) -> DataFrame:
     return typed_cars(read_table(spark, root, "cars"))
 
 
+#: Columns of the dashboard's car file, in its order.
+FILE_COLUMNS = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model-year")
+
+
+def load_cars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed car records from CSV files that each begin with a header line."""
+    schema = ", ".join(f"`{c}` string" for c in FILE_COLUMNS)
+    return typed_cars(read_plain_csv(spark, path, schema, header=True).withColumnRenamed("model-year", "model_year"))
+
+
 def cars_typed(spark: SparkSession, root: str) -> DataFrame:
     """Car records with typed numeric columns."""
     return cars(spark, root)

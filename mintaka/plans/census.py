@@ -8,18 +8,16 @@ side with accuracy and the area under the ROC curve.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.operators import classification as C
 from mintaka.operators.frames import keyed_split
-from mintaka.session import shared_dir, tune
+from mintaka.session import new_run_dir, tune
+from mintaka.sources.csv import read_plain_csv
 from mintaka.sources.tables import read_table
 
-LOG = logging.getLogger(__name__)
 
 NUMERIC = ("age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week")
 CATEGORICAL = (
@@ -48,6 +46,24 @@ def trimmed(spark: SparkSession, root: str) -> DataFrame:
     return C.trim_strings(raw(spark, root), STRINGS)
 
 
+#: Fields of the headerless census file, in its order.
+FILE_FIELDS = (
+    "age int, workclass string, fnlwgt int, education string, education_num int, marital_status string, "
+    "occupation string, relationship string, race string, sex string, capital_gain int, capital_loss int, "
+    "hours_per_week int, native_country string, income string"
+)
+
+
+def load_census_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Records of headerless census files, typed and named.
+
+    Strings lose spaces around them, and one that is then empty is null; ``?``
+    stays an ordinary value.
+    """
+    records = C.trim_strings(read_plain_csv(spark, path, FILE_FIELDS, header=False), STRINGS)
+    return records.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in STRINGS})
+
+
 def census_clean(spark: SparkSession, root: str) -> DataFrame:
     """Typed, trimmed records with empty and ``?`` values as nulls."""
     return C.unknown_to_null(trimmed(spark, root), STRINGS)
@@ -111,21 +127,17 @@ def _fit_and_score(spark: SparkSession, root: str):
 def census_income_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out records with the fitted probability of high income and the class.
 
-    The scored records are written once to the shared checkpoint folder (a
-    reliable checkpoint, which also cuts the lineage back to the fit); the
-    accuracy and ROC AUC are computed from that copy and reported in the log.
+    They are written to ``scores`` in a new folder under the session's shared
+    folder; ``metrics`` beside them holds their number, accuracy and ROC AUC.
     """
-    shared_dir(spark)
+    out = new_run_dir(spark, "census_income_classifier")
     _, scored, _ = _fit_and_score(spark, root)
-    saved = scored.select("record_id", "label", "probability", "prediction").checkpoint(eager=True)
-    acc = saved.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")).first()
-    auc = C.roc_auc(saved, "label", "probability").first()
-    LOG.info(
-        "census classifier: %d held-out records, accuracy %.4f, ROC AUC %.4f",
-        (auc["n_pos"] or 0) + (auc["n_neg"] or 0),
-        acc["accuracy"] if acc["accuracy"] is not None else float("nan"),
-        auc["auc"] if auc["auc"] is not None else float("nan"),
-    )
+    scored.select("record_id", "label", "probability", "prediction").write.parquet(f"{out}/scores")
+    saved = spark.read.parquet(f"{out}/scores")
+    accuracy = C.accuracy(saved, "label", "prediction")
+    auc = C.roc_auc(saved, "label", "probability")
+    metrics = accuracy.crossJoin(auc).select((F.col("n_pos") + F.col("n_neg")).alias("n_test"), "accuracy", "auc")
+    metrics.coalesce(1).write.parquet(f"{out}/metrics")
     return saved
 
 

@@ -15,6 +15,7 @@ from mintaka.plans.candles import POLL_RUNNING_MEANS_SQL as _SNAPSHOT_SQL
 from mintaka.session import is_directory, new_run_dir, tune
 from mintaka.sources.candles import CANDLE_FIELDS
 from mintaka.streaming import candles as S
+from mintaka.streaming import lateness
 
 PAYLOAD_FILE = "candle_payloads.parquet"
 
@@ -94,6 +95,13 @@ def candle_stream_sliding_means(spark: SparkSession, root: str) -> DataFrame:
     return S.sliding_means_from_slots(log)
 
 
+def candle_stream_late_report(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads per five minutes of landing time, and how many of them were too late."""
+    tune(spark)
+    folder, glob = landing(spark, root)
+    return lateness.late_report(spark, lateness.note_landings(spark, folder, new_run_dir(spark, "candle_lateness"), glob))
+
+
 # Equivalent SQL (DuckDB dialect): each stream's final table equals a batch
 # statement over the whole payload table.
 
@@ -155,6 +163,13 @@ SELECT symbol, window_start, count(*) AS n_candles,
 FROM starts GROUP BY symbol, window_start
 """
 
+CANDLE_STREAM_LATE_REPORT_SQL = """
+SELECT to_timestamp(epoch_us(received_at) // 300000000 * 300) AT TIME ZONE 'UTC' AS batch_start,
+       count(DISTINCT poll_id) AS n_payloads,
+       count(DISTINCT CASE WHEN epoch_us(received_at) > (requested_to + 3900) * 1000000::BIGINT THEN poll_id END) AS n_late
+FROM candle_payloads GROUP BY 1
+"""
+
 # The running-mean stream and the snapshot stream end in the same state as the
 # batch statements of all first-version candles.
 CANDLE_STREAM_MEANS_SQL = _MEANS_SQL

@@ -49,15 +49,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through the Hadoop file system API."""
+    """Write a small marker file, whole or not at all.
+
+    The text goes to a hidden file beside it first, which then takes the
+    place of ``path`` in one step.  A crash before that leaves ``path`` as it was.
+    """
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = hidden.getFileSystem(conf).create(hidden, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(hidden, target, how)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -37,6 +37,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
+def read_plain_csv(spark: SparkSession, path: str, schema: str, header: bool) -> DataFrame:
+    """CSV in which quotes are doubled inside quoted fields, which may hold line breaks and backslashes."""
+    reader = spark.read.schema(schema).option("header", header).option("escape", '"')
+    return reader.option("multiLine", True).option("lineSep", "\n").csv(path)
+
+
 def write_csv_by_key(
     df: DataFrame,
     root: str,

@@ -47,6 +47,10 @@ class CommitLog:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _names(self, fs, path) -> list[str]:
+        """Names in a folder, without hidden files that an interrupted write left."""
+        return [n for n in (st.getPath().getName() for st in fs.listStatus(path)) if not n.startswith(".")]
+
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._marker(batch_id))
 
@@ -75,7 +79,7 @@ class CommitLog:
         p, fs = self._fs(f"{self.root}/_commits")
         if not fs.exists(p):
             return []
-        entries = [st.getPath().getName() for st in fs.listStatus(p)]
+        entries = self._names(fs, p)
         manifests = {int(n[:-5]) for n in entries if n.endswith(".json")}
         folders = sorted(int(n) for n in entries if not n.endswith(".json"))
         for folder in folders:
@@ -88,8 +92,7 @@ class CommitLog:
                     self._manifests.add(folder)
                 continue
             fp, _ = self._fs(f"{self.root}/_commits/{folder:06d}")
-            for st in fs.listStatus(fp):
-                b = int(st.getPath().getName())
+            for b in map(int, self._names(fs, fp)):
                 if b not in self._seen:
                     self._seen[b] = json.loads(read_text_file(self.spark, self._marker(b)))
         return [self._seen[b] for b in sorted(self._seen) if before is None or b < before]

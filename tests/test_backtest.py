@@ -116,3 +116,39 @@ def test_targets_shift_within_each_symbol(spark):
     assert nxt[("A", datetime.date(2023, 1, 3))] == 11.0
     assert nxt[("B", datetime.date(2023, 1, 2))] == B.FILL
     assert B.with_targets(df, 1, fill=None).count() == 2
+
+
+@pytest.mark.parametrize("root", table_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
+def test_models_predictions_and_forecast_match_numpy(spark, root):
+    bars = duckdb.sql(f"SELECT DISTINCT * FROM '{root}/daily_bars.parquet'").df()
+    features = list(B.FEATURES)
+    models = B.bars_linear_models(spark, root).toPandas().set_index("symbol")
+    predicted = B.bars_predictions(spark, root).toPandas().set_index(["symbol", "bar_date"])["predicted"]
+    forecast = B.price_forecast(spark, root).toPandas().set_index("symbol")
+    fitted, forecasts = set(), set()
+
+    def fit(rows: pd.DataFrame, target: pd.Series):
+        x, y = rows[features].to_numpy(float), target.to_numpy(float)
+        beta = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
+        return y.mean() - x.mean(0) @ beta, beta
+
+    for symbol, g in bars.groupby("symbol"):
+        g = g.sort_values("bar_date")
+        whole = g[features].notna().all(axis=1)
+        train = whole & (g["bar_date"] <= pd.Timestamp(B.CUTOFF))
+        if train.any():
+            fitted.add(symbol)
+            b0, beta = fit(g[train], g["high"].shift(1).fillna(B.FILL)[train])
+            assert models.loc[symbol, "n_train"] == train.sum()
+            got = np.array([predicted[symbol, d.date()] for d in g["bar_date"]], float)
+            assert np.allclose(got, b0 + g[features].to_numpy(float) @ beta, rtol=1e-5, atol=1e-5, equal_nan=True)
+            b = models.loc[symbol, ["intercept", *(f"b_{c}" for c in features)]].to_numpy(float)
+            assert np.allclose(b[0] + g.loc[train, features].to_numpy(float) @ b[1:], got[train.to_numpy()], rtol=1e-9)
+        past = whole & (g["bar_date"] < g["bar_date"].max())
+        if past.any():
+            forecasts.add(symbol)
+            b0, beta = fit(g[past], g["high"].shift(-1)[past])
+            assert forecast.loc[symbol, "bar_date"] == g["bar_date"].iloc[-1].date()
+            want = b0 + g[features].iloc[-1].to_numpy(float) @ beta
+            assert np.isclose(forecast.loc[symbol, "predicted_high"], want, rtol=1e-5, equal_nan=True)
+    assert set(models.index) == fitted and set(forecast.index) == forecasts

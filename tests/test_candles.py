@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+from conftest import table_dirs
 from mintaka.functions.expressions import utc_date, utc_text
 from mintaka.operators import candles as ops
+from mintaka.plans import candles as jobs
 from mintaka.sources.candles import PAYLOAD_SCHEMA, explode_candles, poll_headers, quarantine
 
 T0 = 1_700_000_040  # a minute boundary
@@ -108,3 +110,10 @@ def test_edge_candles_rank_by_time(spark):
     assert sorted(r.rank for r in first) == list(range(1, 11))
     assert min(sec(r.ts) for r in first) == T0
     assert {r.rank for r in last if sec(r.ts) == t[-1]} == {1}
+
+
+def test_previews_come_in_order_of_time(spark):
+    root = table_dirs()[0]
+    for job in (jobs.first_candles, jobs.last_candles):
+        rows = [(r["symbol"], r["ts"]) for r in job(spark, root).collect()]
+        assert rows == sorted(rows) and len(rows) > 10

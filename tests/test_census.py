@@ -91,3 +91,24 @@ def test_auc_counts_ties_half(spark):
     lab2 = rng.integers(0, 2, 500).tolist()
     df2 = spark.createDataFrame(list(zip(cont, lab2)), "s double, y int")
     assert roc_auc(df2, "y", "s", buckets=16).first().auc == pytest.approx(brute_auc(cont, lab2), abs=1e-12)
+
+
+def test_classifier_reports_accuracy_and_auc_beside_its_scores(spark):
+    scored = P.census_income_classifier(spark, f"{data_dir()}/sf0.01")
+    folder = scored.inputFiles()[0].rsplit("/", 2)[0]
+    (metrics,) = spark.read.parquet(f"{folder}/metrics").collect()
+    rows = scored.toPandas()
+    assert metrics["n_test"] == len(rows)
+    assert metrics["accuracy"] == pytest.approx((rows["label"] == rows["prediction"]).mean())
+    p, q = (rows.loc[rows["label"] == x, "probability"].to_numpy() for x in (1, 0))
+    assert metrics["auc"] == pytest.approx(((p[:, None] > q).mean() + (p[:, None] >= q).mean()) / 2)
+
+
+def test_census_file_with_awkward_texts(spark, scratch_dir):
+    # made-up records: quotes, a comma, a line break, spaces, an empty and an unknown value
+    with open(f"{scratch_dir}/a.csv", "w") as f:
+        f.write('39,"a ""b"", c\\",77516,,13,"two\nlines",?,"  ",x,y,1,0,40,z,<=50K\n,,,,,,,,,,,,,,\n')
+    got = P.load_census_csv(spark, scratch_dir).collect()
+    assert len(got) == 2 and all(v is None for v in got[1])
+    r = got[0]
+    assert (r.age, r.fnlwgt, r.education, r.marital_status, r.occupation, r.relationship) == (39, 77516, None, "two\nlines", "?", None)

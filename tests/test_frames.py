@@ -85,3 +85,15 @@ def test_bucketed_shift_crosses_bucket_edges(spark):
             assert got_p[("A", d)] == (float(a[i - 1]) if i else None)
             assert got_n[("A", d)] == (float(a[i + 1]) if i + 1 < len(a) else None)
         assert got_p[("B", 3)] is None and got_n[("B", 3)] is None
+
+
+def test_a_null_neighbour_stays_null(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("A", 1, 5.0), ("A", 2, None), ("A", 3, 7.0), ("A", 4, 8.0)], "k string, t int, v double")
+    for width in (1, 2, 4, 100):
+        for periods, want in ((1, [None, 5.0, None, 7.0]), (-1, [None, 7.0, 8.0, None])):
+            got = P.shift_by_bucket(df, "v", ["k"], "t", F.floor(F.col("t") / width), periods, "p").orderBy("t").collect()
+            assert [r.p for r in got] == want
+            plain = df.withColumn("p", P.shift_column("v", ["k"], "t", periods)).orderBy("t").collect()
+            assert [r.p for r in plain] == want

@@ -29,6 +29,7 @@ CASES = [
     (streams, "candle_stream_means"),
     (streams, "candle_snapshot_stream"),
     (streams, "candle_stream_sliding_means"),
+    (streams, "candle_stream_late_report"),
     (bars, "bars_previous_high"),
     (bars, "bars_split_by_cutoff"),
     (bars, "daily_bars_range"),

@@ -151,3 +151,38 @@ def test_restart_with_small_marker_folders(spark, scratch_dir, monkeypatch):
 
     monkeypatch.setattr(CommitLog, "FOLDER_SIZE", 2)
     test_ingest_survives_restart_and_replay(spark, scratch_dir)
+
+
+def test_a_torn_marker_neither_loses_nor_repeats_a_batch(spark, scratch_dir):
+    """A crash while the marker is written leaves the batch open; the replay commits it once."""
+    from mintaka import session
+    from mintaka.streaming.commits import CommitLog
+
+    root = os.path.join(scratch_dir, "log")
+    log = CommitLog(spark, root)
+    log.commit(0, "first", {})
+    folder = os.path.join(root, "_commits", "000000")
+    with open(os.path.join(folder, ".000000000001.torn"), "w") as f:
+        f.write('{"att')  # made-up remains of an interrupted write
+    fresh = CommitLog(spark, root)
+    assert not fresh.is_committed(1) and [m["attempt"] for m in fresh.markers()] == ["first"]
+    fresh.commit(1, "second", {})
+    assert [m["attempt"] for m in CommitLog(spark, root).markers()] == ["first", "second"]
+    path = os.path.join(scratch_dir, "pointer")
+    for text in ("one", "two"):
+        session.write_text_file(spark, path, text)
+        assert session.read_text_file(spark, path) == text
+
+
+def test_lateness_notes_survive_a_restart(spark, scratch_dir):
+    from mintaka.plans.streams import CANDLE_STREAM_LATE_REPORT_SQL
+    from mintaka.streaming import lateness
+    from oracle import compare
+
+    root = table_dirs()[0]
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    land_files(root, landing, 4)
+    for _ in range(2):
+        notes = lateness.note_landings(spark, landing, os.path.join(scratch_dir, "late"), files_per_batch=1)
+    assert not compare(lateness.late_report(spark, notes), CANDLE_STREAM_LATE_REPORT_SQL, root)
