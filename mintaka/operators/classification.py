@@ -114,7 +114,7 @@ def fit_logistic(train: DataFrame, features: str = "features", label: str = "lab
     return lr.fit(train)
 
 
-def classify(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
+def classify(model: LogisticRegressionModel | PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` of label 1 and the predicted class (1 when above 0.5)."""
     scored = model.transform(df)
     p1 = vector_to_array("probability")[1]

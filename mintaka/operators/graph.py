@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintaka.session import new_run_dir
+
 
 def resolve_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Every link with both endpoints' names and groups (null for a dangling id)."""
@@ -103,3 +105,57 @@ def describe(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.col("n_one_neighbour").cast("bigint"),
         F.col("max_degree").cast("bigint"),
     )
+
+
+def node_importance(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``node_id, importance``: a node matters if it is strongly linked to nodes that matter.
+
+    Importance is where a walker is found who follows links in proportion to
+    their weight and starts again at a random node with probability
+    ``1 - damping``, or where no link leads on; it adds up to 1.  Links count
+    in both directions, without loops, ends that name no node, and weights of
+    zero or less.  Because the graph is undirected, Chebyshev's weighting of
+    each round with the last two needs about a third of the plain rounds; they
+    end when no node moves by more than ``tolerance`` of its value.  Every
+    round is written to the session's shared folder, so none is repeated.
+    """
+    spark = nodes.sparkSession
+    folder = new_run_dir(spark, "node_importance")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    ids = nodes.select("node_id").distinct()
+    valid = links.filter((F.col("source") != F.col("target")) & (F.col("value") > 0)).select(
+        F.col("source").alias("a"), F.col("target").alias("b"), F.col("value").cast("double").alias("w")
+    )
+    known = valid.join(ids.withColumnRenamed("node_id", "a"), "a", "left_semi").join(
+        ids.withColumnRenamed("node_id", "b"), "b", "left_semi"
+    )
+    both = known.unionByName(known.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    pairs = both.groupBy("a", "b").agg(F.sum("w").alias("w"))
+    weights = pairs.groupBy("a").agg(F.sum("w").alias("out"))
+    shares = written(pairs.join(weights, "a").select("a", "b", (F.col("w") / F.col("out")).alias("share")), "shares")
+    n = ids.count()
+    if not n:
+        return ids.withColumn("importance", F.lit(0.0))
+    state = ids.select("node_id", F.lit(1.0 / n).alias("r"), F.lit(0.0).alias("before"))
+    # A walker at a lone node starts again anywhere, as all do at times: leaving that
+    # out scales every value alike, so one division at the end puts it right.
+    omega, moved, rounds = 1.0, 1.0, 0
+    while moved > tolerance:
+        rounds += 1
+        given = (
+            shares.join(state, shares["a"] == state["node_id"])
+            .groupBy(F.col("b").alias("node_id"))
+            .agg(F.sum(F.col("share") * F.col("r")).alias("given"))
+        )
+        plain = F.lit((1 - damping) / n) + damping * F.coalesce("given", F.lit(0.0))
+        new = omega * (plain - F.col("before")) + F.col("before")
+        moves = state.join(given, "node_id", "left").select("node_id", new.alias("r"), F.col("r").alias("before"))
+        state = written(moves, f"round_{rounds}")
+        moved = state.agg(F.max(F.abs(F.col("r") - F.col("before")) / F.col("r"))).first()[0]
+        omega = 2 / (2 - damping**2) if omega == 1.0 else 1 / (1 - damping**2 * omega / 4)
+    total = state.agg(F.sum("r")).first()[0]
+    return state.select("node_id", (F.col("r") / total).alias("importance"))

@@ -8,6 +8,7 @@ side with accuracy and the area under the ROC curve.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +142,19 @@ def census_income_classifier(spark: SparkSession, root: str) -> DataFrame:
     return saved
 
 
+def census_saved_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with complete numbers, scored by a saved model of all labelled records.
+
+    Encoders and regression are saved as one pipeline in a new folder under
+    the session's shared folder, and the scores come from what is loaded again.
+    """
+    path = new_run_dir(spark, "census_model")
+    feats, encoders = encoded(spark, root)
+    PipelineModel([*encoders.stages, C.fit_logistic(feats.select("features", "label"))]).save(path)
+    records = trimmed(spark, root).dropna(subset=list(NUMERIC)).select("record_id", *NUMERIC, *CATEGORICAL)
+    return C.classify(PipelineModel.load(path), records).select("record_id", "probability", "prediction")
+
+
 def census_logistic_model(spark: SparkSession, root: str) -> DataFrame:
     """Intercept and coefficient per feature slot of the fitted classifier."""
     model, _, feats = _fit_and_score(spark, root)

@@ -21,6 +21,12 @@ def graph_edges_resolved(spark: SparkSession, root: str) -> DataFrame:
     return G.resolve_edges(*_graph(spark, root))
 
 
+def node_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Every node with its name and its importance by weighted links."""
+    nodes, links = _graph(spark, root)
+    return nodes.select("node_id", "name").join(G.node_importance(nodes, links), "node_id")
+
+
 def group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Members per node group, flagging the largest and smallest groups."""
     nodes, _ = _graph(spark, root)

@@ -112,3 +112,16 @@ def test_census_file_with_awkward_texts(spark, scratch_dir):
     assert len(got) == 2 and all(v is None for v in got[1])
     r = got[0]
     assert (r.age, r.fnlwgt, r.education, r.marital_status, r.occupation, r.relationship) == (39, 77516, None, "two\nlines", "?", None)
+
+
+def test_saved_model_scores_every_complete_record(spark):
+    root = f"{data_dir()}/sf0.1"
+    got = P.census_saved_model_scores(spark, root).toPandas().set_index("record_id")
+    records = P.trimmed(spark, root).toPandas().set_index("record_id")
+    assert sorted(got.index) == sorted(records.index[records[list(P.NUMERIC)].notna().all(axis=1)])
+    assert got["prediction"].tolist() == [float(p > 0.5) for p in got["probability"]]
+    income = records["income"].reindex(got.index)
+    right = (got["prediction"] == 1.0) == (income == ">50K")
+    assert right[income.notna()].mean() > 0.8
+    same = records.drop(columns="income").reindex(got.index).astype(str).agg("|".join, axis=1)
+    assert (got.groupby(same.to_numpy())["probability"].nunique() == 1).all()
