@@ -12,7 +12,6 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +37,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for the text of a byte-level BPE ``tokenizer.json`` whose ids follow its merges."""
     model = json.loads(vocabulary)

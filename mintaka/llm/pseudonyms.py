@@ -10,7 +10,7 @@ texts keep their length.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -176,19 +176,20 @@ KINDS: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
-@lru_cache(maxsize=1 << 16)
 def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     """The pseudonym of a value, or None if it isn't a valid one of its kind."""
     return KINDS[kind](found, key)
 
 
-def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
+def pseudonymised(
+    text: str, key: bytes, look_up: Callable[[str, str, bytes], str | None] = pseudonym
+) -> tuple[str, int]:
     """The text with every valid value replaced, and how many there were."""
     count = 0
 
     def replace(m: re.Match) -> str:
         nonlocal count
-        new = pseudonym(m.lastgroup, m[0], key)
+        new = look_up(m.lastgroup, m[0], key)
         count += new is not None
         return m[0] if new is None else new
 
@@ -206,7 +207,9 @@ def with_pseudonyms(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     """
 
     @F.pandas_udf("string")
-    def replaced(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: pseudonymised(x, key)[0], na_action="ignore")
+    def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        remembered = lru_cache(maxsize=1 << 16)(pseudonym)
+        for texts in batches:
+            yield texts.map(lambda x: pseudonymised(x, key, remembered)[0], na_action="ignore")
 
     return docs.select(*(replaced(docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -128,7 +128,7 @@ def close_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     # each fingerprint grows to over a hundred rows, so they are spread over all tasks first
     tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fps.select("fp").distinct().repartition(tasks, "fp")
+    spread = fps.select("fp").distinct().repartition(tasks)
     variants = spread.select("fp", F.explode(_variants("fp")).alias("variant"))
     return (
         variants.repartition("variant")
