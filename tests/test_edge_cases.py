@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from mintaka.functions.expressions import relative_error
 from mintaka.operators.aggregates import count_by, extreme_groups, flag_extremes
-from mintaka.operators.clustering import project_2d
+from mintaka.operators.clustering import principal_axes, project_2d
 from mintaka.sources.csv import read_csv_table
 
 
@@ -34,7 +34,7 @@ def test_projection_of_points_on_a_line_far_from_the_origin(spark):
     t = rng.normal(size=200)
     pts = 1e6 + np.outer(t, direction)  # far from the origin, all on one line
     df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "point_id long, vec array<double>")
-    got = {r.point_id: (r.x, r.y) for r in project_2d(df).collect()}
+    got = {r.point_id: (r.x, r.y) for r in project_2d(df, principal_axes(df), {0: [0.0] * 20}, 2).collect()}
     x = np.array([got[i][0] for i in range(200)])
     y = np.array([got[i][1] for i in range(200)])
     centred = t - t.mean()
