@@ -36,10 +36,28 @@ FINDER = re.compile(
     | (?P<phone> (?<![\w+]) \+\d{1,3} [ .-]? (?:\(\d{1,4}\)|\d{1,4}) (?:[ .-]?\d{2,4}){2,4} (?!\w)
         | (?<!\w) \(\d{3}\)\ ?\d{3}-\d{4} (?!\w) | (?<![\w.-]) \d{3}(?P<dash>[.-])\d{3}(?P=dash)\d{4} (?![\w-]) )
     | (?P<ip> (?<![\w.]) \d{1,3} (?:\.\d{1,3}){3} (?!\w|\.\d) )
-    | (?P<card> (?<![\w-]) \d (?:[ -]?\d){12,18} (?![\w-]) )
     """.replace(r"\d", "[0-9]"),
     re.VERBOSE,
 )
+#: Groups of digits in a row; a card number may have other numbers beside it.
+DIGIT_ROW = re.compile(r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,}(?![\w-])")
+CARD_DIGITS = range(13, 20)
+#: How card numbers are grouped, by the digits of each group.
+CARD_LAYOUTS = {(n,) for n in CARD_DIGITS} | {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3, 3), (6, 13), (8, 8)}
+#: No payment card begins with 0, 1, 20 or 21, but rows of years and small numbers do.
+CARD_START = re.compile("2[2-9]|[3-9]")
+#: Characters of an account number in each country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 #: Every value holds one of these; lines without them are passed over.
 HINT = re.compile("[@=0-9]")
 
@@ -181,22 +199,67 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return KINDS[kind](found, key)
 
 
+def _iban_ends(found: str) -> list[int]:
+    """Where an account number may end in ``found``: at its country's length, or with all of it if that isn't known."""
+    length = IBAN_LENGTHS.get(found[:2])
+    ends = [m.end() for m in re.finditer(r"\w+", found)]
+    return [e for e in ends if e - found.count(" ", 0, e) == length] if length else ends[-1:]
+
+
+def _card_spans(row: str) -> list[tuple[int, int]]:
+    """Where card numbers may lie in a row of digit groups, the likeliest first.
+
+    Numbers grouped as on cards come before the row as a whole, long ones
+    before short ones.
+    """
+    groups = [m.span() for m in re.finditer("[0-9]+", row)]
+    spans = []
+    for i, (start, _) in enumerate(groups):
+        layout = ()
+        for a, end in groups[i : i + max(map(len, CARD_LAYOUTS))]:
+            layout += (end - a,)
+            if layout in CARD_LAYOUTS and (len(layout) == 1 or CARD_START.match(row, start)):
+                spans.append((-sum(layout), start, end))
+    whole = [(0, len(row))] if sum(b - a for a, b in groups) in CARD_DIGITS else []
+    return [(start, end) for _, start, end in sorted(spans)] + whole
+
+
 def pseudonymised(
     text: str, key: bytes, look_up: Callable[[str, str, bytes], str | None] = pseudonym
 ) -> tuple[str, int]:
     """The text with every valid value replaced, and how many there were."""
-    count = 0
 
-    def replace(m: re.Match) -> str:
-        nonlocal count
-        new = look_up(m.lastgroup, m[0], key)
-        count += new is not None
-        return m[0] if new is None else new
+    def values(line: str) -> list[tuple[int, int, str]]:
+        """(start, end, pseudonym) of every value, in order."""
+        out, at = [], 0
+        while m := FINDER.search(line, at):
+            at = m.start() + 1
+            for end in _iban_ends(m[0]) if m.lastgroup == "iban" else (len(m[0]),):
+                new = look_up(m.lastgroup, m[0][:end], key)
+                if new is not None:
+                    at = m.start() + end
+                    out.append((m.start(), at, new))
+                    break
+        cards = []
+        for start, end in zip([0, *(x[1] for x in out)], [*(x[0] for x in out), len(line)]):
+            for m in DIGIT_ROW.finditer(line, start, end):
+                taken: list[tuple[int, int]] = []
+                for a, b in _card_spans(m[0]):
+                    if all(b <= c or d <= a for c, d in taken) and (new := look_up("card", m[0][a:b], key)) is not None:
+                        taken.append((a, b))
+                        cards.append((m.start() + a, m.start() + b, new))
+        return sorted(out + cards)
 
+    count = 0
     lines = text.split("\n")
     for i, line in enumerate(lines):
-        if HINT.search(line):
-            lines[i] = FINDER.sub(replace, line)
+        if HINT.search(line) and (found := values(line)):
+            count += len(found)
+            parts, at = [], 0
+            for start, end, new in found:
+                parts += (line[at:start], new)
+                at = end
+            lines[i] = "".join(parts) + line[at:]
     return "\n".join(lines), count
 
 

@@ -43,6 +43,24 @@ def test_values_change_within_their_format(shape, value):
     assert pseudonymised(value, b"another key")[0] != new
 
 
+@pytest.mark.parametrize("value,text", [
+    ("4111 1111 1111 1111", "{} 123"), ("4111 1111 1111 1111", "{} 12/27"), ("4111 1111 1111 1111", "12 {}"),
+    ("4111-1111-1111-1111", "{}-12345"), ("4111111111111111", "7 {} 123 2024"), ("3782 822463 10005", "no. 44 {} 1234"),
+    ("4111 1111 1111 1111", "1 2 3 {} 5 6 7 8 9"), ("ES91 2100 0418 4502 0005 1332", "{} BIC"), ("AT61 1904 3002 3457 3201", "{} EUR 20"),
+    ("SE45 5000 0000 0583 9825 7466", "{} SWIFT"), ("ES9121000418450200051332", "{} BIC"), ("BE68 5390 0754 7034", "AB12 {} BANK"),
+])
+def test_values_beside_other_numbers_and_words(value, text):
+    new, count = pseudonymised(text.format(value), KEY)
+    assert count == 1 and new == text.format(pseudonymised(value, KEY)[0]) != text.format(value)
+
+
+def test_several_values_in_one_row():
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004"]
+    rest = ["1984-02-29", "192.168.0.17", "078-05-1120"]
+    new, count = pseudonymised(" ".join([*cards, *rest]), KEY)
+    assert count == 5 and new == " ".join(pseudonymised(x, KEY)[0] for x in [*cards, *rest])
+
+
 def test_check_digits_and_calendar_hold():
     for i in range(200):
         number = f"{i:015d}"
@@ -55,6 +73,7 @@ def test_check_digits_and_calendar_hold():
 @pytest.mark.parametrize("text", [
     "", "no values here", "4111 1111 1111 1112 fails its check digit", "2023-02-30 is no day", "999.1.1.1", "version 1.2.3",
     "GB00 WEST 1234 5698 7654 32", "12 of 40 people", "a = b @ c", "section 12.5.2024.7",
+    " ".join(map(str, range(1990, 2030))), "ES00 2100 0418 4502 0005 1332 BIC",
 ])
 def test_other_text_stays(text):
     assert pseudonymised(text, KEY) == (text, 0)
