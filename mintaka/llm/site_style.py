@@ -43,6 +43,15 @@ ROLES = re.compile(
     r"|(?:^|\s)(?:(?:main|page|site|top)[_-]?)?header(?=$|\s)",
     re.IGNORECASE,
 )
+#: Class names that say what an element has beside or in it, not what it is: has-sidebar, page-with-nav.
+BESIDE = re.compile(r"(?<!\S)(?:\S+[_-])?(?:has|hide|no|show|with|without)[_-]\S+", re.IGNORECASE)
+#: Longer names with a part of the layout in them may be that part or a wrapper around the page: content-sidebar-wrap.
+LAYOUT = re.compile(
+    r"(?<!\S)(?:\S+[_-])?(?:banner|footer|header|masthead|menu|nav|navbar|navigation|sidebar|toolbar)(?:[_-]\S+)?(?!\S)",
+    re.IGNORECASE,
+)
+#: How sure it is that an element holds no main text; an article inside ends the doubtful kinds.
+CLEAN, FORM, WRAPPER, SURE = range(4)
 #: Articles that are not the page's own: a reader's comment, an advert, a link to another page.
 OTHER_ARTICLES = re.compile(
     r"(?:^|\s)(?:(?:div-)?comment(?:-body|-\d+)?|reply|ads?|advert|promo|related|sponsored|teaser)(?=$|\s)", re.IGNORECASE
@@ -55,19 +64,35 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+def _noise(name: str, names: str, in_article: bool) -> int:
+    """What an element's own name, classes, id and role say about it."""
+    if name in NOISE and name != "form" and not (name == "header" and in_article):
+        return SURE
+    if names and name in MAIN:
+        return SURE if OTHER_ARTICLES.search(names) else CLEAN
+    if names and name not in ("html", "body") and ROLES.search(names := BESIDE.sub("", names)):
+        compound = lambda m: "" if re.search("[_-]", m[0]) else m[0]
+        return SURE if ROLES.search(LAYOUT.sub(compound, names)) else WRAPPER
+    return FORM if name == "form" else CLEAN
+
+
 def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     """(path, whether in an article, text) of every block that isn't noise by its element or class.
 
-    Character references are decoded and white space becomes single spaces.
+    An article inside a form or a layout wrapper counts; other text there is
+    taken only if the page has no more.  Character references are decoded and
+    white space becomes single spaces.
     """
-    blocks, words = [], []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    blocks, doubtful, words = [], [], []
+    # name, path, noise, whether in an article, whether that is surely the page's own
+    stack: list[tuple[str, str, int, bool, bool]] = [("", "", CLEAN, False, False)]
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
-        if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], stack[-1][3], text))
+        _, path, noise, _, own = stack[-1]
+        if text and noise != SURE:
+            (doubtful if noise else blocks).append((path, own, text))
 
     at, html = 0, html or ""
     for m in MARKUP.finditer(html):
@@ -90,19 +115,17 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
                     break
         if not m[2] and name not in VOID:
             names = " ".join(a or b or c for _, a, b, c in NAMES.findall(m[4])) if "=" in m[4] else ""
-            _, path, noise, main = stack[-1]
-            known = OTHER_ARTICLES if name in MAIN else ROLES
-            noise = (
-                noise
-                or (name in NOISE and not (name == "header" and main))
-                or (name not in ("html", "body") and bool(names and known.search(names)))
-            )
-            main = main or name in MAIN
+            _, path, noise, article, own = stack[-1]
+            found = _noise(name, names, article)
+            if name in MAIN and found == CLEAN and noise != SURE:
+                own = own or noise != WRAPPER or name == "main"
+                article, noise = True, CLEAN
+            noise = max(noise, found)
             step = name + "".join(f".{x}" for x in re.sub(r"\d+", "0", names).split())
-            stack.append((name, f"{path}/{step}", noise, main))
+            stack.append((name, f"{path}/{step}", noise, article, own))
     words.append(html[at:])
     flush()
-    return blocks
+    return blocks or doubtful
 
 
 def _parsed(pages: DataFrame) -> DataFrame:

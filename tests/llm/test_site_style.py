@@ -40,6 +40,22 @@ def test_what_comes_back_on_every_page_of_a_host_goes(spark):
     assert all(got[100 + i] == f"Best stories of the web\n\nWords of page {i}" for i in range(2)), "two pages show no style"
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div class="content has-sidebar"><article><p>Story</p></article><div class="sidebar">Links</div></div>', "Story"),
+    ('<div class="content has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>', "Story"),
+    ('<div class="page-with-nav"><nav>Menu</nav><main><p>Story</p></main></div>', "Story"),
+    ('<div class="content-sidebar-wrap"><div>Links</div><article><p>Story</p></article></div>', "Story"),
+    ('<main><div class="content-sidebar-wrap"><article><p>Story</p></article></div></main>', "Story"),
+    ('<form id="page"><div>Top</div><article><p>Story</p><form>Your name</form></article></form>', "Story"),
+    ('<form id="page"><nav>Menu</nav><p>Story</p></form>', "Story"),
+    ('<article>Story</article><div id="comments"><article>Nice!</article></div><aside><article>More</article></aside>', "Story"),
+    ('<article>Story</article><div class="sidebar-right"><article>More</article></div>', "Story"),
+])
+def test_wrappers_around_an_article(html, text):
+    blocks = site_style.text_blocks(f"<html><body>{html}</body></html>")
+    assert [t for _, main, t in blocks if main or not any(b[1] for b in blocks)] == [text]
+
+
 @pytest.mark.parametrize("root", table_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
 def test_every_page_has_its_row(spark, root):
     pages = pd.read_parquet(f"{root}/pages.parquet")
