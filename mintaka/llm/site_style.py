@@ -2,10 +2,11 @@
 
 The pages of one host share their templates.  Their element trees are laid
 over each other: a node of the site's tree is a path of elements with their
-classes.  A node whose texts come back on page after page carries little
-information, measured by the entropy of each text over the host's pages;
-such branches are cut from every page, besides those whose element or class
-says what they are (menus, adverts, forms ...).
+classes, and each text at a path is a content node below it.  What comes
+back on page after page carries little information, measured by its entropy
+over the host's pages; such content nodes are cut from every page
+besides articles.  Elements and classes that say what they are (menus,
+adverts, articles ...) are a further sign.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintaka.llm.durable import written
 
-#: Nodes below this importance are cut; only nodes on this many pages or more are judged.
+#: Nodes below this importance are cut; only hosts and paths with this many pages or more are judged.
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5
 
@@ -145,44 +146,65 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return kept.mapInPandas(parse, schema).select("page_id", "url", host.alias("host"), "blocks")
 
 
-def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, cut): the paths of each host's tree whose texts keep coming back.
+def _body(blocks: Column) -> Column:
+    """The blocks of the page's article, or all if it has none."""
+    main = F.filter(blocks, lambda b: b["main"])
+    return F.when(F.size(main) > 0, main).otherwise(blocks)
+
+
+def _node(block: Column) -> Column:
+    return F.xxhash64(block["path"], block["text"])
+
 
-    A text on c of a node's m pages has entropy log c / log m; a node's
-    importance is one less the mean entropy of the texts on its pages.
+def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, cut): the content nodes of each host's tree that keep coming back.
+
+    A content node is a text at a path.  On c of its host's m pages it has
+    importance 1 - log c / log m.  A path's importance is one less the mean
+    entropy of its texts over the path's pages.  Outside of articles a text
+    also goes if the mean of its own and its path's importance is too low.
+    Pages with the same text count once, so copies of an article don't make
+    it a notice.
     """
-    texts = (
-        parsed.select("host", F.explode(F.array_distinct("blocks")).alias("b"))
-        .where("not b.main")
-        .groupBy("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("text"))
-        .agg(F.count(F.lit(1)).alias("c"))
+    nodes = F.transform("blocks", lambda b: F.struct(F.xxhash64("host", b["path"]).alias("path"), b["main"].alias("main"), _node(b).alias("node")))
+    pages = written(
+        parsed.select("host", F.xxhash64(F.transform(_body(F.col("blocks")), lambda b: b["text"])).alias("body"), F.array_distinct(nodes).alias("nodes"))
+        .groupBy("host", "body").agg(F.first("nodes").alias("nodes")),
+        "site_style_tree",
+    )
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(F.col("host_pages") >= min_pages)
+    again = (
+        pages.select(F.explode("nodes").alias("n")).groupBy("n.path", "n.node").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+    )
+    texts_at = F.transform(
+        F.array_distinct(F.transform("nodes", lambda n: F.struct(n["path"], n["main"]))),
+        lambda p: F.struct(p["path"], p["main"], F.size(F.filter("nodes", lambda n: n["path"] == p["path"])).alias("texts")),
     )
-    pages = (
-        parsed.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: b["path"]))).alias("path"))
-        .groupBy("host", "path").agg(F.count(F.lit(1)).alias("m"))
+    paths = (
+        pages.select("host", F.explode(texts_at).alias("p")).groupBy("host", "p.path", "p.main")
+        .agg(F.count(F.lit(1)).alias("m"), F.sum("p.texts").alias("texts"))
+        .join(again.groupBy("path").agg(F.sum(F.col("c") * F.log("c")).alias("entropy")), "path")
     )
+    own = 1 - F.log("c") / F.log("host_pages")
+    of_path = F.when(F.col("m") >= min_pages, 1 - F.col("entropy") / F.log("m") / F.col("texts")).otherwise(1.0)
+    importance = F.when(F.col("main"), own).otherwise(F.least(own, (own + of_path) / 2))
     return (
-        texts.join(pages.where(F.col("m") >= min_pages), ["host", "path"])
-        .groupBy("host", "path")
-        .agg((1 - F.sum(F.col("c") * F.log("c") / F.log("m")) / F.sum("c")).alias("importance"))
-        .where(F.col("importance") < min_importance)
-        .groupBy("host").agg(F.collect_set("path").alias("cut"))
+        again.join(paths.join(hosts, "host"), "path").where(~F.col("main") & (importance < min_importance))
+        .groupBy("host").agg(F.collect_set("node").alias("cut"))
     )
 
 
 def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
     """(page_id, url, text) of every page: its article's blocks, an empty line between them.
 
-    Pages with an article or main element give what lies in it; others give
-    all blocks that are left.  Null and empty pages give an empty text; a
-    null url is a host of its own; repeated rows each get their row.  Only
-    page_id, url and html are read.
+    Pages with an article or main element give what lies in it, others all
+    blocks; texts that keep coming back on the host are left out of these.
+    Null and empty pages give an empty text; a null url is a host of its own;
+    repeated rows each get their row.  Only page_id, url and html are read.
     """
     parsed = _parsed(pages)  # twice: reading pages again takes less disk than keeping all blocks
     cut = written(unimportant_nodes(parsed, min_importance, min_pages), "site_style")
-    body = F.filter("blocks", lambda b: b["main"])
-    left = parsed.select("page_id", "url", "host", F.when(F.size(body) > 0, body).otherwise(F.col("blocks")).alias("blocks"))
-    important = lambda b: b["main"] | ~F.coalesce(F.array_contains("cut", b["path"]), F.lit(False))
-    return left.join(cut, "host", "left").select(
+    important = lambda b: ~F.coalesce(F.array_contains("cut", _node(b)), F.lit(False))
+    return parsed.select("page_id", "url", "host", _body(F.col("blocks")).alias("blocks")).join(cut, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(F.filter("blocks", important), lambda b: b["text"]), "\n\n").alias("text")
     )

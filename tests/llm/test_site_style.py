@@ -40,6 +40,23 @@ def test_what_comes_back_on_every_page_of_a_host_goes(spark):
     assert all(got[100 + i] == f"Best stories of the web\n\nWords of page {i}" for i in range(2)), "two pages show no style"
 
 
+def texts(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, "https://one.example/", f"<html><body>{x}</body></html>") for i, x in enumerate(bodies)]
+    got = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+@pytest.mark.parametrize("unique", [1, 6])
+def test_notices_go_and_unique_texts_at_their_path_stay(spark, unique):
+    stories = [[f"Story {i} part {k}" for k in range(unique)] for i in range(12)]
+    bodies = ["".join(f"<p>{x}</p>" for x in ["Stay with us", *story, "Read on", "All rights"]) for story in stories]
+    assert texts(spark, bodies) == ["\n\n".join(story) for story in stories]
+
+
+def test_copies_of_an_article_are_no_notice(spark):
+    assert texts(spark, ["<article><p>One</p><p>Two</p></article>"] * 12 + [f"<article>{i}</article>" for i in range(8)])[0] == "One\n\nTwo"
+
+
 @pytest.mark.parametrize("html,text", [
     ('<div class="content has-sidebar"><article><p>Story</p></article><div class="sidebar">Links</div></div>', "Story"),
     ('<div class="content has-sidebar"><p>Story</p><div class="sidebar">Links</div></div>', "Story"),
