@@ -4,8 +4,8 @@ The pages of one host share their templates.  Their element trees are laid
 over each other: a node of the site's tree is a path of elements with their
 classes, and each text at a path is a content node below it.  What comes
 back on page after page carries little information, measured by its entropy
-over the host's pages; such content nodes are cut from every page
-besides articles.  Elements and classes that say what they are (menus,
+over the host's pages; such content nodes are cut from every page, also
+inside articles.  Elements and classes that say what they are (menus,
 adverts, articles ...) are a further sign.
 """
 
@@ -189,7 +189,7 @@ def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE,
     of_path = F.when(F.col("m") >= min_pages, 1 - F.col("entropy") / F.log("m") / F.col("texts")).otherwise(1.0)
     importance = F.when(F.col("main"), own).otherwise(F.least(own, (own + of_path) / 2))
     return (
-        again.join(paths.join(hosts, "host"), "path").where(~F.col("main") & (importance < min_importance))
+        again.join(paths.join(hosts, "host"), "path").where(importance < min_importance)
         .groupBy("host").agg(F.collect_set("node").alias("cut"))
     )
 
@@ -198,7 +198,7 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_page
     """(page_id, url, text) of every page: its article's blocks, an empty line between them.
 
     Pages with an article or main element give what lies in it, others all
-    blocks; texts that keep coming back on the host are left out of these.
+    blocks; texts that keep coming back on the host are left out of both.
     Null and empty pages give an empty text; a null url is a host of its own;
     repeated rows each get their row.  Only page_id, url and html are read.
     """

@@ -46,6 +46,12 @@ def texts(spark, bodies: list[str]) -> list[str]:
     return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_notices_inside_articles_go(spark, element):
+    bodies = [f'<{element}><p>Story {i}</p><div class="x">Stay with us</div><p>Read on</p></{element}>' for i in range(12)]
+    assert texts(spark, bodies) == [f"Story {i}" for i in range(12)]
+
+
 @pytest.mark.parametrize("unique", [1, 6])
 def test_notices_go_and_unique_texts_at_their_path_stay(spark, unique):
     stories = [[f"Story {i} part {k}" for k in range(unique)] for i in range(12)]
