@@ -5,7 +5,8 @@ that a notice also has votes for a diagonal: its place in the document less
 its place in the notice.  A notice quoted word for word puts all votes on
 one diagonal; words added or left out move the rest to a neighbouring one.
 So neighbouring diagonals are merged, and a span counts if enough of the
-notice lies in it.
+notice lies in it, with words that tell it from similar notices of other
+licences.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
     "This is free and unencumbered software released into the public domain": "unlicense",
     "This work is licensed under a Creative Commons Attribution NonCommercial": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution Non Commercial": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution ShareAlike": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution Share Alike": "cc-by-sa",
 }
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -61,17 +64,25 @@ def _template_words(text: str) -> list[str]:
     return [w for w in re.split(SEPARATORS, text.lower()) if w]
 
 
-def template_runs(phrases: Mapping[str, str], notices: Mapping[str, str]) -> list[tuple[str, int, int, str, bool, int]]:
-    """(run, its place, template number, label, whether word for word, runs in all) of every template."""
-    out = []
-    for number, (text, label, exact) in enumerate(
-        [(t, x, True) for t, x in phrases.items()] + [(t, x, False) for t, x in notices.items()]
-    ):
+def template_runs(phrases: Mapping[str, str], notices: Mapping[str, str]) -> list[tuple[str, int, int, str, bool, int, bool]]:
+    """(run, its place, template number, label, whether word for word, runs in all, whether telling) of every template.
+
+    A run is telling if no similar notice of another label has it.
+    """
+    templates = []
+    for text, label, exact in [(t, x, True) for t, x in phrases.items()] + [(t, x, False) for t, x in notices.items()]:
         words = _template_words(text)
         if len(words) < GRAM:
             raise ValueError(f"a template needs {GRAM} words or more: {text!r}")
-        runs = [" ".join(words[i : i + GRAM]) for i in range(len(words) - GRAM + 1)]
-        out += [(run, i, number, label, exact, len(runs)) for i, run in enumerate(runs)]
+        templates.append(([" ".join(words[i : i + GRAM]) for i in range(len(words) - GRAM + 1)], label, exact))
+    out = []
+    for number, (runs, label, exact) in enumerate(templates):
+        similar = [
+            set(r) for r, other, phrase in templates
+            if other != label and not phrase and len(set(runs) & set(r)) >= MIN_COVER * len(set(runs))
+        ]
+        telling = set(runs).difference(*similar) or set(runs)
+        out += [(run, i, number, label, exact, len(runs), run in telling) for i, run in enumerate(runs)]
     return out
 
 
@@ -108,7 +119,7 @@ def licences(
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame(
-        template_runs(phrases, notices), "run string, at int, template int, label string, exact boolean, runs int"
+        template_runs(phrases, notices), "run string, at int, template int, label string, exact boolean, runs int, telling boolean"
     )
     words = F.split("run", " ")
     hashes = [r[0] for r in templates.select(F.xxhash64(*(words[k] for k in range(GRAM)))).distinct().collect()]
@@ -125,7 +136,12 @@ def licences(
         .select("row", "hit.*")
         .join(templates, "run")
         .groupBy("row", "template", "label", "exact", "runs", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("at"), F.min("place").alias("start"), F.max("place").alias("end"))
+        .agg(
+            F.collect_set("at").alias("at"),
+            F.min("place").alias("start"),
+            F.max("place").alias("end"),
+            F.max("telling").alias("telling"),
+        )
     )
     whole = votes.where(F.col("exact") & (F.size("at") == F.col("runs")))
     base = whole.groupBy("row").agg(
@@ -144,9 +160,10 @@ def licences(
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("covered"),
             (F.max("end") - F.min("start") + 1).alias("length"),
+            F.max("telling").alias("telling"),
         )
         .withColumn("cover", F.col("covered") / F.col("runs"))
-        .where((F.col("cover") >= MIN_COVER) & (F.col("length") <= 2 * F.col("runs")))
+        .where(F.col("telling") & (F.col("cover") >= MIN_COVER) & (F.col("length") <= 2 * F.col("runs")))
     )
     more = spans.groupBy("row").agg(F.collect_set("label").alias("more"), F.max("cover").alias("cover"))
     listed = lambda *sets: F.array_join(

@@ -59,6 +59,17 @@ def test_odd_texts_and_edited_notices(spark):
     assert labels[[2, 3, 4, 7, 8, 9]].tolist() == [""] * 6
 
 
+def test_similar_notices_are_told_apart(spark):
+    start = "This work is licensed under a Creative Commons Attribution"
+    want = {
+        f"{start} 4.0 International License.": "", f"{start}-NonCommercial 4.0 International License.": "cc-by-nc",
+        f"{start}-ShareAlike 4.0 International License.": "cc-by-sa", f"{start}-Share Alike 3.0 License": "cc-by-sa",
+        f"{start}-Non-Commercial 3.0 License": "cc-by-nc", f"{start}-NonCommercial. {start}-ShareAlike.": "cc-by-nc,cc-by-sa",
+    }
+    got = licences(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(got, key=lambda r: r["doc_id"])] == list(want.values())
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "cc by nc")] * 3 + [(None, "cc by nc")], "doc_id long, text string")
     assert [r["n_base"] for r in licences(docs).collect()] == [1] * 4
