@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.llm import (
+    exact_dedup,
     importance,
     language_id,
     license_scan,
@@ -112,3 +113,10 @@ def licence_mentions(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return site_style.main_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are copies of another one but for white space, and which one of them stays."""
+    return exact_dedup.copies(read_table(spark, tables, "documents")).select(
+        "doc.doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
