@@ -23,6 +23,7 @@ from mintaka.llm import (
     quality_rules,
     simhash,
     site_style,
+    token_alignment,
 )
 from mintaka.llm.sampling import hash_sample
 from mintaka.sources.tables import read_table
@@ -120,3 +121,10 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     return exact_dedup.copies(read_table(spark, tables, "documents")).select(
         "doc.doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.alignments(
+        read_table(spark, tables, "documents"), packing.tokenizer_text(), token_alignment.piece_model()
+    )
