@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,8 @@ from mintaka.llm.packing import encoder
 
 #: A linked pair (a, b) of token ids is one number: a * PAIR + b.
 PAIR = 1 << 32
+#: Documents whose groups are handed on at a time.
+SLICE = 128
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -50,12 +51,11 @@ def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int,
     i = j = 0
     while i < len(a):
         start, step = i, 1
-        while i < len(a) and a[i : i + step] == b[j : j + step]:
-            i, j, step = min(i + step, len(a)), min(j + step, len(b)), 2 * step
-        while step > 1:  # the lists part within this step
-            step //= 2
-            if i < len(a) and a[i : i + step] == b[j : j + step]:
-                i, j = min(i + step, len(a)), min(j + step, len(b))
+        while i < len(a) and a[i] == b[j]:
+            if step == 1 or a[i : i + step] == b[j : j + step]:
+                i, j, step = min(i + step, len(a)), min(j + step, len(b)), 2 * step
+            else:
+                step //= 2
         if i > start:
             yield start, i, j - i + start, j, True
         if i < len(a):
@@ -85,15 +85,16 @@ def token_groups(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
         a_encoder = encoder(shared.value[0])
         pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value[1])
         bytes_a, bytes_b = [a_encoder.decode_single_token_bytes(i) for i in range(a_encoder.n_vocab)], piece_bytes(pieces)
+        sizes_a, sizes_b = (np.array([*map(len, x)]) for x in (bytes_a, bytes_b))
+        names = [*map(str, range(max(len(bytes_a), len(bytes_b))))]
 
         def row(text: str | None) -> tuple:
             data = f" {text or ''}".encode()
             a, b = (a_encoder.encode_ordinary(f" {text}"), pieces.encode(text)) if text else ((), ())
-            parts_a, parts_b = [bytes_a[x] for x in a], [bytes_b[x] for x in b]
-            if not text or b"".join(parts_a) != data or b"".join(parts_b) != data:
+            if not text or any(b"".join([x[i] for i in ids]) != data for x, ids in ((bytes_a, a), (bytes_b, b))):
                 return 0, 0, 0, "", [], []
-            names_a, names_b, groups, last_a, last_b = [*map(str, a)], [*map(str, b)], [], [], []
-            for i, i_end, j, j_end, in_step in stretches([*accumulate(map(len, parts_a))], [*accumulate(map(len, parts_b))]):
+            names_a, names_b, groups, last_a, last_b = [names[i] for i in a], [names[i] for i in b], [], [], []
+            for i, i_end, j, j_end, in_step in stretches(np.cumsum(sizes_a[a]).tolist(), np.cumsum(sizes_b[b]).tolist()):
                 if in_step:
                     groups += map("|".join, zip(names_a[i:i_end], names_b[j:j_end]))
                     last_a += a[i:i_end]
@@ -106,8 +107,10 @@ def token_groups(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
             return len(a), len(b), len(groups), ";".join(groups), pairs, times
 
         for batch in batches:
-            rows = pd.DataFrame(map(row, batch["text"]), columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
-            yield rows.assign(doc_id=batch["doc_id"].to_numpy())
+            for start in range(0, len(batch), SLICE):
+                part = batch[start : start + SLICE]
+                rows = pd.DataFrame(map(row, part["text"]), columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
+                yield rows.assign(doc_id=part["doc_id"].to_numpy())
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
