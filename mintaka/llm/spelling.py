@@ -29,7 +29,9 @@ RATIO = 10
 LONG_LIST = 20_000
 #: Letters of the lists that are scanned together, and words compared with them at a time.
 SCAN_LETTERS = 1 << 21
-SCAN_WORDS = 1 << 14
+SCAN_WORDS = 1 << 12
+#: Distinct words that a task counts before it hands them on.
+HELD_WORDS = 1 << 16
 
 
 def word_counts(docs: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
@@ -39,11 +41,13 @@ def word_counts(docs: DataFrame, least_letters: int = 7, least_count: int = 2) -
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = Counter()
-            for text in batch["text"].dropna():
-                counts.update(LETTERS.findall(text.encode().lower().decode()))
-            yield pd.DataFrame([(w, n) for w, n in counts.items() if len(w) >= least_letters], columns=["word", "n"])
+        counts = Counter()
+        for text in chain.from_iterable(batch["text"].dropna() for batch in batches):
+            counts.update(w for w in LETTERS.findall(text.encode().lower().decode()) if len(w) >= least_letters)
+            if len(counts) > HELD_WORDS:
+                yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                counts.clear()
+        yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
     counts = docs.select("text").mapInPandas(counted, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
