@@ -15,7 +15,7 @@ from mintaka.plans.candles import POLL_RUNNING_MEANS_SQL as _SNAPSHOT_SQL
 from mintaka.session import is_directory, new_run_dir, tune
 from mintaka.sources.candles import CANDLE_FIELDS
 from mintaka.streaming import candles as S
-from mintaka.streaming import lateness
+from mintaka.streaming import lateness, revisions
 
 PAYLOAD_FILE = "candle_payloads.parquet"
 
@@ -102,6 +102,14 @@ def candle_stream_late_report(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_report(spark, lateness.note_landings(spark, folder, new_run_dir(spark, "candle_lateness"), glob))
 
 
+def candle_revision_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The candle table kept current: every candle as the freshest poll returned it."""
+    tune(spark)
+    folder, glob = landing(spark, root)
+    table = revisions.run_merge(spark, folder, new_run_dir(spark, "candle_revisions"), glob=glob)
+    return table.current().select("symbol", "ts", *CANDLE_FIELDS, "poll_id")
+
+
 # Equivalent SQL (DuckDB dialect): each stream's final table equals a batch
 # statement over the whole payload table.
 
@@ -170,6 +178,14 @@ SELECT to_timestamp(epoch_us(received_at) // 300000000 * 300) AT TIME ZONE 'UTC'
 FROM candle_payloads GROUP BY 1
 """
 
+CANDLE_REVISION_MERGE_SQL = _STREAM_CTE + """
+SELECT symbol, ts, c, l, h, o, v, poll_id FROM (
+    SELECT e.*, row_number() OVER (
+        PARTITION BY e.symbol, e.ts ORDER BY p.requested_to DESC, p.received_at DESC, e.poll_id DESC) AS rn
+    FROM explode_valid e JOIN polls p USING (poll_id)
+) WHERE rn = 1
+"""
+
 # The running-mean stream and the snapshot stream end in the same state as the
 # batch statements of all first-version candles.
 CANDLE_STREAM_MEANS_SQL = _MEANS_SQL
