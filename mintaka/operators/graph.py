@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintaka.session import new_run_dir
+from mintaka.session import new_run_dir, stored
 
 
 def resolve_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,6 +60,40 @@ def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def triangles(pairs: DataFrame) -> DataFrame:
+    """``node_id, triangles`` for the nodes of ``pairs`` (a, b) that belong to a triangle.
+
+    Every pair points from its end with fewer neighbours to the one with more.
+    A triangle then has one corner from which both its links start, and no node
+    starts more than about the square root of twice the number of pairs: a hub
+    with a million neighbours of its own yields no pairs of them.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    rank = lambda end: ends.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"rank_{end}"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    links = stored(
+        ranked.select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high")), "triangles"
+    )
+    second = links.select("low", F.col("high").alias("other"))
+    wedges = links.join(second, "low").where(F.col("high") < F.col("other"))
+    closed = wedges.join(links.select(F.col("low").alias("high"), F.col("high").alias("other")), ["high", "other"], "left_semi")
+    corners = closed.select(F.explode(F.array("low.node", "high.node", "other.node")).alias("node_id"))
+    return corners.groupBy("node_id").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def node_clustering(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node_id, degree, triangles, clustering``: how many of a node's neighbours are linked to each other.
+
+    ``clustering`` is the share of linked pairs among all pairs of neighbours,
+    null for a node with fewer than two.
+    """
+    pairs = stored(node_pairs(nodes, links), "node_pairs")
+    counts = pairs.select(F.explode(F.array("a", "b")).alias("node_id")).groupBy("node_id").agg(F.count(F.lit(1)).alias("degree"))
+    all_nodes = nodes.select("node_id").join(counts, "node_id", "left").join(triangles(pairs), "node_id", "left").na.fill(0)
+    possible = F.col("degree") * (F.col("degree") - 1) / 2
+    return all_nodes.select("node_id", "degree", "triangles", F.when(F.col("degree") > 1, F.col("triangles") / possible).alias("clustering"))
+
+
 def isolated_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Nodes with no neighbour (only self-loops or dangling links count as none)."""
     linked = node_pairs(nodes, links).select(F.explode(F.array("a", "b")).alias("node_id")).distinct()

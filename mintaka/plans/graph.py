@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.operators import aggregates as agg
+from mintaka.operators import communities as C
 from mintaka.operators import graph as G
 from mintaka.session import tune
 from mintaka.sources.tables import read_table
@@ -27,6 +28,12 @@ def node_importance(spark: SparkSession, root: str) -> DataFrame:
     return nodes.select("node_id", "name").join(G.node_importance(nodes, links), "node_id")
 
 
+def graph_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Every node with its stored group, the group its links put it in, and a group for nodes that have none."""
+    nodes, links = _graph(spark, root)
+    return C.placed(nodes.select("node_id", "name", "node_group"), C.communities(nodes, links))
+
+
 def group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Members per node group, flagging the largest and smallest groups."""
     nodes, _ = _graph(spark, root)
@@ -39,6 +46,11 @@ def node_degrees(spark: SparkSession, root: str) -> DataFrame:
     return deg.select("node_id", "degree", (F.col("degree") == 1).alias("one_neighbour"))
 
 
+def node_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Triangles of every node, and the share of its neighbours that are linked to each other."""
+    return G.node_clustering(*_graph(spark, root))
+
+
 def isolated_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Nodes linked to no other node."""
     return G.isolated_nodes(*_graph(spark, root))
@@ -93,6 +105,18 @@ ISOLATED_NODES_SQL = _DEGREES + """
 SELECT n.node_id, n.name FROM graph_nodes n JOIN deg d ON d.node_id = n.node_id WHERE d.degree = 0
 """
 
+NODE_CLUSTERING_SQL = _DEGREES + """
+, both_ways AS (SELECT a AS x, b AS y FROM pairs UNION ALL SELECT b, a FROM pairs),
+closed AS (
+    SELECT p.x, count(*) AS triangles
+    FROM both_ways p JOIN both_ways q ON p.x = q.x AND p.y < q.y JOIN pairs r ON r.a = p.y AND r.b = q.y
+    GROUP BY p.x
+)
+SELECT node_id, degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM deg LEFT JOIN closed ON x = node_id
+"""
+
 GROUP_LINK_WEIGHTS_SQL = """
 SELECT least(s.node_group, t.node_group) AS group_a, greatest(s.node_group, t.node_group) AS group_b,
        count(*) AS links, CAST(sum(l.value) AS BIGINT) AS total_value

@@ -46,6 +46,7 @@ CASES = [
     (graph, "graph_edges_resolved"),
     (graph, "group_sizes"),
     (graph, "node_degrees"),
+    (graph, "node_clustering"),
     (graph, "isolated_nodes"),
     (graph, "group_link_weights"),
     (graph, "graph_description"),
