@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mintaka.session import stored
 
 #: A level ends once so many rounds in a row have not raised the modularity by GAIN.
-PATIENCE = 4
+PATIENCE = 3
 GAIN = 1e-4
 
 
@@ -36,9 +36,10 @@ def undirected_weights(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _look_around(edges: DataFrame, state: DataFrame, total: int) -> DataFrame:
-    """``node, k, home, inside, next``: the group that each node would rather be in.
+    """``node, k, home, inside, size, next``: the group that each node would rather be in.
 
-    ``k`` is a node's whole weight and ``inside`` its weight within its present group.
+    ``k`` is a node's whole weight, ``inside`` its weight within its present
+    group and ``size`` that group's whole weight.
     """
     sizes = state.groupBy("home").agg(F.sum("k").alias("size"))
     there = edges.join(state.select(F.col("node").alias("b"), "home"), "b").select(
@@ -56,8 +57,8 @@ def _look_around(edges: DataFrame, state: DataFrame, total: int) -> DataFrame:
     # the largest gain, then the present group, then the smallest number
     choice = F.min(F.struct(loss.alias("loss"), (~stays).alias("away"), "home"))
     return options.groupBy("node", "k", "now").agg(
-        choice.alias("choice"), F.sum(F.when(stays, F.col("w")).otherwise(0)).alias("inside")
-    ).select("node", "k", F.col("now").alias("home"), "inside", F.col("choice.home").alias("next"))
+        choice.alias("choice"), F.sum(F.when(stays, F.col("w"))).alias("inside"), F.max(F.when(stays, F.col("size"))).alias("size")
+    ).select("node", "k", F.col("now").alias("home"), "inside", "size", F.col("choice.home").alias("next"))
 
 
 def _settled(edges: DataFrame, total: int, level: int) -> DataFrame:
@@ -66,13 +67,9 @@ def _settled(edges: DataFrame, total: int, level: int) -> DataFrame:
     state, best, quality, stale, turn = state.withColumn("home", F.col("node")), None, float("-inf"), 0, 0
     while True:
         looked = stored(_look_around(edges, state, total), "communities")
-        size = F.col("size").cast("decimal(19,0)")
-        inside, squares, moves = (
-            looked.groupBy("home")
-            .agg(F.sum("k").alias("size"), F.sum("inside").alias("inside"), F.count_if(F.col("next") != F.col("home")).alias("moves"))
-            .agg(F.sum("inside"), F.sum(size * size), F.sum("moves"))
-            .first()
-        )
+        # each group's squared size, added up over its members
+        square = F.col("k").cast("decimal(19,0)") * F.col("size")
+        inside, squares, moves = looked.agg(F.sum("inside"), F.sum(square), F.count_if(F.col("next") != F.col("home"))).first()
         now = inside / total - int(squares) / total**2
         stale = 0 if now > quality + GAIN else stale + 1
         if now > quality:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mintaka.operators import aggregates as agg
 from mintaka.operators import communities as C
 from mintaka.operators import graph as G
-from mintaka.session import tune
+from mintaka.session import new_run_dir, tune
+from mintaka.sources import graph_lists
 from mintaka.sources.tables import read_table
 
 
@@ -34,6 +35,16 @@ def graph_communities(spark: SparkSession, root: str) -> DataFrame:
     return C.placed(nodes.select("node_id", "name", "node_group"), C.communities(nodes, links))
 
 
+def graph_json_load(spark: SparkSession, root: str) -> DataFrame:
+    """The graph exported as JSON lists and loaded again, every link with what its ends' positions hold.
+
+    Links to missing nodes are kept in a table beside the lists.
+    """
+    path = new_run_dir(spark, "graph_json")
+    graph_lists.write_graph(*_graph(spark, root), path).write.parquet(f"{path}/set_aside")
+    return graph_lists.with_ends(*graph_lists.read_graph_lists(spark, path))
+
+
 def group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Members per node group, flagging the largest and smallest groups."""
     nodes, _ = _graph(spark, root)
@@ -105,6 +116,13 @@ ISOLATED_NODES_SQL = _DEGREES + """
 SELECT n.node_id, n.name FROM graph_nodes n JOIN deg d ON d.node_id = n.node_id WHERE d.degree = 0
 """
 
+GRAPH_JSON_LOAD_SQL = """
+WITH n AS (SELECT *, row_number() OVER (ORDER BY node_id) - 1 AS position FROM graph_nodes)
+SELECT s.position AS source, t.position AS target, l.value, s.name AS source_name, s.node_group AS source_group,
+       t.name AS target_name, t.node_group AS target_group
+FROM graph_links l JOIN n s ON s.node_id = l.source JOIN n t ON t.node_id = l.target
+"""
+
 NODE_CLUSTERING_SQL = _DEGREES + """
 , both_ways AS (SELECT a AS x, b AS y FROM pairs UNION ALL SELECT b, a FROM pairs),
 closed AS (

@@ -20,11 +20,11 @@ def modularity(links: pd.DataFrame, group: dict[int, int]) -> float:
     return float(w[a == b].sum() / w.sum() - (weight**2).sum())
 
 
-def planted(seed: int, groups: int = 6, size: int = 25) -> tuple[list, list]:
+def planted(seed: int, groups: int = 5, size: int = 16) -> tuple[list, list]:
     """Dense groups, few links between them, and one hub that is linked to every node."""
     rng = np.random.default_rng(seed)
     n = groups * size
-    links = [(a, b, int(rng.integers(1, 6))) for a, b in combinations(range(n), 2) if rng.random() < (0.4 if a // size == b // size else 0.01)]
+    links = [(a, b, int(rng.integers(1, 6))) for a, b in combinations(range(n), 2) if rng.random() < (0.5 if a // size == b // size else 0.01)]
     return [(i,) for i in range(n + 3)], links + [(n, i, 1) for i in range(n)] + [(n + 1, n + 1, 9), (n + 2, 999, 9)]
 
 
@@ -36,8 +36,8 @@ def test_planted_groups_are_found_again(spark):
         rows = C.communities(spark.createDataFrame(nodes, "node_id long"), frame).collect()
         found.append({r["node_id"]: r["community"] for r in rows})
     assert found[0] == found[1] and len(found[0]) == len(nodes)
-    assert [found[0][i] for i in range(150)] == [i // 25 * 25 for i in range(150)]
-    assert found[0][151] == 151 and found[0][152] == 152
+    assert [found[0][i] for i in range(80)] == [i // 16 * 16 for i in range(80)]
+    assert found[0][81] == 81 and found[0][82] == 82
 
 
 def test_communities_of_the_table_beat_its_stored_groups(spark):

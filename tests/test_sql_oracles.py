@@ -47,6 +47,7 @@ CASES = [
     (graph, "group_sizes"),
     (graph, "node_degrees"),
     (graph, "node_clustering"),
+    (graph, "graph_json_load"),
     (graph, "isolated_nodes"),
     (graph, "group_link_weights"),
     (graph, "graph_description"),
