@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from mintaka.operators.scan import running_totals
+
 # The solver runs on executors; ship this module's code with the task so the
 # executors need nothing installed beyond NumPy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -117,3 +119,52 @@ def predict_linear(df: DataFrame, models: DataFrame, key: str, features: Sequenc
         pred = pred + F.col(f"b_{c}") * F.col(c).cast("double")
     coef_cols = ["intercept"] + [f"b_{c}" for c in features]
     return df.join(models.select(key, *coef_cols), key).select(*df.columns, pred.alias("predicted"))
+
+
+def predict_walk_forward(
+    df: DataFrame, key: str, order: str, bucket: Column, features: Sequence[str], target: str
+) -> DataFrame:
+    """Add ``n_train`` and ``predicted``: every row scored by a model of its key's earlier rows.
+
+    A refit for every row would read the history again each time.  Instead
+    the sums that least squares needs run along each key (``bucket`` never
+    decreases along ``order``, so long histories are summed in pieces), and
+    each row solves its own small system from the sums before it.  Rows with
+    a null feature aren't trained on and get no score.  Values are taken
+    relative to the key's first row, which keeps the sums precise.
+    """
+    features = list(features)
+    k = len(features)
+    names = [*features, target]
+    first = df.groupBy(key).agg(F.min_by(F.struct(*(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"__first_{i}") for i, c in enumerate(names))), order).alias("__first"))
+    usable = F.lit(True)
+    for c in features:
+        usable = usable & F.col(c).isNotNull()
+    based = df.join(first, key).withColumns({f"__x_{i}": F.col(c).cast("double") - F.col(f"__first.__first_{i}") for i, c in enumerate(names)})
+    sums = {"__n": F.lit(1.0)} | {f"__s_{i}": F.col(f"__x_{i}") for i in range(k + 1)}
+    sums |= {f"__p_{i}_{j}": F.col(f"__x_{i}") * F.col(f"__x_{j}") for i in range(k + 1) for j in range(i, k + 1)}
+    terms = based.withColumns({name: F.when(usable, value).otherwise(0.0) for name, value in sums.items()}).withColumn("__bucket", bucket)
+    run = running_totals(terms, [key], [order], "__bucket", list(sums), "_before", inclusive=False)
+
+    before = F.array(*(f"{name}_before" for name in sums)).alias("__sums")
+    offsets = F.array(*(f"__x_{i}" for i in range(k))).alias("__offsets")
+
+    @F.pandas_udf("double")
+    def score(sums: pd.Series, offsets: pd.Series, base: pd.Series) -> pd.Series:
+        upper = np.triu_indices(k + 1)
+        scores = []
+        for s, x, y0 in zip(sums, offsets, base):
+            products = np.zeros((k + 1, k + 1))
+            products[upper] = s[k + 2 :]
+            products = np.triu(products) + np.triu(products, 1).T
+            mean = s[1 : k + 2] / s[0] if s[0] else s[1 : k + 2]
+            cov = products / max(s[0], 1) - np.outer(mean, mean)
+            np.fill_diagonal(cov, np.maximum(np.diag(cov), 0))
+            beta = _solve_centered(cov[:k, :k], cov[:k, k])
+            scores.append(y0 + mean[k] + (np.asarray(x, float) - mean[:k]) @ beta)
+        return pd.Series(scores, dtype="float64")
+
+    scored = run.select(*df.columns, F.col("__n_before").cast("long").alias("n_train"), before, offsets, F.col(f"__first.__first_{k}").alias("__base"), usable.alias("__usable"))
+    return scored.withColumn("predicted", score("__sums", "__offsets", "__base")).select(
+        *df.columns, "n_train", F.when(F.col("__usable") & (F.col("n_train") > 0), F.col("predicted")).alias("predicted")
+    )

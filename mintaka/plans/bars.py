@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mintaka.functions.expressions import relative_error
 from mintaka.operators.candles import candle_history, daily_bars as candle_daily_bars
-from mintaka.operators.frames import fill_missing, rows_at, shift_column, side_by_date
-from mintaka.operators.regression import fit_linear_by, predict_linear
+from mintaka.operators.frames import fill_missing, rows_at, shift_by_bucket, shift_column, side_by_date
+from mintaka.operators.regression import fit_linear_by, predict_linear, predict_walk_forward
 from mintaka.session import new_run_dir, shared_dir, tune
 from mintaka.sources.csv import read_csv_export, write_csv_by_key
 from mintaka.sources.tables import read_table
@@ -28,6 +28,8 @@ TEST_DATES = tuple(datetime.date(2023, 10, d) for d in (10, 11, 12, 13, 16))
 RANGE_START = datetime.date(2023, 1, 1)
 RANGE_END = datetime.date(2023, 10, 17)
 FILL = -99999.0
+#: Earlier bars that a model needs before it is judged.
+LEAST_TRAINING = 30
 
 # Header of a per-ticker daily bar file, column by column.
 EXPORT_COLUMNS = (
@@ -200,6 +202,39 @@ def price_forecast(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("symbol", "bar_date", F.col("predicted").alias("predicted_high"))
 
 
+def price_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar's forecast of the next high, by a model of the symbol's earlier bars alone."""
+    bars = with_targets(load_bars(spark, root), -1, None)
+    scored = predict_walk_forward(bars, "symbol", "bar_date", F.year("bar_date"), FEATURES, "target")
+    return scored.where(F.col("n_train") >= LEAST_TRAINING).select(
+        "symbol", "bar_date", "predicted", F.col("target").alias("actual"), relative_error("predicted", "target").alias("relative_error")
+    )
+
+
+def on_shared_calendar(bars: DataFrame, bucket: int = 250) -> DataFrame:
+    """One row per symbol and day of the common calendar, holding the symbol's last known bar.
+
+    Days are numbered, and a bar stands from its own day to the day before the
+    symbol's next bar, however long that takes.  Next bars are looked up in
+    ``bucket`` days at a time, so no task holds a symbol's whole history.
+    """
+    # one row per trading day: about 250 a year
+    days = bars.select(F.col("bar_date").alias("day")).distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
+    last = days.agg(F.max("number").alias("last"))
+    dated = bars.join(days.withColumnRenamed("day", "bar_date"), "bar_date")
+    following = shift_by_bucket(dated, "number", ["symbol"], "number", F.floor(F.col("number") / bucket), -1, "next").crossJoin(F.broadcast(last))
+    until = F.coalesce(F.col("next") - 1, "last")
+    standing = following.select("symbol", *[n for n, _ in EXPORT_COLUMNS], F.posexplode(F.sequence("number", until)).alias("days_missed", "number"))
+    return standing.join(days, "number").select(
+        "symbol", "day", *[n for n, _ in EXPORT_COLUMNS], F.col("days_missed").cast("bigint").alias("days_missed")
+    )
+
+
+def bars_shared_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """All tickers on one trading calendar, missing days filled with the last known bar."""
+    return on_shared_calendar(load_bars(spark, root))
+
+
 def bars_split_by_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Training side up to and including the cutoff, the rest after it."""
     return load_bars(spark, root).select("symbol", "bar_date", side_by_date("bar_date", CUTOFF).alias("side"))
@@ -312,6 +347,14 @@ DAILY_BARS_RANGE_SQL = _BARS_CTE + """
 SELECT * FROM bars WHERE bar_date >= DATE '2023-01-01' AND bar_date < DATE '2023-10-17'
 """
 
+BARS_SHARED_CALENDAR_SQL = _BARS_CTE + """
+, days AS (SELECT bar_date AS day, row_number() OVER (ORDER BY bar_date) AS number FROM (SELECT DISTINCT bar_date FROM bars))
+SELECT s.symbol, d.day, b.bar_date, b.open, b.high, b.low, b.close, b.adj_close, b.volume, d.number - own.number AS days_missed
+FROM (SELECT DISTINCT symbol FROM bars) s CROSS JOIN days d
+ASOF JOIN bars b ON b.symbol = s.symbol AND b.bar_date <= d.day
+JOIN days own ON own.day = b.bar_date
+"""
+
 DAILY_BARS_EXPORT_SQL = _BARS_CTE + """
 SELECT * FROM bars
 """

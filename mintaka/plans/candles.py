@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from mintaka.functions.expressions import utc_text
 from mintaka.operators import candles as ops
-from mintaka.session import tune
+from mintaka.operators import volumes
+from mintaka.session import stored, tune
 from mintaka.sources.candles import CANDLE_FIELDS, explode_candles, has_candles, poll_headers, quarantine
 from mintaka.sources.tables import read_table
+from mintaka.streaming.revisions import current_candles
 
 LATENESS_LIMIT_S = 65 * 60
 
@@ -130,6 +132,13 @@ def poll_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ops.poll_sessions(poll_headers(payloads(spark, root)))
 
 
+def volume_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Usual minute volume per symbol and day: median and 95th percentile of the last seven days."""
+    current = current_candles(payloads(spark, root))
+    sketches = stored(volumes.daily_sketches(current), "volume_sketches")
+    return volumes.trailing_quantiles(sketches, days=7)
+
+
 # Equivalent SQL (DuckDB dialect) over the same tables, used by the tests as an
 # independent, brute-force statement of each result.
 

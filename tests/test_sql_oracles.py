@@ -36,6 +36,7 @@ CASES = [
     (bars, "daily_bars_range"),
     (bars, "daily_bars_validation"),
     (bars, "daily_bars_export"),
+    (bars, "bars_shared_calendar"),
     (bars, "bars_candle_reconciliation"),
     (cars, "cars_typed"),
     (cars, "cars_per_model_year"),
