@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintaka.operators import clustering as K
-from mintaka.session import tune
+from mintaka.operators.medians import kmedians
+from mintaka.session import new_run_dir, tune
 from mintaka.sources.tables import read_table
 from mintaka.sources.vectors import parse_points, parse_seeds
 
@@ -95,6 +96,17 @@ def kmeans_cost_trace(spark: SparkSession, root: str) -> DataFrame:
     return costs
 
 
+def kmedians_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Final centres and cluster sizes of k-medians from both seed sets.
+
+    The cost of every round is written to a table in the session's shared folder.
+    """
+    runs = kmedians(points(spark, root), _seeded(spark, root, [(s, 1) for s in SEED_SETS]), ROUNDS)
+    cents, costs = K.runs_frame(spark, runs)
+    costs.drop("norm").write.parquet(new_run_dir(spark, "kmedians_costs"))
+    return cents.drop("norm")
+
+
 def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
     """How well each of the four runs separates the points, as a mean silhouette."""
     runs = _four_runs(spark, root)
