@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -49,23 +50,32 @@ def stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int,
     otherwise the stretch is one group that only ends together.
     """
     i = j = 0
-    while i < len(a):
+    n = len(a)
+    while i < n:
         start, step = i, 1
-        while i < len(a) and a[i] == b[j]:
+        while i < n and a[i] == b[j]:
             if step == 1 or a[i : i + step] == b[j : j + step]:
-                i, j, step = min(i + step, len(a)), min(j + step, len(b)), 2 * step
+                i += step
+                j += step
+                step *= 2
             else:
                 step //= 2
         if i > start:
+            if i > n:  # the last step went past the end, by as much in both lists
+                i, j = n, j - i + n
             yield start, i, j - i + start, j, True
-        if i < len(a):
+        if i < n:
             start, other = i, j
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+            end_a, end_b = a[i], b[j]
+            while end_a != end_b:
+                if end_a < end_b:
                     i += 1
+                    end_a = a[i]
                 else:
                     j += 1
-            i, j = i + 1, j + 1
+                    end_b = b[j]
+            i += 1
+            j += 1
             yield start, i, other, j, False
 
 
@@ -84,17 +94,19 @@ def token_groups(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a_encoder = encoder(shared.value[0])
         pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value[1])
-        bytes_a, bytes_b = [a_encoder.decode_single_token_bytes(i) for i in range(a_encoder.n_vocab)], piece_bytes(pieces)
-        sizes_a, sizes_b = (np.array([*map(len, x)]) for x in (bytes_a, bytes_b))
-        names = [*map(str, range(max(len(bytes_a), len(bytes_b))))]
+        bytes_b = piece_bytes(pieces)
+        sizes_a = [len(a_encoder.decode_single_token_bytes(i)) for i in range(a_encoder.n_vocab)]
+        sizes_b = [*map(len, bytes_b)]
+        names = [*map(str, range(max(len(sizes_a), len(sizes_b))))]
 
         def row(text: str | None) -> tuple:
             data = f" {text or ''}".encode()
             a, b = (a_encoder.encode_ordinary(f" {text}"), pieces.encode(text)) if text else ((), ())
-            if not text or any(b"".join([x[i] for i in ids]) != data for x, ids in ((bytes_a, a), (bytes_b, b))):
+            if not text or a_encoder.decode_bytes(a) != data or b"".join([bytes_b[i] for i in b]) != data:
                 return 0, 0, 0, "", [], []
             names_a, names_b, groups, last_a, last_b = [names[i] for i in a], [names[i] for i in b], [], [], []
-            for i, i_end, j, j_end, in_step in stretches(np.cumsum(sizes_a[a]).tolist(), np.cumsum(sizes_b[b]).tolist()):
+            ends_a, ends_b = [*accumulate([sizes_a[i] for i in a])], [*accumulate([sizes_b[i] for i in b])]
+            for i, i_end, j, j_end, in_step in stretches(ends_a, ends_b):
                 if in_step:
                     groups += map("|".join, zip(names_a[i:i_end], names_b[j:j_end]))
                     last_a += a[i:i_end]
