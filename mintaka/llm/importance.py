@@ -102,7 +102,7 @@ def resampled(docs: DataFrame, share: float, buckets: int = BUCKETS, seed: int =
     documents to resemble (null counts as false).  ``log_weight`` is the log
     likelihood ratio of the whole text; ``key`` adds the Gumbel noise, which
     is drawn from a hash of doc_id and text and so is the same on every run.  Texts without words have weight 0.  Rows with equal keys at the cut
-    are all drawn.
+    are all drawn.  A share of 0 draws nothing.
     """
     ratios = log_ratios(count_models(docs, buckets))
 
@@ -118,7 +118,5 @@ def resampled(docs: DataFrame, share: float, buckets: int = BUCKETS, seed: int =
     scored = written(
         docs.select("doc_id", weigh("text").alias("log_weight"), (-F.log(-F.log(uniform))).alias("noise")), "importance"
     ).select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
-    rows = scored.count()
-    if not rows:
-        return scored
-    return scored.where(F.col("key") >= _cut(scored, max(1, int(np.ceil(share * rows)))))
+    wanted = int(np.ceil(share * scored.count()))
+    return scored.where(F.col("key") >= _cut(scored, wanted) if wanted else F.lit(False))

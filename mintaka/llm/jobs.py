@@ -95,14 +95,15 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def documents_like_good_ones(spark: SparkSession, tables: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good and harmless.
 
-    As large a share of all documents is drawn as is good among the labelled.
+    As large a share of all documents is drawn as is good among the labelled:
+    none if no label is good, or if there are no labels.
     """
     labels = read_table(spark, tables, "labels")
     rows, share = labels.agg(F.count(F.lit(1)), F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()
     wanted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
     targets = hash_sample(wanted, rows, TARGET_DOCS, "doc_id", seed=importance.SEED).withColumn("target", F.lit(True))
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    drawn = importance.resampled(docs.join(F.broadcast(targets), "doc_id", "left"), share or 1.0)
+    drawn = importance.resampled(docs.join(F.broadcast(targets), "doc_id", "left"), share or 0.0)
     return drawn.select("doc_id", "log_weight", "key", F.lit(True).alias("kept"))
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
-from mintaka.llm import importance
+from mintaka.llm import importance, jobs
 
 GOOD = "the harbour was calm and the boats came home with nets full of silver fish".split()
 BAD = "buy cheap pills now click here win cash prize offer deal bonus free spin today".split()
@@ -72,3 +72,14 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
     monkeypatch.setattr(importance, "BLOCK", 7)
     parts = importance.gram_counts(text, 50)
     assert (whole[0] == parts[0]).all() and (whole[1] == parts[1]).all()
+
+
+def test_nothing_is_drawn_without_a_good_label(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i} of a few words") for i in range(50)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name, rows in {"bad": [(i, 0, 0) for i in range(9)], "none": []}.items():
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "documents.parquet").symlink_to(tmp_path / "documents.parquet")
+        spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        assert jobs.documents_like_good_ones(spark, str(folder)).count() == 0
