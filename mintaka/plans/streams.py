@@ -15,7 +15,7 @@ from mintaka.plans.candles import POLL_RUNNING_MEANS_SQL as _SNAPSHOT_SQL
 from mintaka.session import is_directory, new_run_dir, tune
 from mintaka.sources.candles import CANDLE_FIELDS
 from mintaka.streaming import candles as S
-from mintaka.streaming import lateness, revisions
+from mintaka.streaming import lateness, outages, revisions
 
 PAYLOAD_FILE = "candle_payloads.parquet"
 
@@ -110,6 +110,13 @@ def candle_revision_merge(spark: SparkSession, root: str) -> DataFrame:
     return table.current().select("symbol", "ts", *CANDLE_FIELDS, "poll_id")
 
 
+def poll_outage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every time a symbol's polls stopped for over 15 minutes, and when they resumed."""
+    tune(spark)
+    folder, glob = landing(spark, root)
+    return outages.outages(outages.run_watch(spark, folder, new_run_dir(spark, "poll_outages"), glob=glob).spans())
+
+
 # Equivalent SQL (DuckDB dialect): each stream's final table equals a batch
 # statement over the whole payload table.
 
@@ -186,6 +193,13 @@ SELECT symbol, ts, c, l, h, o, v, poll_id FROM (
 ) WHERE rn = 1
 """
 
+POLL_OUTAGE_ALERTS_SQL = """
+WITH landings AS (SELECT DISTINCT symbol, received_at AT TIME ZONE 'UTC' AS landed FROM candle_payloads),
+following AS (SELECT *, lead(landed) OVER (PARTITION BY symbol ORDER BY landed) AS next, max(landed) OVER () AS now FROM landings)
+SELECT symbol, landed AS last_received_at, next AS resumed_at FROM following
+WHERE coalesce(next, now) - landed > INTERVAL 15 MINUTE
+"""
+
 # The running-mean stream and the snapshot stream end in the same state as the
 # batch statements of all first-version candles.
 CANDLE_STREAM_MEANS_SQL = _MEANS_SQL

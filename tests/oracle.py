@@ -28,7 +28,7 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         v = v.item()

@@ -31,6 +31,7 @@ CASES = [
     (streams, "candle_stream_sliding_means"),
     (streams, "candle_stream_late_report"),
     (streams, "candle_revision_merge"),
+    (streams, "poll_outage_alerts"),
     (bars, "bars_previous_high"),
     (bars, "bars_split_by_cutoff"),
     (bars, "daily_bars_range"),
