@@ -3,7 +3,7 @@
 Encoders are Spark ML stages fitted once into a ``PipelineModel`` that can
 be applied to any frame of the same shape.  The area under the ROC curve is
 computed with DataFrame operations that never gather the scores in one task:
-scores are counted per distinct value, cut into quantile buckets and the
+scores are counted per distinct value and dealt to ranges of level size, and the
 negatives below each score come from the two-level running total in
 :mod:`mintaka.operators.scan`.
 """
@@ -19,7 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mintaka.operators.scan import quantile_buckets, running_totals
+from mintaka.operators.scan import running_totals
+from mintaka.session import stored
+
+#: Distinct scores that a task sorts, about.
+SCORES_PER_RANGE = 1_000_000
 
 
 def trim_strings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -138,7 +142,12 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, buckets: int = 256) -> DataFrame:
+def score_ranges(per_score: DataFrame, ranges: int) -> DataFrame:
+    """Add ``range``: which of so many ranges of about equal size a distinct score ``s`` falls in."""
+    return stored(per_score.repartitionByRange(ranges, "s").withColumn("range", F.spark_partition_id()), "score_ranges")
+
+
+def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row ``n_pos, n_neg, auc``: P(score of a positive > score of a negative).
 
     Ties count one half (the mid-rank formula).  Labels are 1 for positive and
@@ -150,9 +159,8 @@ def roc_auc(df: DataFrame, label: str, score: str, buckets: int = 256) -> DataFr
     per_score = s.groupBy("s").agg(
         F.count_if("pos").cast("double").alias("p"), F.count_if(~F.col("pos")).cast("double").alias("q")
     )
-    bucket = quantile_buckets(per_score, "s", buckets)
-    with_bucket = per_score.withColumn("bucket", bucket)
-    below = running_totals(with_bucket, keys=[], order=["s"], bucket="bucket", values=["q"], inclusive=False)
+    ranged = score_ranges(per_score, s.count() // SCORES_PER_RANGE + 1)
+    below = running_totals(ranged, keys=[], order=["s"], bucket="range", values=["q"], inclusive=False)
     return below.agg(
         F.sum("p").cast("bigint").alias("n_pos"),
         F.sum("q").cast("bigint").alias("n_neg"),

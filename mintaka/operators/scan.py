@@ -2,7 +2,7 @@
 
 A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one
 task.  Here the rows are first cut into coarse, ordered buckets (an hour of
-landing time, a quantile range of a score); each bucket gets its running
+landing time, a range of scores); each bucket gets its running
 totals in its own task, and a small table of per-bucket totals, prefixed per
 key, supplies the offset of everything in earlier buckets.
 """
@@ -55,18 +55,3 @@ def running_totals(
         *df.columns,
         *[(F.col(f"__in_{v}") + F.coalesce(F.col(f"__off_{v}"), F.lit(0))).alias(f"{v}{suffix}") for v in values],
     )
-
-
-def quantile_buckets(df: DataFrame, col: str, n_buckets: int = 256, rel_error: float = 0.001) -> Column:
-    """A bucket number that grows with ``col`` and splits its rows evenly.
-
-    Boundaries come from ``approxQuantile`` (a bounded sketch, ``n_buckets``
-    numbers back to the driver), so no single bucket can hold a large share
-    of distinct values.
-    """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted({b for b in df.approxQuantile(col, probs, rel_error) if b is not None})
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(col)))

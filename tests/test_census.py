@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir, table_dirs
+from mintaka.operators import classification
 from mintaka.operators.classification import roc_auc
 from mintaka.plans import census as P
 
@@ -79,18 +80,27 @@ def brute_auc(scores, labels):
     return wins / (len(pos) * len(neg))
 
 
-def test_auc_counts_ties_half(spark):
+@pytest.mark.parametrize("per_range", [classification.SCORES_PER_RANGE, 30])
+def test_auc_counts_ties_half(spark, monkeypatch, per_range):
+    monkeypatch.setattr(classification, "SCORES_PER_RANGE", per_range)
     rng = np.random.default_rng(7)
     scores = rng.integers(0, 5, 300).astype(float).tolist()
     labels = rng.integers(0, 2, 300).tolist()
     df = spark.createDataFrame(list(zip(scores, labels)), "s double, y int")
-    row = roc_auc(df, "y", "s", buckets=4).first()
+    row = roc_auc(df, "y", "s").first()
     assert row.n_pos == sum(labels) and row.n_neg == 300 - sum(labels)
     assert row.auc == pytest.approx(brute_auc(scores, labels), abs=1e-12)
     cont = rng.normal(size=500).tolist()
     lab2 = rng.integers(0, 2, 500).tolist()
     df2 = spark.createDataFrame(list(zip(cont, lab2)), "s double, y int")
-    assert roc_auc(df2, "y", "s", buckets=16).first().auc == pytest.approx(brute_auc(cont, lab2), abs=1e-12)
+    assert roc_auc(df2, "y", "s").first().auc == pytest.approx(brute_auc(cont, lab2), abs=1e-12)
+
+
+def test_ranges_of_scores_stay_level(spark):
+    """Ten times the scores in ten times the ranges are no more for each task."""
+    for n in (2_000, 20_000):
+        ranged = classification.score_ranges(spark.range(n).selectExpr("id * id / 7.0 s"), n // 500)
+        assert ranged.groupBy("range").count().agg({"count": "max"}).first()[0] < 1_000
 
 
 def test_classifier_reports_accuracy_and_auc_beside_its_scores(spark):
