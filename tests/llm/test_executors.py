@@ -16,7 +16,7 @@ from mintaka.llm import jobs
 spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
     .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", tempfile.mkdtemp()).getOrCreate())
 for job in (jobs.packed_windows, jobs.documents_with_pseudonyms, jobs.near_duplicate_groups, jobs.document_languages,
-            jobs.documents_like_good_ones, jobs.page_texts, jobs.nearest_vectors):
+            jobs.documents_like_good_ones, jobs.page_texts, jobs.nearest_vectors, jobs.token_alignments, jobs.exact_copies):
     job(spark, sys.argv[2]).write.format("noop").mode("overwrite").save()
 """
 
