@@ -3,16 +3,20 @@
 The pages of one host share their templates.  Their element trees are laid
 over each other: a node of the site's tree is a path of elements with their
 classes, and each text at a path is a content node below it.  What comes
-back on page after page carries little information, measured by its entropy
-over the host's pages; such content nodes are cut from every page, also
-inside articles.  Elements and classes that say what they are (menus,
+back on page after page carries little information, measured by its
+quadratic entropy over the host's pages; such content nodes are cut from
+every page, also inside articles.  That measure rests on shares of pages, so
+a page gives the same text on a small host and on a large one.  Elements and classes that say what they are (menus,
 adverts, articles ...) are a further sign.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from mintaka.llm.durable import written
 
 #: Nodes below this importance are cut; only hosts and paths with this many pages or more are judged.
-MIN_IMPORTANCE = 0.3
+MIN_IMPORTANCE = 0.5
 MIN_PAGES = 5
 
 #: Elements that end the text before them.
@@ -57,10 +61,16 @@ CLEAN, FORM, WRAPPER, SURE = range(4)
 OTHER_ARTICLES = re.compile(
     r"(?:^|\s)(?:(?:div-)?comment(?:-body|-\d+)?|reply|ads?|advert|promo|related|sponsored|teaser)(?=$|\s)", re.IGNORECASE
 )
+#: Attributes up to the tag's end.  Quotes count only where a value begins; one that is left open doesn't hide the end.
+ATTRIBUTES = r"""(?> [^>=]+ | =\s*+ (?> "[^">]*" | "[^"]*"(?=[\s/>]) | '[^'>]*' | '[^']*'(?=[\s/>]) | [^\s>]* ) )*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|canvas|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
-    re.DOTALL | re.IGNORECASE,
+    rf"""
+      <!--.*?(?:-->|\Z) | <svg\b[^>]*/>
+    | <(script|style|noscript|template|textarea|svg|iframe|object|canvas|title)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})(?:>|\Z)
+    | <[!?/][^>]*(?:>|\Z)
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -77,7 +87,13 @@ def _noise(name: str, names: str, in_article: bool) -> int:
     return FORM if name == "form" else CLEAN
 
 
-def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+@lru_cache(maxsize=1 << 16)
+def _below(path: int, step: str) -> int:
+    """The number of the path that goes one element further; as long for deep trees as for flat ones."""
+    return int.from_bytes(blake2b(f"{path}/{step}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def text_blocks(html: str | None) -> list[tuple[int, bool, str]]:
     """(path, whether in an article, text) of every block that isn't noise by its element or class.
 
     An article inside a form or a layout wrapper counts; other text there is
@@ -86,7 +102,8 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     """
     blocks, doubtful, words = [], [], []
     # name, path, noise, whether in an article, whether that is surely the page's own
-    stack: list[tuple[str, str, int, bool, bool]] = [("", "", CLEAN, False, False)]
+    stack: list[tuple[str, int, int, bool, bool]] = [("", 0, CLEAN, False, False)]
+    opened: Counter[str] = Counter()
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -109,11 +126,11 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
             if name not in NOISE:
                 continue
         flush()
-        if m[2] or name in LOOSE and stack[-1][0] == name:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+        if opened[name] and (m[2] or name in LOOSE and stack[-1][0] == name):
+            closed = None
+            while closed != name:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
         if not m[2] and name not in VOID:
             names = " ".join(a or b or c for _, a, b, c in NAMES.findall(m[4])) if "=" in m[4] else ""
             _, path, noise, article, own = stack[-1]
@@ -123,23 +140,34 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
                 article, noise = True, CLEAN
             noise = max(noise, found)
             step = name + "".join(f".{x}" for x in re.sub(r"\d+", "0", names).split())
-            stack.append((name, f"{path}/{step}", noise, article, own))
+            stack.append((name, _below(path, step), noise, article, own))
+            opened[name] += 1
     words.append(html[at:])
     flush()
     return blocks or doubtful
 
 
+def _tree_rows(blocks: list[tuple[int, bool, str]]) -> list[dict]:
+    """Blocks with whether each is the first at its path, and whether its text stood there before."""
+    paths, nodes, out = set(), set(), []
+    for path, main, text in blocks:
+        out.append({"path": path, "main": main, "text": text, "first": path not in paths, "again": (path, text) in nodes})
+        paths.add(path)
+        nodes.add((path, text))
+    return out
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     """(page_id, url, host, blocks) of every page."""
     kept = pages.select("page_id", "url", "html")
     schema = (
         f"page_id {kept.schema['page_id'].dataType.simpleString()}, url string, "
-        "blocks array<struct<path:string,main:boolean,text:string>>"
+        "blocks array<struct<path:bigint,main:boolean,text:string,first:boolean,again:boolean>>"
     )
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            blocks = [[dict(zip(("path", "main", "text"), b)) for b in text_blocks(x)] for x in batch["html"]]
+            blocks = [_tree_rows(text_blocks(x)) for x in batch["html"]]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": blocks})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -159,37 +187,41 @@ def _node(block: Column) -> Column:
 def unimportant_nodes(parsed: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, cut): the content nodes of each host's tree that keep coming back.
 
-    A content node is a text at a path.  On c of its host's m pages it has
-    importance 1 - log c / log m.  A path's importance is one less the mean
-    entropy of its texts over the path's pages.  Outside of articles a text
-    also goes if the mean of its own and its path's importance is too low.
-    Pages with the same text count once, so copies of an article don't make
-    it a notice.
+    A content node is a text at a path.  Its importance is the chance that
+    another page of the host lacks it: 0 for a text on every page, 1 for one
+    on a single page.  A path's importance is its quadratic entropy, the mean
+    of that chance over its texts and the pages that have the path.  Outside
+    of articles a text also goes if the mean of its own and its path's
+    importance is too low.  Pages with the same text count once, so copies of
+    an article don't make it a notice.
+
+    A text that goes is on a large share of the pages, so a host's list is
+    about as long as a few of its pages, however many it has.
     """
-    nodes = F.transform("blocks", lambda b: F.struct(F.xxhash64("host", b["path"]).alias("path"), b["main"].alias("main"), _node(b).alias("node")))
+    nodes = F.transform(
+        F.filter("blocks", lambda b: ~b["again"]),
+        lambda b: F.struct(F.xxhash64("host", b["path"]).alias("path"), b["main"].alias("main"), _node(b).alias("node"), b["first"].alias("first")),
+    )
     pages = written(
-        parsed.select("host", F.xxhash64(F.transform(_body(F.col("blocks")), lambda b: b["text"])).alias("body"), F.array_distinct(nodes).alias("nodes"))
-        .groupBy("host", "body").agg(F.first("nodes").alias("nodes")),
+        parsed.select("host", F.xxhash64(F.transform(_body(F.col("blocks")), lambda b: b["text"])).alias("body"), nodes.alias("nodes"))
+        .groupBy("host", "body").agg(F.min("nodes").alias("nodes")),
         "site_style_tree",
     )
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(F.col("host_pages") >= min_pages)
-    again = (
-        pages.select(F.explode("nodes").alias("n")).groupBy("n.path", "n.node").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
-    )
-    texts_at = F.transform(
-        F.array_distinct(F.transform("nodes", lambda n: F.struct(n["path"], n["main"]))),
-        lambda p: F.struct(p["path"], p["main"], F.size(F.filter("nodes", lambda n: n["path"] == p["path"])).alias("texts")),
-    )
-    paths = (
-        pages.select("host", F.explode(texts_at).alias("p")).groupBy("host", "p.path", "p.main")
-        .agg(F.count(F.lit(1)).alias("m"), F.sum("p.texts").alias("texts"))
-        .join(again.groupBy("path").agg(F.sum(F.col("c") * F.log("c")).alias("entropy")), "path")
+    texts = written(
+        pages.select("host", F.explode("nodes").alias("n")).groupBy("host", "n.path", "n.node")
+        .agg(F.count(F.lit(1)).alias("c"), F.count_if("n.first").alias("firsts"), F.max("n.main").alias("main"))
+        .groupBy("host", "path", F.when(F.col("c") > 1, F.col("node")).alias("node"))
+        .agg(F.sum("c").alias("c"), F.sum("firsts").alias("firsts"), F.max("main").alias("main")),
+        "site_style_texts",
     )
-    own = 1 - F.log("c") / F.log("host_pages")
-    of_path = F.when(F.col("m") >= min_pages, 1 - F.col("entropy") / F.log("m") / F.col("texts")).otherwise(1.0)
+    again = F.when(F.col("node").isNotNull(), F.col("c") * (F.col("c") - 1)).otherwise(0)
+    paths = texts.groupBy("path").agg(F.sum("firsts").alias("m"), F.sum("c").alias("texts"), F.sum(again).alias("pairs"))
+    own = 1 - (F.col("c") - 1) / (F.col("host_pages") - 1)
+    of_path = F.when(F.col("m") >= min_pages, 1 - F.col("pairs") / (F.col("m") - 1) / F.col("texts")).otherwise(1.0)
     importance = F.when(F.col("main"), own).otherwise(F.least(own, (own + of_path) / 2))
     return (
-        again.join(paths.join(hosts, "host"), "path").where(importance < min_importance)
+        texts.where(F.col("node").isNotNull()).join(paths, "path").join(hosts, "host").where(importance < min_importance)
         .groupBy("host").agg(F.collect_set("node").alias("cut"))
     )
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from html.parser import HTMLParser
+
 import pandas as pd
 import pytest
 
@@ -79,6 +83,70 @@ def test_wrappers_around_an_article(html, text):
     assert [t for _, main, t in blocks if main or not any(b[1] for b in blocks)] == [text]
 
 
+@pytest.mark.parametrize("pages", [60, 600])
+def test_headings_on_some_articles_stay_on_hosts_of_any_size(spark, pages):
+    bodies = [f"<article><p>Story {i}</p>{'<h2>References</h2>' * (i % 5 == 0)}<p>Stay with us</p></article>" for i in range(pages)]
+    assert texts(spark, bodies) == [f"Story {i}" + "\n\nReferences" * (i % 5 == 0) for i in range(pages)]
+
+
+@pytest.mark.parametrize("element", ["article", "section"])
+def test_importance_against_a_plain_count(spark, element):
+    """Random pages: a text goes if most other pages have it, outside of articles also by its path's mean."""
+    draw = random.Random(7)
+    pages = [
+        [(tag, f"{tag} {k}") for tag in ("p", "h2", "li") for k in range(9) if draw.random() < k / 8] + [("p", f"Story {i}")]
+        for i in range(40)
+    ]
+    on = Counter(node for page in pages for node in set(page))
+    chance = {node: 1 - (c - 1) / 39 for node, c in on.items()}
+
+    def stays(node: tuple[str, str]) -> bool:
+        have = sum(any(tag == node[0] for tag, _ in page) for page in pages)
+        here = [c for (tag, _), c in on.items() if tag == node[0]]
+        of_path = sum(c * (1 - (c - 1) / (have - 1)) for c in here) / sum(here)
+        return chance[node] >= 0.5 and (element == "article" or (chance[node] + of_path) / 2 >= 0.5)
+
+    bodies = [f"<{element}>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in page) + f"</{element}>" for page in pages]
+    assert texts(spark, bodies) == ["\n\n".join(x[1] for x in page if stays(x)) for page in pages]
+
+
+@pytest.mark.parametrize("html,expected", [
+    ("<p>one <a title=don't href=x>two</a></p><p>three</p><p>it's four</p>", ["one two", "three", "it's four"]),
+    ('<p>a <a href="x>open</a> b</p><p>c <a href="y">d</a></p>', ["a open b", "c d"]),
+    ('<p title="a > b">e</p><p class="a"id="b">f</p><p>g<a href="', ["e", "f", "g"]),
+    ('<p>a</p><svg width="1"/><p>b</p><svg><text>c</text></svg>', ["a", "b"]),
+])
+def test_attributes_lose_no_text(html, expected):
+    assert [text for _, _, text in site_style.text_blocks(html)] == expected
+
+
+def test_very_long_pages_of_unclosed_elements(spark):
+    html = "".join(f"<div>{i}" for i in range(100_000))
+    assert texts(spark, [html]) == ["\n\n".join(map(str, range(100_000)))]
+
+
+class PlainArticle(HTMLParser):
+    """The words of a page's paragraphs and headings inside its article."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.inside, self.words = [], []
+        self.feed(html)
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("article", "p", "h1", "h2", "h3"):
+            self.inside.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag in self.inside:
+            while self.inside.pop() != tag:
+                pass
+
+    def handle_data(self, data):
+        if "article" in self.inside and self.inside[-1] != "article":
+            self.words += data.split()
+
+
 @pytest.mark.parametrize("root", table_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
 def test_every_page_has_its_row(spark, root):
     pages = pd.read_parquet(f"{root}/pages.parquet")
@@ -90,3 +158,9 @@ def test_every_page_has_its_row(spark, root):
 
 def test_empty_table(spark):
     assert site_style.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_article_words_against_a_plain_parser():
+    for html in pd.read_parquet(f"{table_dirs()[0]}/pages.parquet")["html"].dropna():
+        found = [text for _, main, text in site_style.text_blocks(html) if main]
+        assert " ".join(found).split() == PlainArticle(html).words
