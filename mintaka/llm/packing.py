@@ -3,7 +3,8 @@
 Overlong documents are first cut into full windows; what is left of each
 document is placed by best-fit decreasing: longest piece first, each into
 the fullest open window that still has room for it.  A segment tree indexed
-by remaining capacity finds that window.
+by remaining capacity finds that window.  Repeated documents, as a source mix
+takes them, go to different windows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,22 +59,26 @@ def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Data
 
     ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit
     numbers.  A null text is empty and gives a piece with the end id alone.
+    ``copy`` counts the rows of the same id that came before in the same task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(shared.value).encode
+        copies: Counter[Hashable] = Counter()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
+                key = None if pd.isna(doc) else doc
                 ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), copies[key]))
+                copies[key] += 1
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "copy"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind))
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind) + ", copy long")
 
 
 class OpenWindows:
@@ -112,38 +118,60 @@ class OpenWindows:
         return capacity, window
 
 
-def best_fit(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """(window number, offset) of each piece by best-fit decreasing."""
+def best_fit(lengths: np.ndarray, window: int = WINDOW, docs: Sequence[Hashable] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(window number, offset) of each piece by best-fit decreasing.
+
+    With ``docs``, pieces of one document don't share a window, unless it has
+    more pieces than all of them together fill windows.  None is no document.
+    """
     places, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     opened, used = OpenWindows(window), 0
+    enough = -(-int(lengths.sum()) // window)
+    apart = {doc for doc, n in Counter(docs if docs is not None else ()).items() if doc is not None and 1 < n <= enough}
+    holding: dict[Hashable, set[int]] = defaultdict(set)
+    # windows that are no choice for the run of equal pieces now being placed
+    passed: list[tuple[int, int]] = []
+    run = None
     for i in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[i])
+        doc = docs[i] if apart and docs[i] in apart else None
+        if doc is None or run != (doc, length):
+            while passed:
+                opened.add(*passed.pop())
+            run = (doc, length)
         found = opened.take_tightest(length)
+        while found and doc is not None and found[1] in holding[doc]:
+            passed.append(found)
+            found = opened.take_tightest(length)
         capacity, place = found or (window, used)
         used += found is None
         places[i], offsets[i] = place, window - capacity
+        if doc is not None:
+            holding[doc].add(place)
         if capacity > length:
-            opened.add(capacity - length, place)
+            passed.append((capacity - length, place))
     return places, offsets
 
 
 def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """One row per piece: where it lies in its document, and in which window at which offset.
 
-    Pieces are dealt to groups by a hash and packed within their group.
-    Every row of ``docs`` is packed, also repeated ones and those with a null
-    id.  Only ``doc_id`` and ``text`` are read.
+    Pieces are dealt to groups by a hash, rows that share an id in turn, and
+    packed within their group, where those rows get different windows as long
+    as there are enough.  Every row of ``docs`` is packed, also repeated ones
+    and those with a null id.  Only ``doc_id`` and ``text`` are read.
     """
     pieces = written(token_pieces(docs, vocabulary, window), "packing")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=False, ignore_index=True)
-        places, offsets = best_fit(group["length"].to_numpy(), window)
-        return group.assign(sequence_id=group["part"] * (1 << 32) + places, offset=offsets).drop(columns="part")
+        docs = group["doc_id"].astype(object).where(group["doc_id"].notna(), None).to_list()
+        places, offsets = best_fit(group["length"].to_numpy(), window, docs)
+        return group.assign(sequence_id=group["part"] * (1 << 32) + places, offset=offsets).drop(columns=["part", "copy"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    part = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
+    part = F.pmod(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)) + F.col("copy"), F.lit(groups))
     return (
         pieces.withColumn("part", part)
         .groupBy("part")
