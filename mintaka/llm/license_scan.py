@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,10 +43,30 @@ NOTICES = {
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation": "gpl",
     "This work is licensed under the GNU General Public License, version 3": "gpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
+    "This work is licensed under the GNU Affero General Public License, version 3": "agpl",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted": "isc",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
+    "Permission to use, copy, modify, and distribute this software for any purpose without fee is hereby granted": "hpnd",
+    "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without "
+    "fee is hereby granted": "hpnd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
     "This is free and unencumbered software released into the public domain": "unlicense",
+    "This work is licensed under a Creative Commons Attribution 4": "cc-by",
+    "This work is licensed under a Creative Commons Attribution 3": "cc-by",
+    "This work is licensed under a Creative Commons Attribution 2": "cc-by",
+    "This work is licensed under a Creative Commons Attribution License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution International": "cc-by",
+    "This work is licensed under a Creative Commons Attribution NoDerivatives": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution NoDerivs": "cc-by-nd",
     "This work is licensed under a Creative Commons Attribution NonCommercial": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution Non Commercial": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution ShareAlike": "cc-by-sa",
@@ -98,7 +119,7 @@ def _known_runs(text: Column, known: Column) -> Column:
             F.transform(hits, lambda i: F.struct(i.alias("place"), F.concat_ws(" ", *run(i)).alias("run"))).alias("runs"),
         )
 
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
+    words = F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), SEPARATORS), lambda w: w != "")
     return _let(words, scan)
 
 

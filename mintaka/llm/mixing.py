@@ -1,9 +1,10 @@
 """Mixing sources to target weights: each source gives an exact number of words.
 
 Documents are ordered within their source by a hash-random key.  The range of
-keys is cut into equal buckets; prefix sums over the buckets' word counts
-find the bucket in which a source's budget ends, and only that bucket is
-sorted.  What remains is one small row per source: how many whole epochs it
+keys is cut into equal buckets, and those lie in equal regions.  Prefix sums
+over the regions' word counts, and over the buckets of each region, find the
+bucket in which a source's budget ends, and only that bucket is sorted.  So
+no task sums up more than about the square root of a source's buckets.  What remains is one small row per source: how many whole epochs it
 gives, and the key at which the last, partial one stops.
 """
 
@@ -78,12 +79,17 @@ def epochs(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     )
     bucket = F.shiftright("key", 64 - bits)
     placed = sizes.withColumn("bucket", bucket)
-    upto = Window.partitionBy("source").orderBy("bucket")
-    buckets = (
-        placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(upto) - F.col("words"))
-    )
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    upto = lambda place, *within: F.sum("words").over(Window.partitionBy("source", *within).orderBy(place)) - F.col("words")
+    sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words")).withColumn("region", F.shiftright("bucket", bits // 2))
+    regions = (
+        sums.groupBy("source", "region").agg(F.sum("words").alias("words"))
+        .select("source", "region", upto("region").alias("before_region"))
+    )
+    buckets = sums.withColumn("inside", upto("bucket", "region"))
+    buckets = buckets.join(regions, same(buckets, regions) & (buckets["region"] == regions["region"])).select(
+        buckets["source"], "bucket", "words", (F.col("before_region") + F.col("inside")).alias("before")
+    )
     last = (
         buckets.join(plan, same(buckets, plan))
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))

@@ -210,7 +210,7 @@ def _card_spans(row: str) -> list[tuple[int, int]]:
     """Where card numbers may lie in a row of digit groups, the likeliest first.
 
     Numbers grouped as on cards come before the row as a whole, long ones
-    before short ones.
+    before short ones.  Rows of years or of small numbers are no card numbers.
     """
     groups = [m.span() for m in re.finditer("[0-9]+", row)]
     spans = []
@@ -220,7 +220,8 @@ def _card_spans(row: str) -> list[tuple[int, int]]:
             layout += (end - a,)
             if layout in CARD_LAYOUTS and (len(layout) == 1 or CARD_START.match(row, start)):
                 spans.append((-sum(layout), start, end))
-    whole = [(0, len(row))] if sum(b - a for a, b in groups) in CARD_DIGITS else []
+    sizes = [b - a for a, b in groups]
+    whole = [(0, len(row))] if sum(sizes) in CARD_DIGITS and min(sizes) >= 4 and CARD_START.match(row) else []
     return [(start, end) for _, start, end in sorted(spans)] + whole
 
 
@@ -243,10 +244,10 @@ def pseudonymised(
         cards = []
         for start, end in zip([0, *(x[1] for x in out)], [*(x[0] for x in out), len(line)]):
             for m in DIGIT_ROW.finditer(line, start, end):
-                taken: list[tuple[int, int]] = []
+                taken = bytearray(len(m[0]))
                 for a, b in _card_spans(m[0]):
-                    if all(b <= c or d <= a for c, d in taken) and (new := look_up("card", m[0][a:b], key)) is not None:
-                        taken.append((a, b))
+                    if not any(taken[a:b]) and (new := look_up("card", m[0][a:b], key)) is not None:
+                        taken[a:b] = b"\1" * (b - a)
                         cards.append((m.start() + a, m.start() + b, new))
         return sorted(out + cards)
 

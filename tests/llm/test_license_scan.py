@@ -61,8 +61,17 @@ def test_odd_texts_and_edited_notices(spark):
 
 def test_similar_notices_are_told_apart(spark):
     start = "This work is licensed under a Creative Commons Attribution"
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    rest = "General Public License as published by the Free Software Foundation, either version 3 of the License"
+    use = "Permission to use, copy, modify, and distribute this software"
     want = {
-        f"{start} 4.0 International License.": "", f"{start}-NonCommercial 4.0 International License.": "cc-by-nc",
+        f"{gnu} {rest}": "gpl", f"{gnu} Lesser {rest}": "lgpl", f"{gnu} Affero {rest}": "agpl",
+        f"{gnu.replace('program', 'library')} Lesser {rest}": "lgpl",
+        f"{use} for any purpose with or without fee is hereby granted": "isc",
+        f"{use.replace('and', 'and/or')} for any purpose with or without fee is hereby granted": "isc",
+        f"{use} for any purpose without fee is hereby granted": "hpnd",
+        f"{use} and its documentation for any purpose and without fee is hereby granted": "hpnd",
+        f"{start} 4.0 International License.": "cc-by", f"{start}-NoDerivatives 4.0 International License.": "cc-by-nd", f"{start}-NonCommercial 4.0 International License.": "cc-by-nc",
         f"{start}-ShareAlike 4.0 International License.": "cc-by-sa", f"{start}-Share Alike 3.0 License": "cc-by-sa",
         f"{start}-Non-Commercial 3.0 License": "cc-by-nc", f"{start}-NonCommercial. {start}-ShareAlike.": "cc-by-nc,cc-by-sa",
     }

@@ -74,3 +74,12 @@ def test_no_words_at_all(spark):
 def test_first_words_keeps_white_space(spark):
     df = spark.createDataFrame([(" a  b\nc d", 3), ("a b", 5), ("a b", 0)], "t string, n long")
     assert [r[0] for r in df.select(mixing.first_words(df["t"], df["n"])).collect()] == [" a  b\nc", "a b", ""]
+
+
+def test_any_number_of_buckets_gives_the_same_mix(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [(i, "abc"[min(i % 7, 2)] if i % 11 else None, "word " * (i % 13)) for i in range(3000)], "doc_id long, source string, text string"
+    )
+    whole = sorted(map(tuple, mixing.mixed_sizes(docs).collect()))
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 4)
+    assert sorted(map(tuple, mixing.mixed_sizes(docs).collect())) == whole

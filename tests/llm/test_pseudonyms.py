@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from time import perf_counter
 
 import pandas as pd
 import pytest
@@ -79,6 +80,24 @@ def test_other_text_stays(text):
     assert pseudonymised(text, KEY) == (text, 0)
 
 
+def test_rows_of_years_and_small_numbers_stay():
+    years = [" ".join(map(str, range(y, y + 4 * step, step))) for y in range(1900, 2090) for step in (1, 2, 5)]
+    small = [" ".join(f"{(i * 37 + k * k * 11) % 90 + 10}" for k in range(8)) for i in range(1000)]
+    assert [x for x in years + small if pseudonymised(x, KEY)[1]] == []
+
+
+def test_a_very_long_line_of_numbers():
+    """Time grows with the line: ten times the numbers take about ten times as long."""
+
+    def seconds(n: int) -> float:
+        line = " ".join(f"{i * 7919 % 9000 + 1000}" for i in range(n))
+        start = perf_counter()
+        pseudonymised(line, KEY)
+        return perf_counter() - start
+
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
+
+
 def test_whole_table_keeps_everything_but_the_values(spark):
     for root in table_dirs():
         docs = pd.read_parquet(f"{root}/documents.parquet")
