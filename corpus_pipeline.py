@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """The packed windows of the documents table after all stages."""
+    """The packed windows of the documents table after all stages, with their token ids."""
     docs = read_table(spark, tables, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, tables), f"corpus/{name.replace(' ', '_')}")

@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies in the packed training windows."""
-    return packing.packed(read_table(spark, tables, "documents"), packing.tokenizer_text())
+    return packing.packed(read_table(spark, tables, "documents"), packing.tokenizer_text()).drop("ids")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

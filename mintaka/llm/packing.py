@@ -29,6 +29,8 @@ END_ID = 1
 GROUP_PIECES = 16384
 #: The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces that are handed on at a time.
+BATCH = 1024
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -57,28 +59,32 @@ def tokenizer_text(path: str | None = None) -> str:
 def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """Each document's ids, then the end id, cut into full windows and a rest: one row per piece.
 
-    ``ids_crc32`` is the checksum of the piece's ids as little-endian 32-bit
-    numbers.  A null text is empty and gives a piece with the end id alone.
+    ``ids`` holds the piece's ids and ``ids_crc32`` their checksum as
+    little-endian 32-bit numbers.  A null text is empty and gives a piece with the end id alone.
     ``copy`` counts the rows of the same id that came before in the same task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "copy", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(shared.value).encode
         copies: Counter[Hashable] = Counter()
         for batch in batches:
-            rows = []
+            rows: list[tuple] = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 key = None if pd.isna(doc) else doc
                 ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), copies[key]))
+                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), copies[key], piece.view("<i4")))
+                    if len(rows) == BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
                 copies[key] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "copy"])
+            yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind) + ", copy long")
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind) + ", copy long, ids array<int>")
 
 
 class OpenWindows:
@@ -154,14 +160,16 @@ def best_fit(lengths: np.ndarray, window: int = WINDOW, docs: Sequence[Hashable]
 
 
 def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
-    """One row per piece: where it lies in its document, and in which window at which offset.
+    """One row per piece: its token ids, where it lies in its document, and in which window at which offset.
 
     Pieces are dealt to groups by a hash, rows that share an id in turn, and
     packed within their group, where those rows get different windows as long
     as there are enough.  Every row of ``docs`` is packed, also repeated ones
-    and those with a null id.  Only ``doc_id`` and ``text`` are read.
+    and those with a null id.  Only ``doc_id`` and ``text`` are read.  A window
+    is the ``ids`` of its pieces by ``offset``; they join their places at the end,
+    so that packing a group takes no memory for them.
     """
-    pieces = written(token_pieces(docs, vocabulary, window), "packing")
+    pieces = written(token_pieces(docs, vocabulary, window).withColumn("piece", F.monotonically_increasing_id()), "packing")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
@@ -172,8 +180,9 @@ def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     part = F.pmod(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)) + F.col("copy"), F.lit(groups))
-    return (
-        pieces.withColumn("part", part)
+    places = (
+        pieces.drop("ids").withColumn("part", part)
         .groupBy("part")
-        .applyInPandas(place, PIECES.format(id=kind) + ", sequence_id long, offset long")
+        .applyInPandas(place, PIECES.format(id=kind) + ", piece long, sequence_id long, offset long")
     )
+    return places.hint("shuffle_hash").join(pieces.select("piece", "ids"), "piece").drop("piece")

@@ -20,6 +20,7 @@ def test_stages_hand_documents_on(spark):
             ids = left
         got = corpus_pipeline.STAGES[-1][1](spark, docs, root).toPandas()
         assert set(got["doc_id"]) == ids
+        assert (got["ids"].map(len) == got["length"]).all()
 
 
 def test_run_keeps_clean_documents(spark):
