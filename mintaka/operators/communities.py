@@ -9,11 +9,14 @@ smaller graph and the search goes on there, until nothing changes.
 All nodes look at once, so two could swap places for ever: only half of them,
 drawn by a hash of node and round, may move in a round.  Weights are whole
 numbers and are added exactly, so the result doesn't depend on partitioning.
+
+Both sides of every join are shuffled.  Broadcasts would pass through the driver
+in each of the many rounds, and most of them would hold a row per node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintaka.session import stored
@@ -23,14 +26,17 @@ PATIENCE = 3
 GAIN = 1e-4
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """A join whose sides meet on the executors, whatever their size."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def undirected_weights(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``a, b, w`` in both directions: total weight between nodes, without loops, unknown ends and weights of zero or less."""
     ids = nodes.select("node_id").distinct()
-    known = (
-        links.where("source != target and value > 0")
-        .join(ids.withColumnRenamed("node_id", "source"), "source", "left_semi")
-        .join(ids.withColumnRenamed("node_id", "target"), "target", "left_semi")
-    )
+    known = links.where("source != target and value > 0")
+    for end in ("source", "target"):
+        known = _joined(known, ids.withColumnRenamed("node_id", end), end, "left_semi")
     ends = F.explode(F.array(F.struct(F.col("source").alias("a"), F.col("target").alias("b")), F.struct(F.col("target").alias("a"), F.col("source").alias("b"))))
     return known.select(ends.alias("e"), "value").groupBy("e.a", "e.b").agg(F.sum("value").cast("long").alias("w"))
 
@@ -42,15 +48,13 @@ def _look_around(edges: DataFrame, state: DataFrame, total: int) -> DataFrame:
     group and ``size`` that group's whole weight.
     """
     sizes = state.groupBy("home").agg(F.sum("k").alias("size"))
-    there = edges.join(state.select(F.col("node").alias("b"), "home"), "b").select(
+    there = _joined(edges, state.select(F.col("node").alias("b"), "home"), "b").select(
         F.col("a").alias("node"), "home", "w", F.when(F.col("a") != F.col("b"), F.col("w")).otherwise(0).alias("to")
     )
     staying = state.select("node", "home", F.lit(0).cast("long").alias("w"), F.lit(0).cast("long").alias("to"))
-    options = (
-        there.unionByName(staying).groupBy("node", "home").agg(F.sum("to").alias("to"), F.sum("w").alias("w"))
-        .join(state.select("node", "k", F.col("home").alias("now")), "node")
-        .join(sizes, "home")
-    )
+    options = there.unionByName(staying).groupBy("node", "home").agg(F.sum("to").alias("to"), F.sum("w").alias("w"))
+    options = _joined(options, state.select("node", "k", F.col("home").alias("now")), "node")
+    options = _joined(options, sizes, "home")
     stays = F.col("home") == F.col("now")
     others = F.col("size") - F.when(stays, F.col("k")).otherwise(0)
     loss = F.col("k").cast("double") * others / total - F.col("to")
@@ -96,24 +100,24 @@ def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if count[0] == count[1]:
             break
         found = stored(
-            found.join(homes, F.col("community") == F.col("node"), "left").select("node_id", F.coalesce("home", "community").alias("community")),
+            _joined(found, homes, F.col("community") == F.col("node"), "left").select("node_id", F.coalesce("home", "community").alias("community")),
             "communities",
         )
         a, b = (homes.select(F.col("node").alias(x), F.col("home").alias(f"home_{x}")) for x in "ab")
         edges = stored(
-            edges.join(a, "a").join(b, "b").groupBy(F.col("home_a").alias("a"), F.col("home_b").alias("b")).agg(F.sum("w").alias("w")),
+            _joined(_joined(edges, a, "a"), b, "b").groupBy(F.col("home_a").alias("a"), F.col("home_b").alias("b")).agg(F.sum("w").alias("w")),
             "communities",
         )
         level += 1
     names = found.groupBy("community").agg(F.min("node_id").alias("name"))
-    return found.join(names, "community").select("node_id", F.col("name").alias("community"))
+    return _joined(found, names, "community").select("node_id", F.col("name").alias("community"))
 
 
 def placed(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """``nodes`` with their ``community`` and ``placed_group``: the stored group or, where that is null, the community's most common one."""
-    members = nodes.join(found, "node_id")
+    members = _joined(nodes, found, "node_id")
     counts = members.where("node_group is not null").groupBy("community", "node_group").agg(F.count(F.lit(1)).alias("n"))
     common = counts.groupBy("community").agg(F.min(F.struct((-F.col("n")).alias("n"), "node_group")).alias("common"))
-    return members.join(common, "community", "left").select(
+    return _joined(members, common, "community", "left").select(
         *nodes.columns, "community", F.coalesce("node_group", "common.node_group").alias("placed_group")
     )

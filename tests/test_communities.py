@@ -56,6 +56,17 @@ def test_graph_without_links(spark):
     assert {tuple(r) for r in C.communities(nodes, links).collect()} == {(3, 3), (5, 5)}
 
 
+def test_no_table_passes_through_the_driver(spark):
+    """However small the tables look, the joins of every round are planned without broadcasts."""
+    nodes = spark.range(1, 9).selectExpr("id AS node_id", "CAST(id % 3 AS INT) AS node_group")
+    links = spark.range(1, 9).selectExpr("id AS source", "id % 8 + 1 AS target", "4 AS value")
+    edges = C.undirected_weights(nodes, links)
+    state = nodes.selectExpr("node_id AS node", "8L AS k", "node_id AS home")
+    for df in (edges, C._look_around(edges, state, 64), C.placed(nodes, nodes.selectExpr("node_id", "node_id % 2 AS community"))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
 def test_triangles(spark):
     rng = np.random.default_rng(8)
     pairs = sorted({tuple(sorted(map(int, rng.integers(0, 40, 2)))) for _ in range(250)} | {(0, i) for i in range(1, 400)})
