@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -87,18 +87,17 @@ def _noise(name: str, names: str, in_article: bool) -> int:
     return FORM if name == "form" else CLEAN
 
 
-@lru_cache(maxsize=1 << 16)
 def _below(path: int, step: str) -> int:
     """The number of the path that goes one element further; as long for deep trees as for flat ones."""
     return int.from_bytes(blake2b(f"{path}/{step}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def text_blocks(html: str | None) -> list[tuple[int, bool, str]]:
+def text_blocks(html: str | None, below: Callable[[int, str], int] = _below) -> list[tuple[int, bool, str]]:
     """(path, whether in an article, text) of every block that isn't noise by its element or class.
 
     An article inside a form or a layout wrapper counts; other text there is
     taken only if the page has no more.  Character references are decoded and
-    white space becomes single spaces.
+    white space becomes single spaces.  ``below`` may remember the numbers of paths.
     """
     blocks, doubtful, words = [], [], []
     # name, path, noise, whether in an article, whether that is surely the page's own
@@ -140,7 +139,7 @@ def text_blocks(html: str | None) -> list[tuple[int, bool, str]]:
                 article, noise = True, CLEAN
             noise = max(noise, found)
             step = name + "".join(f".{x}" for x in re.sub(r"\d+", "0", names).split())
-            stack.append((name, _below(path, step), noise, article, own))
+            stack.append((name, below(path, step), noise, article, own))
             opened[name] += 1
     words.append(html[at:])
     flush()
@@ -166,8 +165,9 @@ def _parsed(pages: DataFrame) -> DataFrame:
     )
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        below = lru_cache(maxsize=1 << 16)(_below)
         for batch in batches:
-            blocks = [_tree_rows(text_blocks(x)) for x in batch["html"]]
+            blocks = [_tree_rows(text_blocks(x, below)) for x in batch["html"]]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "blocks": blocks})
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
