@@ -17,16 +17,17 @@ from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintaka.llm.durable import written
-
 WINDOW = 2048
 END_ID = 1
-#: Pieces that are packed together, on average; many enough to fill the windows.
+#: Pieces shorter than a window, one per document, that are packed together on average; many enough to fill the windows.
 GROUP_PIECES = 16384
+#: Bytes of text whose pieces are packed together, at most on average; a task holds their ids in memory.
+GROUP_BYTES = 1 << 26
 #: The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that are handed on at a time.
@@ -59,8 +60,9 @@ def tokenizer_text(path: str | None = None) -> str:
 def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """Each document's ids, then the end id, cut into full windows and a rest: one row per piece.
 
-    ``ids`` holds the piece's ids and ``ids_crc32`` their checksum as
-    little-endian 32-bit numbers.  A null text is empty and gives a piece with the end id alone.
+    ``ids`` holds the piece's ids, each in as few bytes as its largest one needs
+    (see ``unpacked``), and ``ids_crc32`` their checksum as little-endian 32-bit
+    numbers.  A null text is empty and gives a piece with the end id alone.
     ``copy`` counts the rows of the same id that came before in the same task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -76,7 +78,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Data
                 ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), copies[key], piece.view("<i4")))
+                    small = piece.astype(np.min_scalar_type(piece.max())).tobytes()
+                    rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), copies[key], small))
                     if len(rows) == BATCH:
                         yield pd.DataFrame(rows, columns=columns)
                         rows = []
@@ -84,7 +87,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Data
             yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind) + ", copy long, ids array<int>")
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=kind) + ", copy long, ids binary")
+
+
+def unpacked(ids: bytes, length: int) -> np.ndarray:
+    """The ``length`` token ids of a piece."""
+    return np.frombuffer(ids, f"u{len(ids) // length}").astype(np.int32)
 
 
 class OpenWindows:
@@ -165,24 +173,34 @@ def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     Pieces are dealt to groups by a hash, rows that share an id in turn, and
     packed within their group, where those rows get different windows as long
     as there are enough.  Every row of ``docs`` is packed, also repeated ones
-    and those with a null id.  Only ``doc_id`` and ``text`` are read.  A window
-    is the ``ids`` of its pieces by ``offset``; they join their places at the end,
-    so that packing a group takes no memory for them.
+    and those with a null id.  Only ``doc_id`` and ``text`` are read, once for
+    their sizes and once for the tokens, so ``docs`` is best a stored table.  A
+    window is the ``ids`` of its pieces by ``offset``; they go to their group
+    with the piece, so that they are moved once and stored nowhere in between.
     """
-    pieces = written(token_pieces(docs, vocabulary, window).withColumn("piece", F.monotonically_increasing_id()), "packing")
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=False, ignore_index=True)
-        docs = group["doc_id"].astype(object).where(group["doc_id"].notna(), None).to_list()
-        places, offsets = best_fit(group["length"].to_numpy(), window, docs)
-        return group.assign(sequence_id=group["part"] * (1 << 32) + places, offset=offsets).drop(columns=["part", "copy"])
+    rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    groups = max(1, -(-rows // GROUP_PIECES), -(-(size or 0) // GROUP_BYTES))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        keys = ["length", "doc_id", "start", "ids_crc32"]
+        group = group.take(group.select(keys).to_pandas().sort_values(keys, ascending=False).index.to_numpy())
+        lengths, part = group["length"].to_numpy(), group["part"][0].as_py()
+        places, offsets = best_fit(lengths, window, group["doc_id"].to_pylist())
+        placed = group.drop_columns(["part", "copy", "ids"])
+        placed = placed.append_column("sequence_id", pa.array(part * (1 << 32) + places)).append_column("offset", pa.array(offsets))
+        for first in range(0, len(group), BATCH):
+            some = slice(first, first + BATCH)
+            ids = np.concatenate([unpacked(*x) for x in zip(group["ids"][some].to_pylist(), lengths[some])])
+            ends = np.cumsum([0, *lengths[some]], dtype=np.int32)
+            rows = placed[some].append_column("ids", pa.ListArray.from_arrays(ends, ids))
+            yield from rows.combine_chunks().to_batches()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     part = F.pmod(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)) + F.col("copy"), F.lit(groups))
-    places = (
-        pieces.drop("ids").withColumn("part", part)
+    return (
+        token_pieces(docs, vocabulary, window).withColumn("part", part.cast("int"))
+        .repartitionById(groups, "part")  # a task per group, whatever their number
         .groupBy("part")
-        .applyInPandas(place, PIECES.format(id=kind) + ", piece long, sequence_id long, offset long")
+        .applyInArrow(place, PIECES.format(id=kind) + ", sequence_id long, offset long, ids array<int>")
     )
-    return places.hint("shuffle_hash").join(pieces.select("piece", "ids"), "piece").drop("piece")
