Snapshot stream: sums per poll are computed once

Symptom: candle_snapshot_stream summed a batch's new candles by poll twice, joined them to the polls twice, and went through all new candles a third time for the totals per symbol.
Evidence: the running totals read their input in two branches, and the plan held the sums and the join in each; two stages each moved the same 359,062 rows (12.4 MB).
Fix: the polls with their sums, one narrow row per poll, are stored for the length of the batch; the snapshots and the totals per symbol are both made from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 826 s, shuffle 5.81 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 23.26 -> 11.97 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 340 -> 84 MB; at 6 GB of input CPU 3271 -> 2030 s, shuffle 34.40 -> 8.48 GB, spill 5.08 -> 0.10 GB, read 100.75 -> 43.59 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 780 -> 436 MB; with hot keys, at 1 GB of input CPU 864 -> 656 s, shuffle 5.81 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 23.26 -> 11.97 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 340 -> 84 MB.

@@ -183,12 +183,18 @@ class CandleIngest:
         #    symbol are carried forward: each batch reads only the previous
         #    batch's totals (one row per symbol), never the whole history.
         if "snapshots" in self.aggregates:
-            self._snapshots(spark, fresh, new, batch_id).write.parquet(f"{attempt}/snapshots")
-        if self.aggregates & {"totals", "snapshots"}:
-            previous = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id)
-            sum_cols = [f.name for f in _SUM_FIELDS]
-            totals = previous.unionByName(_sums(new, "symbol")).groupBy("symbol")
-            totals.agg(*[F.sum(c).alias(c) for c in sum_cols]).write.parquet(f"{attempt}/symbol_totals")
+            # One narrow row per poll serves the snapshots and the symbols' totals.
+            per_poll = (
+                fresh.select("poll_id", "symbol", "requested_to", "received_at")
+                .join(_sums(new, "poll_id"), "poll_id", "left")
+                .persist()
+            )
+            self._snapshots(per_poll, batch_id).write.parquet(f"{attempt}/snapshots")
+            with_candles = per_poll.filter(F.col("n").isNotNull())
+            self._symbol_totals(with_candles, batch_id).write.parquet(f"{attempt}/symbol_totals")
+            per_poll.unpersist()
+        elif "totals" in self.aggregates:
+            self._symbol_totals(_sums(new, "symbol"), batch_id).write.parquet(f"{attempt}/symbol_totals")
         if "slots" in self.aggregates:
             slot = (F.floor(F.unix_seconds("ts") / FIVE_MINUTES) * FIVE_MINUTES).cast("bigint").alias("slot")
             slot_sums = _sums(new, "symbol", slot).persist()
@@ -233,26 +239,29 @@ class CandleIngest:
         )
         return {"watermark_s": (now, now)}
 
-    def _snapshots(self, spark: SparkSession, polls: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    def _symbol_totals(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier batches' totals per symbol plus this batch's sums."""
+        sum_cols = [f.name for f in _SUM_FIELDS]
+        previous = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id)
+        totals = previous.unionByName(sums.select("symbol", *sum_cols)).groupBy("symbol")
+        return totals.agg(*[F.sum(c).alias(c) for c in sum_cols])
+
+    def _snapshots(self, per_poll: DataFrame, batch_id: int) -> DataFrame:
         """Cumulative means per poll of this batch, continuing earlier batches' totals.
 
-        Within a batch the polls of a symbol follow landing order; running
-        totals are bucketed by landing hour so a busy symbol is spread over
-        many tasks, and the totals of earlier batches come from the small
-        per-symbol sums table.
+        ``per_poll`` has every poll with the sums of its new candles (null if
+        it brought none).  Within a batch the polls of a symbol follow landing
+        order; running totals are bucketed by landing hour so a busy symbol is
+        spread over many tasks, and the totals of earlier batches come from the
+        small per-symbol sums table.
         """
-        value_cols = ["n"] + [f"{p}_{f}" for p in ("s", "n") for f in CANDLE_FIELDS]
-        per_poll = (
-            polls.select("poll_id", "symbol", "requested_to", "received_at")
-            .join(_sums(new, "poll_id").drop("symbol"), "poll_id", "left")
-            .na.fill(0, subset=value_cols)
-        )
+        value_cols = [f.name for f in _SUM_FIELDS]
         earlier = self.log.latest("symbol_totals", SYMBOL_SUMS_SCHEMA, before=batch_id).select(
             "symbol", *[F.col(c).alias(f"prev_{c}") for c in value_cols]
         )
         hour = F.floor(F.unix_micros("received_at") / (ONE_HOUR * 1_000_000)).alias("hour")
         cum = running_totals(
-            per_poll.withColumn("hour", hour),
+            per_poll.na.fill(0, subset=value_cols).withColumn("hour", hour),
             keys=["symbol"],
             order=["received_at", "poll_id"],
             bucket="hour",

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+import glob
+import math
 import os
+import tempfile
 import time
 
 import duckdb
 import pyarrow.parquet as pq
 
 from conftest import table_dirs
+from mintaka.operators.scan import running_totals
 from mintaka.plans import candles as batch
+from mintaka.sources.candles import PAYLOAD_SCHEMA
 from mintaka.streaming import candles as S
 from oracle import compare_frames
 
@@ -34,6 +40,57 @@ def land_files(root: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
+def land_rows(spark, folder: str, *batches: list[dict]) -> None:
+    """Land made-up payloads, one file per batch, oldest first; fields left out are null."""
+    for i, rows in enumerate(batches):
+        staged = tempfile.mkdtemp(prefix="mintaka-test-landing-")
+        values = [tuple(r.get(name) for name in PAYLOAD_SCHEMA.names) for r in rows]
+        spark.createDataFrame(values, PAYLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(staged)
+        path = os.path.join(folder, f"landed-{i:03d}.parquet")
+        os.link(glob.glob(f"{staged}/*.parquet")[0], path)
+        t = time.time() - 1000 + i
+        os.utime(path, (t, t))
+
+
+def poll(poll_id: int, minute: int, t: list | None = None, c: list | None = None, **fields) -> dict:
+    """A made-up payload of symbol A that ends and lands at a minute of 1970-01-01."""
+    row = {"poll_id": poll_id, "symbol": "A", "status": "ok", "requested_from": 60 * minute - 3600}
+    row |= {"requested_to": 60 * minute, "received_at": datetime.datetime.fromtimestamp(60 * minute, datetime.UTC)}
+    return row | {"t": t, **{f: c for f in "clhov"}} | fields
+
+
+def test_snapshots_of_repeated_empty_and_null_polls(spark, scratch_dir):
+    first = poll(1, 60, [60, 120], [1.0, None])
+    land_rows(
+        spark,
+        scratch_dir,
+        [first, first, poll(2, 65, status="no_data"), poll(3, 65, [60], [float("nan")], symbol="B")],
+        [first, poll(4, 70, [120, 180], [5.0, 4.0]), poll(5, 70, [], [], symbol="C"), poll(6, 75, [120], symbol="B")],
+    )
+    log = S.run_ingest(spark, scratch_dir, f"{scratch_dir}/out", validate=False, files_per_batch=1)
+    got = {r["poll_id"]: (r["symbol"], r["n_candles"], r["c_ma"]) for r in S.snapshots(log).collect()}
+    assert S.snapshots(log).count() == 6
+    assert {k: v for k, v in got.items() if v[0] == "A"} == {1: ("A", 2, 1.0), 2: ("A", 2, 1.0), 4: ("A", 3, 2.5)}
+    assert got[3] == ("B", 1, 0.0) and got[5] == ("C", 0, None)
+    assert got[6][:2] == ("B", 2) and math.isnan(got[6][2])
+    means = {r["symbol"]: (r["n_candles"], r["c_ma"]) for r in S.symbol_means(log).collect()}
+    assert means["A"] == (3, 2.5) and means["B"][0] == 2 and math.isnan(means["B"][1]) and "C" not in means
+
+
+def test_snapshots_take_their_running_totals_from_one_stored_table(spark, scratch_dir, monkeypatch):
+    """The totals read their rows twice, so the join of polls and sums must not be left to each reading."""
+    sources = []
+
+    def noting(df, **how):
+        sources.append(df._jdf.queryExecution().withCachedData().collectLeaves().size())
+        return running_totals(df, **how)
+
+    monkeypatch.setattr(S, "running_totals", noting)
+    land_rows(spark, scratch_dir, [poll(1, 60, [60, 120], [1.0, 2.0])])
+    S.run_ingest(spark, scratch_dir, f"{scratch_dir}/out", aggregates=frozenset({"snapshots"}))
+    assert sources == [1]
+
+
 def test_ingest_survives_restart_and_replay(spark, scratch_dir):
     root = table_dirs()[0]
     landing = os.path.join(scratch_dir, "landing")
