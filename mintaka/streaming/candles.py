Candle streams: payloads move once, next to those they overlap with

Symptom: candle_stream_sliding_means moved whole payloads through a shuffle only to drop repeated polls, stored them a second time, and left each poll's candles apart from the same candles of the next polls.
Evidence: on 120,586 payloads (0.03 GB) that shuffle wrote 140 MB, and the one that picks first versions 142 MB, 3.5 million rows for 470,000 candles; empty history was joined as a table too.
Fix: a batch is dealt out by symbol and hour once, so each task drops most repeated candles before they move; repeated polls are dropped from a narrow list, and no join is planned with history that has no rows yet.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 668 s, shuffle 5.87 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 11.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 340 -> 134 MB; at 6 GB of input CPU 3273 -> 1841 s, shuffle 34.77 -> 10.12 GB, spill 5.30 -> 0.82 GB, read 99.13 -> 43.31 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 780 -> 436 MB; with hot keys, at 1 GB of input CPU 914 -> 649 s, shuffle 5.87 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 11.79 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 340 -> 134 MB.

@@ -121,7 +121,10 @@ class CandleIngest:
             return
         spark = batch.sparkSession
         attempt = self.log.new_attempt(batch_id)
-        batch = batch.persist()
+        # Payloads move once.  Polls of a symbol that end in the same hour share
+        # most of their candles, so they meet in one task, which then passes on
+        # each candle once.
+        batch = batch.repartition("symbol", F.floor(F.col("requested_to") / ONE_HOUR)).persist()
         try:
             ranges = self._process(spark, batch, batch_id, attempt)
         finally:
@@ -141,28 +144,32 @@ class CandleIngest:
         seen = self.log.read(
             "polls", POLL_SCHEMA, before=batch_id, overlapping=("requested_to", bounds["lo"], bounds["hi"])
         ).filter(F.col("requested_to").between(bounds["lo"], bounds["hi"]))
-        fresh = batch.dropDuplicates(["poll_id"]).join(seen.select("poll_id"), "poll_id", "left_anti").persist()
-        fresh.select(*[f.name for f in POLL_SCHEMA.fields]).write.parquet(f"{attempt}/polls")
-
-        # 2. Set aside late and invalid payloads.
-        usable = fresh
+        fresh = batch.join(seen.select("poll_id"), "poll_id", "left_anti")
+        late, problem = F.lit(False), F.lit(None).cast("string")
         if self.lateness_s is not None:
             late = F.unix_micros("received_at") > (F.col("requested_to") + self.lateness_s) * 1_000_000
-            fresh.filter(late).select(
-                "poll_id",
-                "symbol",
-                F.lit("late").alias("reason"),
-                F.when(F.col("t").isNotNull(), F.size("t")).cast("int").alias("n_candles"),
-            ).write.parquet(f"{attempt}/late")
-            usable = usable.filter(~late)
         if self.validate:
-            usable.select(
-                "poll_id",
-                "symbol",
-                payload_problem().alias("reason"),
+            problem = payload_problem()
+        #    Repeats within the batch need no de-duplication of whole payloads:
+        #    their equal candles fall together in the first versions below.
+        polls = (
+            fresh.select(
+                *[f.name for f in POLL_SCHEMA.fields],
+                F.when(late, F.lit("late")).when(~late, problem).alias("reason"),
                 F.when(F.col("t").isNotNull(), F.size("t")).cast("int").alias("n_candles"),
-            ).filter(F.col("reason").isNotNull()).write.parquet(f"{attempt}/quarantine")
-            usable = usable.filter(payload_problem().isNull())
+            )
+            .dropDuplicates(["poll_id"])
+            .persist()
+        )
+        polls.select(*[f.name for f in POLL_SCHEMA.fields]).write.parquet(f"{attempt}/polls")
+
+        # 2. Set aside late and invalid payloads.
+        unused = polls.select(*[f.name for f in SET_ASIDE_SCHEMA.fields])
+        if self.lateness_s is not None:
+            unused.filter(F.col("reason") == "late").write.parquet(f"{attempt}/late")
+        if self.validate:
+            unused.filter(F.col("reason") != "late").write.parquet(f"{attempt}/quarantine")
+        usable = fresh.filter(~late & problem.isNull())
 
         # 3. First versions of this batch, minus candles stored earlier.
         firsts = first_versions(explode_candles(usable)).persist()
@@ -185,7 +192,7 @@ class CandleIngest:
         if "snapshots" in self.aggregates:
             # One narrow row per poll serves the snapshots and the symbols' totals.
             per_poll = (
-                fresh.select("poll_id", "symbol", "requested_to", "received_at")
+                polls.select("poll_id", "symbol", "requested_to", "received_at")
                 .join(_sums(new, "poll_id"), "poll_id", "left")
                 .persist()
             )
@@ -203,9 +210,9 @@ class CandleIngest:
             if slot_span["lo"] is not None:
                 ranges["slot"] = (slot_span["lo"], slot_span["hi"])
             if self.lateness_s is not None:
-                ranges.update(self._emit_final_windows(fresh, batch_id, attempt))
+                ranges.update(self._emit_final_windows(polls, batch_id, attempt))
             slot_sums.unpersist()
-        for df in (fresh, firsts, new):
+        for df in (polls, firsts, new):
             df.unpersist()
         return ranges
 

@@ -113,13 +113,17 @@ class CommitLog:
             out.append(m["attempt"])
         return out
 
+    def _nothing(self, schema: T.StructType) -> DataFrame:
+        """No rows; the limit tells Spark so, which then plans no join or union with them."""
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def latest(self, output: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The given output of the most recent committed batch that wrote it."""
         for m in reversed(self.markers(before)):
             path = f"{m['attempt']}/{output}"
             if path_exists(self.spark, path):
                 return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+        return self._nothing(schema)
 
     def read(
         self,
@@ -135,5 +139,5 @@ class CommitLog:
             if path_exists(self.spark, f"{a}/{output}")
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return self._nothing(schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -11,11 +11,12 @@ import time
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from conftest import table_dirs
 from mintaka.operators.scan import running_totals
 from mintaka.plans import candles as batch
-from mintaka.sources.candles import PAYLOAD_SCHEMA
+from mintaka.sources.candles import PAYLOAD_SCHEMA, explode_candles
 from mintaka.streaming import candles as S
 from oracle import compare_frames
 
@@ -91,6 +92,61 @@ def test_snapshots_take_their_running_totals_from_one_stored_table(spark, scratc
     assert sources == [1]
 
 
+def land_odd_rows(spark, root: str) -> str:
+    """Made-up payloads, repeated, late, revised, empty, incomplete and without a symbol, landed in
+    three batches below ``root``, where the table ``candle_payloads`` holds them all; gives the folder."""
+    first, late = poll(1, 60, [0, 60, 3540], [1.0, None, 2.0]), poll(4, 70, [120], [9.0])
+    late["received_at"] += datetime.timedelta(minutes=66)
+    batches = [
+        [first, first, poll(2, 65, status="no_data"), poll(3, 65, [60, 120], [3.0, 4.0], symbol=None)],
+        [first, poll(5, 200, [60, 8400, None], [7.0, 8.0, 9.0]), poll(6, 201, [8460, 8520], [1.0]), late, late],
+        [poll(7, 400, [], []), poll(8, 400, [20400], [5.0], v=None), poll(9, 401, [20400, 20460], [6.0, 7.0])],
+    ]
+    folder = os.path.join(root, "landing")
+    os.makedirs(folder)
+    land_rows(spark, folder, *batches)
+    land_rows(spark, root, [row for rows in batches for row in rows])
+    os.rename(os.path.join(root, "landed-000.parquet"), os.path.join(root, "candle_payloads.parquet"))
+    return folder
+
+
+def test_candles_and_windows_of_odd_payloads_in_several_batches(spark, scratch_dir):
+    from mintaka.plans.streams import CANDLE_INGEST_STREAM_SQL, CANDLE_STREAM_SLIDING_MEANS_SQL
+    from oracle import compare
+
+    folder = land_odd_rows(spark, scratch_dir)
+    # An element without a start time is no candle.
+    candles = f"SELECT * FROM ({CANDLE_INGEST_STREAM_SQL}) WHERE ts IS NOT NULL"
+    windows = f"SELECT * FROM ({CANDLE_STREAM_SLIDING_MEANS_SQL}) WHERE window_start IS NOT NULL"
+
+    log = S.run_ingest(spark, folder, f"{scratch_dir}/valid", files_per_batch=1, aggregates=frozenset())
+    problems = compare(S.stored_candles(log).drop("received_at"), candles, scratch_dir)
+    assert not problems, "\n".join(problems)
+    reasons = sorted((r["poll_id"], r["reason"], r["n_candles"]) for r in S.set_aside(log, "quarantine").collect())
+    assert reasons == [(2, "no_data", None), (6, "unequal_length", 2), (8, "missing_array", 1)]
+
+    how = {"validate": False, "lateness_s": S.LATENESS_LIMIT_S, "aggregates": frozenset({"slots"})}
+    log = S.run_ingest(spark, folder, f"{scratch_dir}/on_time", files_per_batch=1, **how)
+    problems = compare(S.sliding_means_from_slots(log), windows, scratch_dir)
+    assert not problems, "\n".join(problems)
+    assert [(r["poll_id"], r["reason"], r["n_candles"]) for r in S.set_aside(log, "late").collect()] == [(4, "late", 1)]
+
+
+def test_overlapping_polls_are_exploded_in_one_task(spark, scratch_dir, monkeypatch):
+    places = []
+
+    def noting(payloads):
+        places.extend(payloads.select("poll_id", F.spark_partition_id().alias("place")).collect())
+        return explode_candles(payloads)
+
+    monkeypatch.setattr(S, "explode_candles", noting)
+    polls = [poll(i, 60 + 5 * i, [60 * i, 60 * i + 60], [1.0, 2.0]) for i in range(12)]
+    land_rows(spark, scratch_dir, polls + polls[:3])
+    log = S.run_ingest(spark, scratch_dir, f"{scratch_dir}/out")
+    assert {r["poll_id"] for r in places} == set(range(12)) and len({r["place"] for r in places}) == 1
+    assert S.stored_candles(log).count() == 13 and log.read("polls", S.POLL_SCHEMA).count() == 12
+
+
 def test_ingest_survives_restart_and_replay(spark, scratch_dir):
     root = table_dirs()[0]
     landing = os.path.join(scratch_dir, "landing")
@@ -137,7 +193,6 @@ def test_state_store_dedup_in_several_batches(spark, scratch_dir):
     payloads = spark.read.parquet(f"{root}/candle_payloads.parquet")
     from mintaka.operators.candles import first_versions
     from mintaka.sources.candles import explode_candles
-    from pyspark.sql import functions as F
 
     on_time = payloads.filter(
         F.unix_micros("received_at") <= (F.col("requested_to") + S.LATENESS_LIMIT_S) * 1_000_000
