Ingest stream: candles are written as they are computed

Symptom: candle_ingest_stream stored a batch's candles in memory twice before it wrote them, and went through them once more for their time range.
Evidence: of 15 stages, four only filled, copied or read those stored candles, though nothing used them after the write.
Fix: the time range comes from the payloads' start times, in the pass that already finds the range of the polls; candles are stored only if the stream also sums them up, and then once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 469 s, shuffle 5.31 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 11.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 340 -> 117 MB; at 6 GB of input CPU 2841 -> 1506 s, shuffle 31.60 -> 6.72 GB, spill 5.16 -> 0.07 GB, read 80.63 -> 39.26 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 780 -> 436 MB; with hot keys, at 1 GB of input CPU 727 -> 526 s, shuffle 5.31 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 11.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 340 -> 117 MB.

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from mintaka.operators.candles import FIVE_MINUTES, ONE_HOUR, first_versions
 from mintaka.operators.scan import running_totals
-from mintaka.sources.candles import CANDLE_FIELDS, PAYLOAD_SCHEMA, explode_candles, payload_problem
+from mintaka.sources.candles import CANDLE_FIELDS, PAYLOAD_SCHEMA, explode_candles, has_candles, payload_problem
 from mintaka.streaming.commits import CommitLog
 
 LATENESS_LIMIT_S = 65 * 60
@@ -132,8 +132,19 @@ class CandleIngest:
         self.log.commit(batch_id, attempt, ranges)
 
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int, attempt: str) -> dict:
+        late, problem = F.lit(False), F.lit(None).cast("string")
+        if self.lateness_s is not None:
+            late = F.unix_micros("received_at") > (F.col("requested_to") + self.lateness_s) * 1_000_000
+        if self.validate:
+            problem = payload_problem()
+        usable = ~late & problem.isNull()
+        # The time ranges of the polls and of their candles, in one pass.
+        times = F.when(usable & has_candles(), F.col("t"))
         bounds = batch.agg(
-            F.min("requested_to").alias("lo"), F.max("requested_to").alias("hi")
+            F.min("requested_to").alias("lo"),
+            F.max("requested_to").alias("hi"),
+            F.min(F.array_min(times)).alias("first_s"),
+            F.max(F.array_max(times)).alias("last_s"),
         ).first()
         if bounds["lo"] is None:
             return {}
@@ -145,11 +156,6 @@ class CandleIngest:
             "polls", POLL_SCHEMA, before=batch_id, overlapping=("requested_to", bounds["lo"], bounds["hi"])
         ).filter(F.col("requested_to").between(bounds["lo"], bounds["hi"]))
         fresh = batch.join(seen.select("poll_id"), "poll_id", "left_anti")
-        late, problem = F.lit(False), F.lit(None).cast("string")
-        if self.lateness_s is not None:
-            late = F.unix_micros("received_at") > (F.col("requested_to") + self.lateness_s) * 1_000_000
-        if self.validate:
-            problem = payload_problem()
         #    Repeats within the batch need no de-duplication of whole payloads:
         #    their equal candles fall together in the first versions below.
         polls = (
@@ -169,21 +175,18 @@ class CandleIngest:
             unused.filter(F.col("reason") == "late").write.parquet(f"{attempt}/late")
         if self.validate:
             unused.filter(F.col("reason") != "late").write.parquet(f"{attempt}/quarantine")
-        usable = fresh.filter(~late & problem.isNull())
 
         # 3. First versions of this batch, minus candles stored earlier.
-        firsts = first_versions(explode_candles(usable)).persist()
-        span = firsts.agg(
-            F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")
-        ).first()
-        if span["lo"] is not None:
-            ranges["ts_micros"] = (span["lo"], span["hi"])
+        new = first_versions(explode_candles(fresh.filter(usable)))
+        if bounds["first_s"] is not None:
+            lo, hi = bounds["first_s"] * 1_000_000, bounds["last_s"] * 1_000_000
+            ranges["ts_micros"] = (lo, hi)
             stored = self.log.read(
-                "candles", STORED_CANDLE_SCHEMA, before=batch_id, overlapping=("ts_micros", span["lo"], span["hi"])
-            ).filter(F.unix_micros("ts").between(span["lo"], span["hi"]))
-            new = firsts.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti").persist()
-        else:
-            new = firsts
+                "candles", STORED_CANDLE_SCHEMA, before=batch_id, overlapping=("ts_micros", lo, hi)
+            ).filter(F.unix_micros("ts").between(lo, hi))
+            new = new.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
+        if self.aggregates:
+            new = new.persist()
         new.select(*[f.name for f in STORED_CANDLE_SCHEMA.fields]).write.parquet(f"{attempt}/candles")
 
         # 4. Incremental aggregates of the new candles.  Running totals per
@@ -212,7 +215,7 @@ class CandleIngest:
             if self.lateness_s is not None:
                 ranges.update(self._emit_final_windows(polls, batch_id, attempt))
             slot_sums.unpersist()
-        for df in (polls, firsts, new):
+        for df in (polls, new):
             df.unpersist()
         return ranges
 

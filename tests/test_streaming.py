@@ -12,6 +12,7 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from conftest import table_dirs
 from mintaka.operators.scan import running_totals
@@ -147,6 +148,24 @@ def test_overlapping_polls_are_exploded_in_one_task(spark, scratch_dir, monkeypa
     assert S.stored_candles(log).count() == 13 and log.read("polls", S.POLL_SCHEMA).count() == 12
 
 
+def test_candles_are_written_without_storing_them_in_between(spark, scratch_dir, monkeypatch):
+    """Only a stream that also sums its candles up reads them again."""
+    stored, persist = [], DataFrame.persist
+
+    def noting(df, *level):
+        stored.append(df.columns)
+        return persist(df, *level)
+
+    monkeypatch.setattr(DataFrame, "persist", noting)
+    land_rows(spark, scratch_dir, [poll(1, 60, [60, 120], [1.0, 2.0])])
+    for aggregates, times in ((set(), 0), ({"totals"}, 1)):
+        stored.clear()
+        log = S.run_ingest(spark, scratch_dir, f"{scratch_dir}/{times}", aggregates=frozenset(aggregates))
+        assert sum("ts" in columns for columns in stored) == times
+        assert S.stored_candles(log).count() == 2
+        assert log.markers()[0]["ranges"]["ts_micros"] == [60_000_000, 120_000_000]
+
+
 def test_ingest_survives_restart_and_replay(spark, scratch_dir):
     root = table_dirs()[0]
     landing = os.path.join(scratch_dir, "landing")
